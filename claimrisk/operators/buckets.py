@@ -10,9 +10,10 @@ move every row into one task. Here the rank is computed in a distributed way:
 2. tag each row with ``monotonically_increasing_id`` (partition index in the
    upper bits, position within the partition in the lower 33 bits) and cut the
    lineage with a reliable checkpoint, so recomputation cannot move rows;
-3. count rows per (partition, group) - a table of at most partitions x groups
-   rows - and turn it into running offsets with a window over that small table;
-4. rank = offset + position; the bucket follows from the rank and the group
+3. count rows per (partition, group) and note where the group's run starts in
+   the partition - a table of at most partitions x groups rows - and turn it
+   into running offsets with a window over that small table;
+4. rank = offset + position - run start; the bucket follows from the rank and the group
    size N: with q, r = divmod(N, n) the first r buckets hold q + 1 rows.
 
 The order must be total (include a key) for the result to be unique.
@@ -47,14 +48,6 @@ def bucket_of_rank(rank0: Column, total: Column, n: int) -> Column:
     return F.when(rank0 < big, first).otherwise(rest).cast("int")
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def equal_count_buckets(
     df: DataFrame,
     n: int,
@@ -86,12 +79,23 @@ def equal_count_buckets(
         .withColumn("_bucket_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    tagged = ordered.withColumn("_bucket_part", F.shiftright("_bucket_row_id", 33))
-    counts = tagged.groupBy("_bucket_part", *groups).agg(F.count(F.lit(1)).alias("_bucket_n"))
+    tagged = ordered.withColumns(
+        {
+            "_bucket_part": F.shiftright("_bucket_row_id", 33),
+            "_bucket_pos": F.col("_bucket_row_id").bitwiseAND(F.lit(_LOW_BITS)),
+        }
+    )
+    # A partition may hold the tail of one group and the head of the next, so a
+    # row's place in its group run is its position minus the run's first position.
+    counts = tagged.groupBy("_bucket_part", *groups).agg(
+        F.count(F.lit(1)).alias("_bucket_n"), F.min("_bucket_pos").alias("_bucket_first")
+    )
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    # The offsets table gets its own column names so the join back to the rows
+    # never depends on resolving two references to the same attribute.
+    renamed = {c: f"_bucket_key{i}" for i, c in enumerate(["_bucket_part", *groups])}
     counts = counts.select(
-        "_bucket_part",
-        *groups,
+        *[F.col(c).alias(a) for c, a in renamed.items()],
         F.coalesce(
             F.sum("_bucket_n").over(
                 by_group.orderBy("_bucket_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,16 +103,20 @@ def equal_count_buckets(
             F.lit(0),
         ).alias("_bucket_offset"),
         F.sum("_bucket_n").over(by_group).alias("_bucket_total"),
+        "_bucket_first",
     )
     counts = counts.checkpoint(eager=True)
     if counts.count() <= OFFSETS_BROADCAST_ROWS:
         counts = F.broadcast(counts)
-    key_cols = ["_bucket_part"] + groups
-    joined = tagged.join(counts, _null_safe_join_cond(tagged, counts, key_cols), "inner")
-    rank0 = F.col("_bucket_offset") + F.col("_bucket_row_id").bitwiseAND(F.lit(_LOW_BITS))
+    cond = None
+    for c, a in renamed.items():
+        e = F.col(c).eqNullSafe(F.col(a))
+        cond = e if cond is None else cond & e
+    joined = tagged.join(counts, cond, "inner")
+    rank0 = F.col("_bucket_offset") + F.col("_bucket_pos") - F.col("_bucket_first")
     extra = [F.col("_bucket_total").cast("bigint").alias(total_out)] if total_out else []
     return joined.select(
-        *[tagged[c] for c in df.columns],
+        *[F.col(c) for c in df.columns],
         bucket_of_rank(rank0, F.col("_bucket_total"), n).alias(out),
         *extra,
     )
