@@ -101,13 +101,15 @@ def fit_vocabularies(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[s
     return collect_vocabularies(vocabulary_counts(df, cols), cols)
 
 
-def _indexer(vocabularies: dict[str, list[str]], cols: Sequence[str]) -> StringIndexerModel:
-    return StringIndexerModel.from_arrays_of_labels(
-        [vocabularies[c] for c in cols],
-        inputCols=list(cols),
-        outputCols=[f"{c}_idx" for c in cols],
-        handleInvalid="keep",
-    )
+def _indexers(vocabularies: dict[str, list[str]], cols: Sequence[str]) -> list[StringIndexerModel]:
+    # One model per column: a multi-column model built from labels pads
+    # shorter vocabularies with nulls, which breaks the encoder metadata.
+    return [
+        StringIndexerModel.from_labels(
+            vocabularies[c], inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"
+        )
+        for c in cols
+    ]
 
 
 def feature_pipeline(
@@ -125,7 +127,7 @@ def feature_pipeline(
     numeric value is an error, as in ``VectorAssembler``.
     """
     cal = SQLTransformer(statement=CALENDAR_SQL)
-    idx = _indexer(vocabularies, categorical)
+    idx = _indexers(vocabularies, categorical)
     enc = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
@@ -140,9 +142,11 @@ def feature_pipeline(
     # empty frame with the raw schema is enough, so no data pass is made.
     if sample is None:
         raise ValueError("feature_pipeline needs a sample frame with the raw schema")
-    indexed = idx.transform(cal.transform(sample.limit(0)))
+    indexed = cal.transform(sample.limit(0))
+    for stage in idx:
+        indexed = stage.transform(indexed)
     enc_model = enc.fit(indexed)
-    return PipelineModel(stages=[cal, idx, enc_model, asm])
+    return PipelineModel(stages=[cal, *idx, enc_model, asm])
 
 
 def slot_terms(

@@ -1,5 +1,99 @@
-"""placeholder"""
+"""Streaming merge of the claim change feed into the claims table.
 
+Each micro-batch of changes is reduced to the best change per claim and
+merged with the table of winning changes so far: a claim's winner is the
+change with the greatest (revision, updated_at, update_id). Because that
+order is total and the merge is a max, late changes, repeated copies and
+replayed batches cannot move a claim backwards. The winners table is
+versioned by batch id (``winners/v=<batch>``): a batch reads the newest
+version below its own id and writes its own, so a replay after a failure
+rewrites the same version. The merged claims table is the static claims
+joined to the newest winners version; at the end of the run it is written
+as a table of its own.
+"""
 
-def claims_update_stream(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimrisk.plans.claims_jobs import apply_changes, latest_changes
+from claimrisk.session import new_work_dir
+from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
+from claimrisk.sources.tables import distinct_claims, load, path_exists, read_table, table_path, write_table
+from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to_end
+
+WINNER_COLUMNS = ["claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost"]
+
+
+def _versions(spark: SparkSession, winners_root: str) -> list[int]:
+    if not path_exists(spark, winners_root):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(winners_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def current_winners(spark: SparkSession, winners_root: str, below: int | None = None) -> DataFrame | None:
+    """The newest complete winners version (optionally the newest below a batch id)."""
+    vs = [v for v in _versions(spark, winners_root) if below is None or v < below]
+    if not vs:
+        return None
+    return spark.read.parquet(f"{winners_root}/v={vs[-1]}")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, known: DataFrame,
+                winners_root: str) -> None:
+    """Fold one micro-batch of changes into the winners table as version ``batch_id``."""
+    changes = batch.dropDuplicates(["update_id"]).join(known, "claim_id", "left_semi")
+    prev = current_winners(spark, winners_root, below=batch_id)
+    pool = changes.select(*WINNER_COLUMNS)
+    if prev is not None:
+        pool = pool.unionByName(prev.select(*WINNER_COLUMNS))
+    write_table(latest_changes(pool), f"{winners_root}/v={batch_id}")
+
+
+def start_updates(
+    spark: SparkSession,
+    claims: DataFrame,
+    updates_source: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start merging the change feed at ``updates_source``; state lives under ``work``."""
+    check_stream_schema(spark, updates_source, CLAIM_UPDATES_SCHEMA)
+    known = distinct_claims(claims, []).select("claim_id")
+    stream = read_stream(spark, updates_source, CLAIM_UPDATES_SCHEMA, max_files_per_trigger)
+    winners_root = f"{work}/winners"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, batch_id, known, winners_root)
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def merged_claims(spark: SparkSession, claims: DataFrame, work: str) -> DataFrame:
+    """Claims with the newest winning change of each claim applied."""
+    base = distinct_claims(claims)
+    winners = current_winners(spark, f"{work}/winners")
+    if winners is None:
+        return base.select(*[f.name for f in CLAIMS_SCHEMA.fields])
+    return apply_changes(base, winners)
+
+
+def claims_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the change feed into the claims table to the end; write and return the result."""
+    root = work or new_work_dir(spark, "claims_update_stream")
+    claims = load(spark, tables_dir, "claims")
+    run_to_end(start_updates(spark, claims, table_path(tables_dir, "claim_updates"), root))
+    write_table(merged_claims(spark, claims, root), f"{root}/claims")
+    return read_table(spark, f"{root}/claims", CLAIMS_SCHEMA)
