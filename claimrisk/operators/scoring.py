@@ -34,17 +34,15 @@ def evaluable_rows(
     """Distinct (claim_id, model_name) predictions joined to the claim's actual cost.
 
     Keeps predictions that are neither null nor NaN and claims whose cost is
-    known (0 included). The scores are hash-partitioned on ``claim_id`` before
-    de-duplication, so the de-duplication and the join to claims share one
-    exchange instead of two.
+    known (0 included). Filters run before de-duplication (copies are
+    identical), and both sides are hash-partitioned on ``claim_id`` for their
+    de-duplication, so the join to claims reuses those exchanges.
     """
     s = scores.select("claim_id", "model_name", "prediction")
     if model_names is not None:
         s = s.where(F.col("model_name").isin(*model_names))
-    s = s.where(usable("prediction")).repartition("claim_id").dropDuplicates(
-        ["claim_id", "model_name"]
-    )
-    c = distinct_claims(claims, [label, *claim_cols]).where(F.col(label).isNotNull())
+    s = distinct_by_key(s.where(usable("prediction")), ["claim_id", "model_name"])
+    c = distinct_claims(claims.where(F.col(label).isNotNull()), [label, *claim_cols])
     return s.join(c, "claim_id", "inner")
 
 

@@ -296,8 +296,10 @@ FROM (SELECT DISTINCT claim_id FROM claims)
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-eligible distinct claims (positive cost, known age) per split."""
-    c = distinct_claims(load(spark, tables_dir, "claims"), ["total_claim_cost", "store_age_years"])
-    c = c.where((F.col("total_claim_cost") > 0) & F.col("store_age_years").isNotNull())
+    claims = load(spark, tables_dir, "claims").where(
+        (F.col("total_claim_cost") > 0) & F.col("store_age_years").isNotNull()
+    )
+    c = distinct_claims(claims, ["total_claim_cost", "store_age_years"])
     return (
         c.select(split_label("claim_id").alias("split"))
         .groupBy("split")

@@ -37,8 +37,8 @@ def one_factor_lift(spark: SparkSession, tables_dir: str, factor: str = "claim_t
     closed-form one-factor Gamma fit on the training split; test claims are
     cut into ten equal-count buckets by (prediction, claim_id).
     """
-    c = distinct_claims(load(spark, tables_dir, "claims"), [factor, "total_claim_cost"])
-    c = c.where(F.col("total_claim_cost") > 0).withColumn("split", split_label("claim_id"))
+    claims = load(spark, tables_dir, "claims").where(F.col("total_claim_cost") > 0)
+    c = distinct_claims(claims, [factor, "total_claim_cost"]).withColumn("split", split_label("claim_id"))
     train = c.where(F.col("split") == "train")
     test = c.where(F.col("split") == "test")
     scored = predict_one_factor(test, fit_one_factor(train, factor), factor)
@@ -237,14 +237,13 @@ def publish_and_score(spark: SparkSession, tables_dir: str, registry_root: str |
     whole = PipelineModel(stages=[*m.pipeline.stages, result.champion_model])
     name = f"{SEVERITY_MODEL_NAME}_raw"
     version = reg.publish(whole, name, list(RAW_INPUTS))
-    raw = distinct_claims(load(spark, tables_dir, "claims")).where(F.col("store_age_years").isNotNull())
+    raw = distinct_claims(load(spark, tables_dir, "claims").where(F.col("store_age_years").isNotNull()))
     m.release()
     return reg.score(raw, name, version).select("claim_id", "prediction")
 
 
 def _open_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = distinct_claims(load(spark, tables_dir, "claims"))
-    return c.where(F.col("total_claim_cost").isNull())
+    return distinct_claims(load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull()))
 
 
 def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str | None = None,

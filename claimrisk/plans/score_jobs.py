@@ -206,12 +206,8 @@ GROUP BY brand, decile
 def score_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: scored claims, missing predictions, evaluable rows, unknown claims, share."""
     claims = distinct_claims(load(spark, tables_dir, "claims"), ["total_claim_cost"])
-    pairs = (
-        load(spark, tables_dir, "claim_scores")
-        .select("claim_id", "model_name", "prediction")
-        .repartition("claim_id")
-        .dropDuplicates(["claim_id", "model_name"])
-    )
+    pairs = distinct_by_key(load(spark, tables_dir, "claim_scores"), ["claim_id", "model_name"],
+                            ["prediction"])
     known = claims.select("claim_id", F.lit(True).alias("_known"), "total_claim_cost")
     j = pairs.join(known, "claim_id", "left")
     ok = scoring.usable("prediction")

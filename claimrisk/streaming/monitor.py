@@ -23,7 +23,7 @@ from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to
 
 def error_sums(scores: DataFrame, claims: DataFrame) -> DataFrame:
     """Per (model_name, score_month): rows and sums of squared and absolute errors."""
-    costs = distinct_claims(claims, ["total_claim_cost"]).where(F.col("total_claim_cost").isNotNull())
+    costs = distinct_claims(claims.where(F.col("total_claim_cost").isNotNull()), ["total_claim_cost"])
     s = (
         scores.select("claim_id", "model_name", "prediction", "scored_at")
         .dropDuplicates(["claim_id", "model_name"])

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from claimrisk.plans.claims_jobs import apply_changes, latest_changes
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
-from claimrisk.sources.tables import distinct_claims, load, path_exists, read_table, table_path, write_table
+from claimrisk.sources.tables import (
+    distinct_by_key,
+    distinct_claims,
+    load,
+    path_exists,
+    read_table,
+    table_path,
+    write_table,
+)
 from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to_end
 
 WINNER_COLUMNS = ["claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost"]
@@ -51,7 +59,7 @@ def current_winners(spark: SparkSession, winners_root: str, below: int | None =
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, known: DataFrame,
                 winners_root: str) -> None:
     """Fold one micro-batch of changes into the winners table as version ``batch_id``."""
-    changes = batch.dropDuplicates(["update_id"]).join(known, "claim_id", "left_semi")
+    changes = distinct_by_key(batch, ["update_id"]).join(known, "claim_id", "left_semi")
     prev = current_winners(spark, winners_root, below=batch_id)
     pool = changes.select(*WINNER_COLUMNS)
     if prev is not None:
