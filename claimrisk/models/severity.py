@@ -9,6 +9,7 @@ and shared by both fits.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -104,14 +105,19 @@ class BakeOff:
 def bake_off(train: DataFrame, test: DataFrame, features: str = "features", label: str = LABEL) -> BakeOff:
     """Fit GLM and GBT on ``train``, score ``test`` once with both, pick the champion.
 
-    Both candidates' RMSE and MAE come from one aggregation over the test
-    rows. The GBT wins only with a strictly lower RMSE.
+    The training rows are persisted once and both models are fitted
+    concurrently. Both candidates' RMSE and MAE come from one aggregation
+    over the test rows. The GBT wins only with a strictly lower RMSE.
     """
     train = train.select("claim_id", features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = train.count()
-        glm = fit_glm(train, features, label)
-        gbt = fit_gbt(train, features, label)
+        # The two fits are independent Spark jobs; submitting them from two
+        # threads lets the scheduler interleave their stages on the cluster.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            glm_f = pool.submit(fit_glm, train, features, label)
+            gbt_f = pool.submit(fit_gbt, train, features, label)
+            glm, gbt = glm_f.result(), gbt_f.result()
     finally:
         train.unpersist()
     glm_scorer = glm.copy().setPredictionCol("glm_prediction")

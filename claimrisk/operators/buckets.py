@@ -12,7 +12,8 @@ move every row into one task. Here the rank is computed in a distributed way:
    lineage with a reliable checkpoint, so recomputation cannot move rows;
 3. count rows per (partition, group) and note where the group's run starts in
    the partition - a table of at most partitions x groups rows - and turn it
-   into running offsets with a window over that small table;
+   into running offsets: on the driver when it is small (these counts are the
+   only values that leave the cluster), with windows over it otherwise;
 4. rank = offset + position - run start; the bucket follows from the rank and the group
    size N: with q, r = divmod(N, n) the first r buckets hold q + 1 rows.
 
@@ -25,13 +26,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimrisk.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-# The offsets table has one row per (partition, group); below this many rows it
-# is broadcast to the rank step, above it the join is a regular shuffle join.
-OFFSETS_BROADCAST_ROWS = 200_000
+# The offsets table has one row per (partition, group); up to this many rows it
+# is computed on the driver and broadcast, above it the offsets are computed
+# with windows on the cluster and joined with a shuffle join.
+OFFSETS_BROADCAST_ROWS = 50_000
 
 
 def bucket_of_rank(rank0: Column, total: Column, n: int) -> Column:
@@ -48,6 +51,45 @@ def bucket_of_rank(rank0: Column, total: Column, n: int) -> Column:
     return F.when(rank0 < big, first).otherwise(rest).cast("int")
 
 
+def _offsets_on_driver(spark, rows, groups, schema, renamed) -> DataFrame:
+    """Running offsets from a small per-(partition, group) count table, computed locally."""
+    seen: dict[tuple, int] = {}
+    totals: dict[tuple, int] = {}
+    for r in rows:
+        g = tuple(r[c] for c in groups)
+        totals[g] = totals.get(g, 0) + r["_bucket_n"]
+    out = []
+    for r in sorted(rows, key=lambda r: r["_bucket_part"]):
+        g = tuple(r[c] for c in groups)
+        off = seen.get(g, 0)
+        seen[g] = off + r["_bucket_n"]
+        out.append((r["_bucket_part"], *g, off, totals[g], r["_bucket_first"]))
+    fields = [T.StructField(renamed["_bucket_part"], T.LongType())]
+    fields += [T.StructField(renamed[c], schema[c].dataType) for c in groups]
+    fields += [
+        T.StructField("_bucket_offset", T.LongType()),
+        T.StructField("_bucket_total", T.LongType()),
+        T.StructField("_bucket_first", T.LongType()),
+    ]
+    return spark.createDataFrame(out, T.StructType(fields))
+
+
+def _offsets_on_cluster(counts: DataFrame, groups, renamed) -> DataFrame:
+    """Running offsets with windows over the count table, for very many groups."""
+    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    return counts.select(
+        *[F.col(c).alias(a) for c, a in renamed.items()],
+        F.coalesce(
+            F.sum("_bucket_n").over(
+                by_group.orderBy("_bucket_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_bucket_offset"),
+        F.sum("_bucket_n").over(by_group).alias("_bucket_total"),
+        "_bucket_first",
+    )
+
+
 def equal_count_buckets(
     df: DataFrame,
     n: int,
@@ -90,29 +132,19 @@ def equal_count_buckets(
     counts = tagged.groupBy("_bucket_part", *groups).agg(
         F.count(F.lit(1)).alias("_bucket_n"), F.min("_bucket_pos").alias("_bucket_first")
     )
-    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
-    # The offsets table gets its own column names so the join back to the rows
-    # never depends on resolving two references to the same attribute.
     renamed = {c: f"_bucket_key{i}" for i, c in enumerate(["_bucket_part", *groups])}
-    counts = counts.select(
-        *[F.col(c).alias(a) for c, a in renamed.items()],
-        F.coalesce(
-            F.sum("_bucket_n").over(
-                by_group.orderBy("_bucket_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_bucket_offset"),
-        F.sum("_bucket_n").over(by_group).alias("_bucket_total"),
-        "_bucket_first",
-    )
-    counts = counts.checkpoint(eager=True)
-    if counts.count() <= OFFSETS_BROADCAST_ROWS:
-        counts = F.broadcast(counts)
+    small = counts.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
+    if len(small) <= OFFSETS_BROADCAST_ROWS:
+        offsets = F.broadcast(_offsets_on_driver(spark, small, groups, counts.schema, renamed))
+    else:
+        offsets = _offsets_on_cluster(counts, groups, renamed).checkpoint(eager=True)
+    # The offsets table has its own column names, so the join back to the rows
+    # never depends on resolving two references to the same attribute.
     cond = None
     for c, a in renamed.items():
         e = F.col(c).eqNullSafe(F.col(a))
         cond = e if cond is None else cond & e
-    joined = tagged.join(counts, cond, "inner")
+    joined = tagged.join(offsets, cond, "inner")
     rank0 = F.col("_bucket_offset") + F.col("_bucket_pos") - F.col("_bucket_first")
     extra = [F.col("_bucket_total").cast("bigint").alias(total_out)] if total_out else []
     return joined.select(

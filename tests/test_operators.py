@@ -212,3 +212,16 @@ def test_segment_rollup_levels(spark):
         (0, "a", None, 1), (0, "a", "x", 1), (0, "b", "y", 1),
         (1, "a", None, 2), (1, "b", None, 1), (2, None, None, 3),
     ]
+
+
+def test_offsets_on_cluster_path_agrees(spark, monkeypatch):
+    from claimrisk.operators import buckets
+
+    rows = [(i, f"g{i % 5}", float(i % 11)) for i in range(300)]
+    df = spark.createDataFrame(rows, "claim_id long, g string, prediction double")
+    driver = {r["claim_id"]: r["decile"] for r in
+              buckets.equal_count_buckets(df, 10, ["prediction", "claim_id"], partition_by=["g"]).collect()}
+    monkeypatch.setattr(buckets, "OFFSETS_BROADCAST_ROWS", 3)
+    cluster = {r["claim_id"]: r["decile"] for r in
+               buckets.equal_count_buckets(df, 10, ["prediction", "claim_id"], partition_by=["g"]).collect()}
+    assert driver == cluster
