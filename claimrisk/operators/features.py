@@ -82,14 +82,16 @@ def vocabulary_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataF
 
 
 def collect_vocabularies(vocab: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str, list[str]]:
-    """Bring fitted vocabularies to the driver, size-checked, ordered by index."""
-    total = vocab.count()
-    if total > MAX_VOCABULARY_SIZE:
+    """Bring fitted vocabularies to the driver, size-checked, ordered by index.
+
+    At most ``MAX_VOCABULARY_SIZE + 1`` rows are fetched, in one job; more
+    than the limit means the columns are not categories and the fit stops.
+    """
+    rows = vocab.select("column_name", "value", "category_index").limit(MAX_VOCABULARY_SIZE + 1).collect()
+    if len(rows) > MAX_VOCABULARY_SIZE:
         raise ValueError(
-            f"vocabularies hold {total} values (limit {MAX_VOCABULARY_SIZE}); "
-            "these columns are not categories"
+            f"vocabularies hold more than {MAX_VOCABULARY_SIZE} values; these columns are not categories"
         )
-    rows = vocab.select("column_name", "value", "category_index").collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
         out.setdefault(r["column_name"], []).append(r["value"])

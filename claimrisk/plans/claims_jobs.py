@@ -426,6 +426,28 @@ def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# One block per claims column, in table order.
+CLAIMS_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM claims)
+SELECT column_name, rows, claims, nulls, distinct_values FROM (
+SELECT 0 AS pos, 'claim_id' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE claim_id IS NULL) AS nulls, (SELECT count(DISTINCT claim_id) FROM claims) AS distinct_values
+UNION ALL SELECT 1 AS pos, 'store_id' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE store_id IS NULL) AS nulls, (SELECT count(DISTINCT store_id) FROM claims) AS distinct_values
+UNION ALL SELECT 2 AS pos, 'brand' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE brand IS NULL) AS nulls, (SELECT count(DISTINCT brand) FROM claims) AS distinct_values
+UNION ALL SELECT 3 AS pos, 'region' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE region IS NULL) AS nulls, (SELECT count(DISTINCT region) FROM claims) AS distinct_values
+UNION ALL SELECT 4 AS pos, 'store_age_years' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE store_age_years IS NULL) AS nulls, (SELECT count(DISTINCT store_age_years) FROM claims) AS distinct_values
+UNION ALL SELECT 5 AS pos, 'incident_date' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE incident_date IS NULL) AS nulls, (SELECT count(DISTINCT incident_date) FROM claims) AS distinct_values
+UNION ALL SELECT 6 AS pos, 'reported_at' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE reported_at IS NULL) AS nulls, (SELECT count(DISTINCT reported_at) FROM claims) AS distinct_values
+UNION ALL SELECT 7 AS pos, 'claim_type' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE claim_type IS NULL) AS nulls, (SELECT count(DISTINCT claim_type) FROM claims) AS distinct_values
+UNION ALL SELECT 8 AS pos, 'initial_reserve' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE initial_reserve IS NULL) AS nulls, (SELECT count(DISTINCT initial_reserve) FROM claims) AS distinct_values
+UNION ALL SELECT 9 AS pos, 'total_claim_cost' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE total_claim_cost IS NULL) AS nulls, (SELECT count(DISTINCT total_claim_cost) FROM claims) AS distinct_values
+UNION ALL SELECT 10 AS pos, 'status' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE status IS NULL) AS nulls, (SELECT count(DISTINCT status) FROM claims) AS distinct_values
+UNION ALL SELECT 11 AS pos, 'revision' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE revision IS NULL) AS nulls, (SELECT count(DISTINCT revision) FROM claims) AS distinct_values
+UNION ALL SELECT 12 AS pos, 'updated_at' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE updated_at IS NULL) AS nulls, (SELECT count(DISTINCT updated_at) FROM claims) AS distinct_values
+UNION ALL SELECT 13 AS pos, 'loss_description' AS column_name, (SELECT count(*) FROM claims) AS rows, (SELECT count(DISTINCT claim_id) FROM claims) AS claims, (SELECT count(*) FROM d WHERE loss_description IS NULL) AS nulls, (SELECT count(DISTINCT loss_description) FROM claims) AS distinct_values
+) ORDER BY pos
+"""
+
+
 def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """First ``n`` distinct claims by claim_id (a top-k, not a full sort)."""
     c = distinct_claims(

@@ -39,6 +39,68 @@ FROM g
 """
 
 
+# Vocabulary CTEs in SQL over a set of fitting rows ``f``: value positions by
+# descending count then code point, and each column's vocabulary size.
+_VOCAB_SQL = """
+p AS (SELECT 'brand' AS col, brand AS value FROM f
+      UNION ALL SELECT 'region', region FROM f
+      UNION ALL SELECT 'claim_type', claim_type FROM f),
+v AS (SELECT col, value, row_number() OVER (PARTITION BY col ORDER BY count(*) DESC, value) - 1 AS idx
+      FROM p WHERE value IS NOT NULL GROUP BY col, value),
+k AS (SELECT (SELECT count(*) FROM v WHERE col = 'brand') AS kb,
+             (SELECT count(*) FROM v WHERE col = 'region') AS kr,
+             (SELECT count(*) FROM v WHERE col = 'claim_type') AS kc),
+s AS (SELECT a.*, vb.idx AS b_slot, k.kb + vr.idx AS r_slot, k.kb + k.kr + vc.idx AS c_slot,
+             k.kb + k.kr + k.kc AS n_slot, k.kb + k.kr + k.kc + 3 AS width,
+             CASE WHEN dayofweek(a.incident_date) IN (0, 6) THEN 1.0 ELSE 0.0 END AS we,
+             CASE WHEN month(a.incident_date) IN (12, 1, 2, 3) THEN 1.0 ELSE 0.0 END AS wi
+      FROM a CROSS JOIN k
+      LEFT JOIN v vb ON vb.col = 'brand' AND vb.value = a.brand
+      LEFT JOIN v vr ON vr.col = 'region' AND vr.value = a.region
+      LEFT JOIN v vc ON vc.col = 'claim_type' AND vc.value = a.claim_type)
+"""
+
+_DENSE_FEATURES_SQL = """
+list_transform(range(width), lambda i: CASE WHEN i = b_slot OR i = r_slot OR i = c_slot THEN 1.0
+                                       WHEN i = n_slot THEN CAST(store_age_years AS DOUBLE)
+                                       WHEN i = n_slot + 1 THEN we
+                                       WHEN i = n_slot + 2 THEN wi ELSE 0.0 END)
+"""
+
+_ASSEMBLABLE_SQL = """
+a AS (SELECT DISTINCT claim_id, brand, region, claim_type, store_age_years, incident_date, total_claim_cost
+      FROM claims WHERE store_age_years IS NOT NULL)
+"""
+
+FEATURE_ENGINEERING_SQL = f"""
+WITH {_ASSEMBLABLE_SQL}, f AS (SELECT * FROM a), {_VOCAB_SQL}
+SELECT claim_id, total_claim_cost,
+       CAST(CASE WHEN total_claim_cost IS NULL THEN NULL
+                 WHEN total_claim_cost > 20000 THEN 1 ELSE 0 END AS INTEGER) AS is_litigated,
+       {_DENSE_FEATURES_SQL} AS features
+FROM s
+"""
+
+TRAIN_FITTED_FEATURES_SQL = f"""
+WITH {_ASSEMBLABLE_SQL},
+f AS (SELECT * FROM a WHERE ((('0x' || substr(md5('42:split:' || CAST(claim_id AS VARCHAR)), 1, 13))::BIGINT)
+                             / 4503599627370496.0) < 0.8),
+{_VOCAB_SQL}
+SELECT claim_id,
+       CASE WHEN ((('0x' || substr(md5('42:split:' || CAST(claim_id AS VARCHAR)), 1, 13))::BIGINT)
+                  / 4503599627370496.0) < 0.8 THEN 'train' ELSE 'test' END AS split,
+       {_DENSE_FEATURES_SQL} AS features
+FROM s
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {_ASSEMBLABLE_SQL}, f AS (SELECT * FROM a), {_VOCAB_SQL},
+d AS (SELECT claim_id, {_DENSE_FEATURES_SQL} AS features FROM s),
+e AS (SELECT claim_id, unnest(features) AS value, unnest(range(len(features))) AS slot FROM d)
+SELECT claim_id, CAST(slot AS INTEGER) AS slot, value FROM e WHERE value <> 0.0
+"""
+
+
 def one_hot(spark: SparkSession, tables_dir: str, col: str = "claim_type") -> DataFrame:
     """Index and indicator list of one category column (unseen and null: all zeros)."""
     c = distinct_claims(load(spark, tables_dir, "claims"), [col])
@@ -57,6 +119,17 @@ def one_hot(spark: SparkSession, tables_dir: str, col: str = "claim_type") -> Da
     )
 
 
+ONE_HOT_SQL = """
+WITH c AS (SELECT DISTINCT claim_id, claim_type FROM claims),
+v AS (SELECT claim_type AS value, row_number() OVER (ORDER BY count(*) DESC, claim_type) - 1 AS idx
+      FROM c WHERE claim_type IS NOT NULL GROUP BY claim_type),
+k AS (SELECT count(*) AS k FROM v)
+SELECT c.claim_id, c.claim_type, CAST(coalesce(v.idx, k.k) AS INTEGER) AS claim_type_index,
+       list_transform(range(k.k), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END) AS claim_type_vec
+FROM c CROSS JOIN k LEFT JOIN v ON v.value = c.claim_type
+"""
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero feature slots (claim_id, slot, value) of every assemblable claim."""
     m = modelling_from_tables(spark, tables_dir)

@@ -125,3 +125,18 @@ def signature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return j.select("model_name", "version", "column_name", "expected_type", "actual_type",
                     status.alias("status"))
+
+
+SIGNATURE_CHECK_SQL = """
+WITH a AS (SELECT column_name,
+                  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                                 WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                                 WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                                 ELSE lower(data_type) END AS actual_type
+           FROM information_schema.columns WHERE table_name = 'claims'),
+e AS (SELECT model_name, version, unnest(input_columns) AS c FROM model_versions)
+SELECT e.model_name, e.version, e.c.name AS column_name, e.c.type AS expected_type, a.actual_type,
+       CASE WHEN a.actual_type IS NULL THEN 'missing'
+            WHEN a.actual_type = e.c.type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM e LEFT JOIN a ON a.column_name = e.c.name
+"""
