@@ -554,4 +554,49 @@ SELECT b.claim_id, b.store_id, b.brand, b.region, b.store_age_years, b.incident_
 FROM b JOIN w USING (claim_id)
 """
 
+def change_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per change source: volume, re-delivered copies, stale corrections, unknown claims.
+
+    ``changes`` counts distinct update ids and ``copies`` the extra rows;
+    ``stale`` counts changes the merge can never apply (revision not above
+    the extract's revision and older than the extract's last update);
+    ``unknown_claims`` counts changes for claims missing from the extract.
+    One exchange per table on claim_id, reused by the join; the claims side
+    carries two columns.
+    """
+    updates = load(spark, tables_dir, "claim_updates").select(
+        "update_id", "claim_id", "source", "revision", "updated_at"
+    )
+    # Copies of an update are identical, so grouping by all its columns gives
+    # one group per update id, as a hash aggregate partitioned on claim_id.
+    per_id = (
+        updates.repartition("claim_id")
+        .groupBy(*updates.columns)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    base = distinct_claims(load(spark, tables_dir, "claims"), ["revision", "updated_at"]).select(
+        "claim_id", F.col("revision").alias("_base_rev"), F.col("updated_at").alias("_base_at")
+    )
+    j = per_id.join(base, "claim_id", "left")
+    stale = (F.col("revision") <= F.col("_base_rev")) & (F.col("updated_at") < F.col("_base_at"))
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("changes"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
+        F.sum(F.coalesce(stale, F.lit(False)).cast("long")).alias("stale"),
+        F.sum(F.col("_base_rev").isNull().cast("long")).alias("unknown_claims"),
+    )
+
+
+CHANGE_FEED_HEALTH_SQL = """
+WITH u AS (SELECT update_id, count(*) AS n, any_value(claim_id) AS claim_id, any_value(source) AS source,
+                  any_value(revision) AS revision, any_value(updated_at) AS updated_at
+           FROM claim_updates GROUP BY update_id),
+b AS (SELECT DISTINCT claim_id, revision AS base_rev, updated_at AS base_at FROM claims)
+SELECT source, count(*) AS changes, sum(n) - count(*) AS copies,
+       sum(CASE WHEN u.revision <= b.base_rev AND u.updated_at < b.base_at THEN 1 ELSE 0 END) AS stale,
+       sum(CASE WHEN b.claim_id IS NULL THEN 1 ELSE 0 END) AS unknown_claims
+FROM u LEFT JOIN b USING (claim_id)
+GROUP BY source
+"""
+
 __all__ = [n for n in dir() if not n.startswith("_")]
