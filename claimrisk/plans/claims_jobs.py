@@ -508,30 +508,41 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def merge_updates(claims: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged claims, count of updates for unknown claims).
+def merge_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """Claims carrying their winning change; one row per distinct claim.
 
-    Copies count once (claims by claim_id, updates by update_id). Updates for
-    claims not in ``claims`` are ignored by the merge and counted apart.
+    Re-delivered copies need no de-duplication here: the best change per
+    claim is a maximum, which exact copies cannot change, and changes for
+    claims missing from ``claims`` fall away in the left join. So the plan
+    has one exchange per side, both on claim_id.
     """
     base = distinct_claims(claims)
-    ups = distinct_by_key(updates, ["update_id"])
-    known = base.select("claim_id")
-    unknown = ups.join(known, "claim_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("unknown_updates")
+    changes = updates.select("claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost")
+    return apply_changes(base, latest_changes(changes))
+
+
+def unknown_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row: the number of distinct changes whose claim is missing from ``claims``."""
+    keys = claims.select("claim_id").distinct()
+    return (
+        updates.select("update_id", "claim_id")
+        .join(keys, "claim_id", "left_anti")
+        .agg(F.countDistinct("update_id").alias("unknown_updates"))
     )
-    merged = apply_changes(base, latest_changes(ups.join(known, "claim_id", "left_semi")))
-    return merged, unknown
 
 
 def claims_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the change feed into claims, write the merged table and read it back."""
+    """Merge the change feed into claims, write the merged table and read it back.
+
+    The number of changes for unknown claims is written beside the table
+    (``<target>/unknown_updates``).
+    """
     claims = load(spark, tables_dir, "claims")
     updates = load(spark, tables_dir, "claim_updates")
-    merged, _unknown = merge_updates(claims, updates)
     target = target or new_work_dir(spark, "claims_merged")
-    write_table(merged, target)
-    return read_table(spark, target, CLAIMS_SCHEMA)
+    write_table(merge_updates(claims, updates), f"{target}/claims")
+    write_table(unknown_updates(claims, updates), f"{target}/unknown_updates")
+    return read_table(spark, f"{target}/claims", CLAIMS_SCHEMA)
 
 
 CLAIMS_UPSERT_SQL = """

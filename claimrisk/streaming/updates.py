@@ -21,7 +21,6 @@ from claimrisk.plans.claims_jobs import apply_changes, latest_changes
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
 from claimrisk.sources.tables import (
-    distinct_by_key,
     distinct_claims,
     load,
     path_exists,
@@ -56,12 +55,14 @@ def current_winners(spark: SparkSession, winners_root: str, below: int | None =
     return spark.read.parquet(f"{winners_root}/v={vs[-1]}")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, known: DataFrame,
-                winners_root: str) -> None:
-    """Fold one micro-batch of changes into the winners table as version ``batch_id``."""
-    changes = distinct_by_key(batch, ["update_id"]).join(known, "claim_id", "left_semi")
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, winners_root: str) -> None:
+    """Fold one micro-batch of changes into the winners table as version ``batch_id``.
+
+    Copies need no de-duplication (the winner is a maximum), and changes
+    for unknown claims are dropped when the winners meet the claims.
+    """
     prev = current_winners(spark, winners_root, below=batch_id)
-    pool = changes.select(*WINNER_COLUMNS)
+    pool = batch.select(*WINNER_COLUMNS)
     if prev is not None:
         pool = pool.unionByName(prev.select(*WINNER_COLUMNS))
     write_table(latest_changes(pool), f"{winners_root}/v={batch_id}")
@@ -69,7 +70,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, known: Dat
 
 def start_updates(
     spark: SparkSession,
-    claims: DataFrame,
     updates_source: str,
     work: str,
     max_files_per_trigger: int | None = None,
@@ -77,12 +77,11 @@ def start_updates(
 ):
     """Start merging the change feed at ``updates_source``; state lives under ``work``."""
     check_stream_schema(spark, updates_source, CLAIM_UPDATES_SCHEMA)
-    known = distinct_claims(claims, []).select("claim_id")
     stream = read_stream(spark, updates_source, CLAIM_UPDATES_SCHEMA, max_files_per_trigger)
     winners_root = f"{work}/winners"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, known, winners_root)
+        merge_batch(spark, batch, batch_id, winners_root)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -102,6 +101,6 @@ def claims_update_stream(spark: SparkSession, tables_dir: str, work: str | None
     """Stream the change feed into the claims table to the end; write and return the result."""
     root = work or new_work_dir(spark, "claims_update_stream")
     claims = load(spark, tables_dir, "claims")
-    run_to_end(start_updates(spark, claims, table_path(tables_dir, "claim_updates"), root))
+    run_to_end(start_updates(spark, table_path(tables_dir, "claim_updates"), root))
     write_table(merged_claims(spark, claims, root), f"{root}/claims")
     return read_table(spark, f"{root}/claims", CLAIMS_SCHEMA)

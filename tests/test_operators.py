@@ -225,3 +225,23 @@ def test_offsets_on_cluster_path_agrees(spark, monkeypatch):
     cluster = {r["claim_id"]: r["decile"] for r in
                buckets.equal_count_buckets(df, 10, ["prediction", "claim_id"], partition_by=["g"]).collect()}
     assert driver == cluster
+
+
+def test_unknown_updates_are_counted_and_ignored(spark):
+    from claimrisk.plans.claims_jobs import merge_updates, unknown_updates
+    from claimrisk.sources.schemas import CLAIMS_SCHEMA, CLAIM_UPDATES_SCHEMA
+
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    claims = spark.createDataFrame(
+        [(1, 9, "b", "r", 3, dt.date(2024, 1, 1), t0, "t", 100.0, None, "open", 1, t0, "x")] * 2,
+        CLAIMS_SCHEMA,
+    )
+    ups = spark.createDataFrame(
+        [(10, 1, 2, t1, "closed", 250.0, "adjuster"), (10, 1, 2, t1, "closed", 250.0, "adjuster"),
+         (11, 1, 1, t1, "closed", 999.0, "batch"), (12, 7, 5, t1, "closed", 1.0, "legal")],
+        CLAIM_UPDATES_SCHEMA,
+    )
+    rows = merge_updates(claims, ups).collect()
+    assert len(rows) == 1 and rows[0]["status"] == "closed" and rows[0]["total_claim_cost"] == 250.0
+    assert rows[0]["revision"] == 2
+    assert unknown_updates(claims, ups).first()[0] == 1

@@ -89,7 +89,7 @@ def test_update_stream_restart(spark, tmp_path, mid_dir):
     work = str(tmp_path / "work")
     _run_in_two_phases(
         tmp_path, files,
-        lambda src: updates.start_updates(spark, claims, src, work, max_files_per_trigger=1),
+        lambda src: updates.start_updates(spark, src, work, max_files_per_trigger=1),
     )
     got = [list(r) for r in updates.merged_claims(spark, claims, work).collect()]
     exp = duck_for(mid_dir).execute(claims_jobs.CLAIMS_UPSERT_SQL).fetchall()
