@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Above this many levels the level table is joined with a shuffle instead of broadcast.
-LEVELS_BROADCAST_LIMIT = 1_000_000
+LEVELS_BROADCAST_LIMIT = 100_000
 
 
 def fit_one_factor(train: DataFrame, factor: str, label: str = "total_claim_cost") -> DataFrame:
