@@ -177,11 +177,3 @@ def nonzero_slots(df: DataFrame, key: str = "claim_id", col: str = "features") -
         .where(F.col("value") != 0.0)
         .select(key, F.col("slot").cast("int"), "value")
     )
-
-
-def one_hot_array(index_col: str, k: int) -> F.Column:
-    """Indicator list of ``k`` doubles with 1.0 at ``index_col`` (all zero for k or null)."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)) if k > 0 else F.array().cast("array<int>"),
-        lambda i: F.when(i == F.col(index_col), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )

@@ -15,7 +15,6 @@ as a table of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimrisk.plans.claims_jobs import apply_changes, latest_changes
 from claimrisk.session import new_work_dir
