@@ -381,10 +381,9 @@ def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     claims = load(spark, tables_dir, "claims")
     cols = claims.columns
-    others = [c for c in cols if c != "claim_id"]
-    per_claim = claims.groupBy("claim_id").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]
-    )
+    # Copies are identical rows: grouping by every column (hash-partitioned on
+    # claim_id) folds them into one row per claim with its copy count.
+    per_claim = claims.repartition("claim_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
     def distinct_of(c: str):
         v = F.sha2(F.col(c), 256) if c in LONG_TEXT_COLUMNS else F.col(c)

@@ -319,4 +319,3 @@ def severity_end_to_end(spark: SparkSession, tables_dir: str, target: str | None
     write_table(result.leaderboard, f"{root}/leaderboard")
     write_table(champion_lift(result), f"{root}/lift")
     return spark.read.parquet(f"{root}/lift").orderBy("decile")
-

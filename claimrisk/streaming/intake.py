@@ -47,7 +47,6 @@ def start_intake(
         counts.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"claims_intake_{abs(hash(checkpoint)) % 10**8}")
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
