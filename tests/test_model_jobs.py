@@ -80,3 +80,96 @@ def test_run_record_appends(spark, small_dir):
     second = model_jobs.run_record(spark, small_dir, registry_root=root).collect()
     assert sorted(r["model_type"] for r in first) == ["GBT", "GLM"]
     assert len(second) == 4
+
+
+def _pandas_deciles(pdf, n=10):
+    """Brute-force ntile over (prediction, claim_id)."""
+    pdf = pdf.sort_values(["prediction", "claim_id"]).reset_index(drop=True)
+    size = len(pdf)
+    q, r = divmod(size, n)
+    out = []
+    for i in range(size):
+        out.append(i // (q + 1) + 1 if i < r * (q + 1) else r + (i - r * (q + 1)) // q + 1)
+    pdf["expected"] = out
+    return pdf
+
+
+def test_batch_score_keeps_every_row_and_is_repeatable(spark, small_dir):
+    a = model_jobs.batch_score(spark, small_dir)
+    rows = a.collect()
+    table = feature_jobs.feature_engineering(spark, small_dir)
+    assert len(rows) == table.count() == len({r["claim_id"] for r in rows})
+    assert a.columns == ["claim_id", "total_claim_cost", "is_litigated", "prediction"]
+    again = {r["claim_id"]: r["prediction"] for r in a.collect()}
+    assert again == {r["claim_id"]: r["prediction"] for r in rows}
+
+
+def test_model_signature_rows(spark, small_dir):
+    rows = [tuple(r) for r in model_jobs.model_signature(spark, small_dir).collect()]
+    assert rows == [
+        ("input", 1, "claim_id", "bigint"),
+        ("input", 2, "total_claim_cost", "double"),
+        ("input", 3, "is_litigated", "int"),
+        ("input", 4, "features", "vector"),
+        ("output", 1, "prediction", "double"),
+    ]
+
+
+def test_registry_publish_records_run_and_versions(spark, small_dir):
+    from claimrisk.models.registry import Registry
+
+    root = new_work_dir(spark, "test_registry_publish")
+    rec = model_jobs.model_registry_publish(spark, small_dir, registry_root=root).collect()
+    model_jobs.model_registry_publish(spark, small_dir, registry_root=root).collect()
+    assert len(rec) == 1
+    r = rec[0]
+    assert (r["run_name"], r["model_type"], r["max_iter"], r["max_depth"]) == (
+        "GBT_Production_Candidate", "GBTRegressor", 20, 5)
+    reg = Registry(spark, root)
+    versions = sorted(v["version"] for v in reg.versions().collect())
+    assert versions == [1, 2]
+    assert reg.runs().count() == 2
+
+
+def test_fnol_batch_deciles_follow_predictions(spark, small_dir):
+    out = model_jobs.fnol_batch_scoring(spark, small_dir)
+    pdf = _pandas_deciles(out.toPandas())
+    assert (pdf["decile"] == pdf["expected"]).all()
+    assert ((pdf["decile"] == 10) == (pdf["high_exposure"] == 1)).all()
+    open_claims = distinct_claims(load(spark, small_dir, "claims").where(
+        F.col("total_claim_cost").isNull() & F.col("store_age_years").isNotNull()), [])
+    assert len(pdf) == open_claims.count()
+
+
+def test_reserve_gap_sums(spark, small_dir):
+    gap = model_jobs.open_claims_reserve_gap(spark, small_dir).collect()
+    for r in gap:
+        assert math.isclose(r["gap"], r["predicted_total"] - r["reserve_total"], rel_tol=1e-9)
+    open_claims = distinct_claims(load(spark, small_dir, "claims").where(
+        F.col("total_claim_cost").isNull() & F.col("store_age_years").isNotNull()
+        & F.col("initial_reserve").isNotNull()), ["initial_reserve"])
+    assert sum(r["open_claims"] for r in gap) == open_claims.count()
+    assert math.isclose(sum(r["reserve_total"] for r in gap),
+                        open_claims.agg(F.sum("initial_reserve")).first()[0], rel_tol=1e-9)
+
+
+def test_publish_and_score_matches_in_memory_champion(spark, small_dir):
+    scored = {r["claim_id"]: r["prediction"] for r in model_jobs.publish_and_score(spark, small_dir).collect()}
+    m = model_jobs.modelling_from_tables(spark, small_dir)
+    result = model_jobs.run_bake_off(m)
+    direct = {r["claim_id"]: r["prediction"] for r in result.champion_model.transform(m.featurized).collect()}
+    assert set(scored) == set(direct)
+    # same rows, same partitioning and seed: the refit champion is the same model
+    assert all(math.isclose(scored[k], direct[k], rel_tol=1e-9) for k in direct)
+    m.release()
+
+
+def test_end_to_end_writes_every_table(spark, small_dir):
+    root = new_work_dir(spark, "test_e2e")
+    lift = model_jobs.severity_end_to_end(spark, small_dir, target=root).collect()
+    assert [r["decile"] for r in lift] == list(range(1, 11))
+    for name in ("claims", "modelling", "quarantine", "leaderboard", "lift"):
+        assert spark.read.parquet(f"{root}/{name}").count() > 0
+    board = spark.read.parquet(f"{root}/leaderboard").collect()
+    assert sorted(r["model_name"] for r in board) == ["GBT", "GLM"]
+    assert sum(r["is_champion"] for r in board) == 1
