@@ -133,12 +133,14 @@ FROM c CROSS JOIN k LEFT JOIN v ON v.value = c.claim_type
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero feature slots (claim_id, slot, value) of every assemblable claim."""
     m = modelling_from_tables(spark, tables_dir)
+    m.release()
     return nonzero_slots(m.featurized, "claim_id", "features")
 
 
 def train_fitted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every claim with encoders fitted on the training split only."""
     m = modelling_from_tables(spark, tables_dir, fit_on_split="train")
+    m.release()
     return features_as_array(m.featurized.select("claim_id", "split", "features"))
 
 

@@ -66,8 +66,8 @@ FROM b GROUP BY decile ORDER BY decile
 def _fit_and_predict(spark: SparkSession, tables_dir: str, fit) -> DataFrame:
     m = modelling_from_tables(spark, tables_dir)
     train, test = training_sets(m)
-    model = fit(train.persist())
-    train.unpersist()
+    model = fit(train)
+    m.release()
     return model.transform(test).select("claim_id", "total_claim_cost", "prediction")
 
 
@@ -86,6 +86,7 @@ def glm_relativities(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = modelling_from_tables(spark, tables_dir)
     train, _ = training_sets(m)
     model = severity.fit_glm(train)
+    m.release()
     coefs = model.coefficients.toArray().tolist()
     rows = [("intercept", None, float(model.intercept))]
     rows += [(term, slot, float(coefs[slot])) for slot, term in m.terms()]
@@ -98,6 +99,7 @@ def gbt_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = modelling_from_tables(spark, tables_dir)
     train, _ = training_sets(m)
     model = severity.fit_gbt(train)
+    m.release()
     imp = model.featureImportances.toArray().tolist()
     rows = [(term, slot, float(imp[slot]) if slot < len(imp) else 0.0) for slot, term in m.terms()]
     return spark.createDataFrame(rows, "term string, slot int, importance double")
@@ -135,6 +137,7 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion's predicted cost appended to every row of the modelling table."""
     m = modelling_from_tables(spark, tables_dir)
     result = run_bake_off(m)
+    m.release()
     return result.champion_model.transform(m.table).select(
         "claim_id", "total_claim_cost", "is_litigated", "prediction"
     )
@@ -174,6 +177,7 @@ def modelling_signature(m: Modelling) -> list[tuple[str, str]]:
 def model_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published severity model's input and output columns with types."""
     m = modelling_from_tables(spark, tables_dir)
+    m.release()
     return signature_rows(spark, modelling_signature(m), [("prediction", "double")])
 
 

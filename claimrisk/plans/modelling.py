@@ -58,6 +58,7 @@ class Modelling:
         return slot_terms(self.vocabularies)
 
     def release(self) -> None:
+        """Drop the cached rows; frames built on them recompute from the claims if used."""
         self.rows.unpersist()
 
 
