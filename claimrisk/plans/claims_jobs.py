@@ -19,7 +19,8 @@ from claimrisk.sources.tables import (
     write_table,
 )
 
-# Draw u(s) of the reference SQL: 52 bits of md5('42:<s>:<claim_id>') over 2^52.
+
+# The seeded draw u(s) written in SQL: 52 bits of md5('42:<s>:<claim_id>') over 2^52.
 def _u_sql(salt: str) -> str:
     return (
         f"((('0x' || substr(md5('42:{salt}:' || CAST(claim_id AS VARCHAR)), 1, 13))::BIGINT)"

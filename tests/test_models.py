@@ -27,6 +27,7 @@ LEVEL_MEANS = {"cheap": 1000.0, "mid": 5000.0, "dear": 40000.0}
 
 @pytest.fixture(scope="module")
 def one_factor_rows(spark):
+    # claims with three made-up claim types whose costs differ only by type
     keys = spark.range(3000).withColumnRenamed("id", "claim_id")
     kind = derive.weighted_category("claim_id", [("cheap", 0.5), ("mid", 0.3), ("dear", 0.2)], "kind")
     mean = F.when(kind == "cheap", 1000.0).when(kind == "mid", 5000.0).otherwise(40000.0)
@@ -86,6 +87,7 @@ def test_gamma_label_zero_is_an_error(spark):
 
 
 def _claims_like(df):
+    """Fill the remaining raw claim columns with made-up constants."""
     return df.withColumns(
         {
             "brand": F.lit("b"),

@@ -231,6 +231,7 @@ def test_unknown_updates_are_counted_and_ignored(spark):
     from claimrisk.plans.claims_jobs import merge_updates, unknown_updates
     from claimrisk.sources.schemas import CLAIMS_SCHEMA, CLAIM_UPDATES_SCHEMA
 
+    # one claim and its changes, made up for the test (claim 7 does not exist)
     t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
     claims = spark.createDataFrame(
         [(1, 9, "b", "r", 3, dt.date(2024, 1, 1), t0, "t", 100.0, None, "open", 1, t0, "x")] * 2,
