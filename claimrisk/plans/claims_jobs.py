@@ -601,9 +601,10 @@ WITH u AS (SELECT update_id, count(*) AS n, any_value(claim_id) AS claim_id, any
                   any_value(revision) AS revision, any_value(updated_at) AS updated_at
            FROM claim_updates GROUP BY update_id),
 b AS (SELECT DISTINCT claim_id, revision AS base_rev, updated_at AS base_at FROM claims)
-SELECT source, count(*) AS changes, sum(n) - count(*) AS copies,
-       sum(CASE WHEN u.revision <= b.base_rev AND u.updated_at < b.base_at THEN 1 ELSE 0 END) AS stale,
-       sum(CASE WHEN b.claim_id IS NULL THEN 1 ELSE 0 END) AS unknown_claims
+SELECT source, count(*) AS changes, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       CAST(sum(CASE WHEN u.revision <= b.base_rev AND u.updated_at < b.base_at THEN 1 ELSE 0 END) AS BIGINT)
+         AS stale,
+       CAST(sum(CASE WHEN b.claim_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_claims
 FROM u LEFT JOIN b USING (claim_id)
 GROUP BY source
 """

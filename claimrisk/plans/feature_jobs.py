@@ -125,7 +125,8 @@ v AS (SELECT claim_type AS value, row_number() OVER (ORDER BY count(*) DESC, cla
       FROM c WHERE claim_type IS NOT NULL GROUP BY claim_type),
 k AS (SELECT count(*) AS k FROM v)
 SELECT c.claim_id, c.claim_type, CAST(coalesce(v.idx, k.k) AS INTEGER) AS claim_type_index,
-       list_transform(range(k.k), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END) AS claim_type_vec
+       list_transform(range(k.k), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END::DOUBLE)
+         AS claim_type_vec
 FROM c CROSS JOIN k LEFT JOIN v ON v.value = c.claim_type
 """
 

@@ -232,10 +232,11 @@ SCORE_COVERAGE_SQL = """
 WITH p AS (SELECT DISTINCT claim_id, model_name, prediction FROM claim_scores),
 c AS (SELECT DISTINCT claim_id, total_claim_cost FROM claims)
 SELECT p.model_name, count(*) AS scored_claims,
-       sum(CASE WHEN p.prediction IS NULL OR isnan(p.prediction) THEN 1 ELSE 0 END) AS null_predictions,
-       sum(CASE WHEN p.prediction IS NOT NULL AND NOT isnan(p.prediction)
-                 AND c.total_claim_cost IS NOT NULL THEN 1 ELSE 0 END) AS evaluable,
-       sum(CASE WHEN c.claim_id IS NULL THEN 1 ELSE 0 END) AS unknown_claims,
+       CAST(sum(CASE WHEN p.prediction IS NULL OR isnan(p.prediction) THEN 1 ELSE 0 END) AS BIGINT)
+         AS null_predictions,
+       CAST(sum(CASE WHEN p.prediction IS NOT NULL AND NOT isnan(p.prediction)
+                      AND c.total_claim_cost IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS evaluable,
+       CAST(sum(CASE WHEN c.claim_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_claims,
        count(*) / (SELECT count(*) FROM c) AS share
 FROM p LEFT JOIN c USING (claim_id)
 GROUP BY p.model_name

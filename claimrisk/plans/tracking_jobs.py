@@ -57,11 +57,11 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXPERIMENT_SUMMARY_SQL = """
 SELECT experiment, model_type, count(*) AS runs,
-       sum(CASE WHEN status = 'FINISHED' THEN 1 ELSE 0 END) AS finished,
-       sum(CASE WHEN status = 'FAILED' THEN 1 ELSE 0 END) AS failed,
-       sum(CASE WHEN status = 'RUNNING' THEN 1 ELSE 0 END) AS running,
+       CAST(sum(CASE WHEN status = 'FINISHED' THEN 1 ELSE 0 END) AS BIGINT) AS finished,
+       CAST(sum(CASE WHEN status = 'FAILED' THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+       CAST(sum(CASE WHEN status = 'RUNNING' THEN 1 ELSE 0 END) AS BIGINT) AS running,
        min(CASE WHEN status = 'FINISHED' THEN rmse END) AS best_rmse,
-       sum(train_rows) AS train_rows_total
+       CAST(sum(train_rows) AS BIGINT) AS train_rows_total
 FROM (SELECT DISTINCT * FROM model_runs) GROUP BY experiment, model_type
 """
 
