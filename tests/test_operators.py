@@ -246,3 +246,11 @@ def test_unknown_updates_are_counted_and_ignored(spark):
     assert len(rows) == 1 and rows[0]["status"] == "closed" and rows[0]["total_claim_cost"] == 250.0
     assert rows[0]["revision"] == 2
     assert unknown_updates(claims, ups).first()[0] == 1
+
+
+def test_command_line_lists_jobs(capsys):
+    from claimrisk.__main__ import main
+
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out
+    assert "one_factor_lift" in out and "segment_risk" in out
