@@ -35,8 +35,8 @@ def evaluable_rows(
 
     Keeps predictions that are neither null nor NaN and claims whose cost is
     known (0 included). Filters run before de-duplication (copies are
-    identical), and both sides are hash-partitioned on ``claim_id`` for their
-    de-duplication, so the join to claims reuses those exchanges.
+    identical), and copies are combined map-side before any exchange, so a
+    pair re-delivered very many times cannot overload one task.
     """
     s = scores.select("claim_id", "model_name", "prediction")
     if model_names is not None:

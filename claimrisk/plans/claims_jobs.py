@@ -382,9 +382,9 @@ def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     claims = load(spark, tables_dir, "claims")
     cols = claims.columns
-    # Copies are identical rows: grouping by every column (hash-partitioned on
-    # claim_id) folds them into one row per claim with its copy count.
-    per_claim = claims.repartition("claim_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Copies are identical rows: grouping by every column folds them into one
+    # row per claim with its copy count, combining copies map-side first.
+    per_claim = claims.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
     def distinct_of(c: str):
         v = F.sha2(F.col(c), 256) if c in LONG_TEXT_COLUMNS else F.col(c)
@@ -570,19 +570,15 @@ def change_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``stale`` counts changes the merge can never apply (revision not above
     the extract's revision and older than the extract's last update);
     ``unknown_claims`` counts changes for claims missing from the extract.
-    One exchange per table on claim_id, reused by the join; the claims side
-    carries two columns.
+    Copies are combined map-side before any exchange; the claims side carries
+    two columns.
     """
     updates = load(spark, tables_dir, "claim_updates").select(
         "update_id", "claim_id", "source", "revision", "updated_at"
     )
     # Copies of an update are identical, so grouping by all its columns gives
-    # one group per update id, as a hash aggregate partitioned on claim_id.
-    per_id = (
-        updates.repartition("claim_id")
-        .groupBy(*updates.columns)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    # one group per update id, combining copies map-side before the exchange.
+    per_id = updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_rows"))
     base = distinct_claims(load(spark, tables_dir, "claims"), ["revision", "updated_at"]).select(
         "claim_id", F.col("revision").alias("_base_rev"), F.col("updated_at").alias("_base_at")
     )

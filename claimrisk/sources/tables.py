@@ -84,19 +84,18 @@ def distinct_by_key(df: DataFrame, key: Sequence[str], cols: Iterable[str] | Non
     """One row per key, for tables whose rows sharing a key are exact copies.
 
     Only ``cols`` (plus the key) are carried through the shuffle, so pruning
-    happens before the de-duplication exchange, not after. The rows are
-    hash-partitioned on the first key column and then made distinct: the
-    distinct runs as a hash aggregate inside those partitions (``first()``
-    over strings would force a sort-based aggregate), and the output stays
-    partitioned on the key, so a later join or grouping on it needs no
-    further exchange. Filters on the rows can be applied before this call,
-    since copies are identical.
+    happens before the de-duplication exchange, not after. Copies are whole
+    identical rows, so a hash ``distinct`` removes them: it combines copies
+    map-side before the exchange, so even one claim re-delivered a huge
+    number of times reaches its reducer as one row per map task (``first()``
+    over strings would instead force a sort-based aggregate). Filters on the
+    rows can be applied before this call, since copies are identical.
     """
     key = list(key)
     if cols is not None:
         keep = key + [c for c in cols if c not in key]
         df = df.select(*keep)
-    return df.repartition(key[0]).distinct()
+    return df.distinct()
 
 
 def distinct_claims(claims: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

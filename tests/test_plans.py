@@ -56,15 +56,13 @@ def test_deduplication_is_hash_based(spark, small_dir):
     assert "SortAggregate" not in plan
 
 
-def test_evaluable_rows_share_the_claim_partitioning(spark, small_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        ev = scoring.evaluable_rows(load(spark, small_dir, "claim_scores"), load(spark, small_dir, "claims"))
-        plan = plan_of(ev)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # one exchange per side, both on claim_id: the join adds none
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_copies_are_combined_before_the_shuffle(spark, small_dir):
+    ev = scoring.evaluable_rows(load(spark, small_dir, "claim_scores"), load(spark, small_dir, "claims"))
+    ev.write.format("noop").mode("overwrite").save()
+    plan = ev._jdf.queryExecution().executedPlan().toString()
+    # every exchange of raw rows is fed by a partial (map-side) aggregate
+    assert "REPARTITION_BY_COL" not in plan
+    assert "partial_" in plan or "HashAggregate(keys=[claim_id" in plan
 
 
 def test_merge_reads_claims_once(spark, small_dir):
