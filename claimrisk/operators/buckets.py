@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,12 +116,18 @@ def equal_count_buckets(
     order = groups + list(order_by)
     if num_partitions is None:
         num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
-        df.repartitionByRange(num_partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_bucket_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # The input is read twice (range bounds are sampled, then rows are
+    # shuffled); keep it for those two passes only.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = (
+            src.repartitionByRange(num_partitions, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_bucket_row_id", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        src.unpersist()
     tagged = ordered.withColumns(
         {
             "_bucket_part": F.shiftright("_bucket_row_id", 33),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,19 @@ def one_factor_lift(spark: SparkSession, tables_dir: str, factor: str = "claim_t
     cut into ten equal-count buckets by (prediction, claim_id).
     """
     claims = load(spark, tables_dir, "claims").where(F.col("total_claim_cost") > 0)
-    c = distinct_claims(claims, [factor, "total_claim_cost"]).withColumn("split", split_label("claim_id"))
-    train = c.where(F.col("split") == "train")
-    test = c.where(F.col("split") == "test")
-    scored = predict_one_factor(test, fit_one_factor(train, factor), factor)
-    return lift_table(scored)
+    c = (
+        distinct_claims(claims, [factor, "total_claim_cost"])
+        .withColumn("split", split_label("claim_id"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        train = c.where(F.col("split") == "train")
+        test = c.where(F.col("split") == "test")
+        scored = predict_one_factor(test, fit_one_factor(train, factor), factor)
+        # the buckets checkpoint their input, so the result no longer needs ``c``
+        return lift_table(scored)
+    finally:
+        c.unpersist()
 
 
 ONE_FACTOR_LIFT_SQL = """
