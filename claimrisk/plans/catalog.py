@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "ordered_preview": claims_jobs.ordered_preview,
     "claims_upsert": claims_jobs.claims_upsert,
     "change_feed_health": claims_jobs.change_feed_health,
+    "settlement_development": claims_jobs.settlement_development,
     # keyed derivations
     "weighted_assign": claims_jobs.weighted_assign,
     "uniform_int_assign": claims_jobs.uniform_int_assign,

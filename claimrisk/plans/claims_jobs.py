@@ -563,6 +563,58 @@ SELECT b.claim_id, b.store_id, b.brand, b.region, b.store_age_years, b.incident_
 FROM b JOIN w USING (claim_id)
 """
 
+def settlement_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How open claims of the extract settled against their reserves, per claim type.
+
+    Claims without a final cost in the extract are merged with the change
+    feed as ``claims_upsert`` does; those whose winning change carries a
+    final cost are settled. One row per claim type (as stored): claims
+    settled, reserve_total (known reserves), settled_total, settled_to_reserve
+    (null when no reserve is known) and the mean days from first notice to the
+    settling change.
+    """
+    claims = load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull())
+    updates = load(spark, tables_dir, "claim_updates")
+    merged = merge_updates(claims, updates).where(F.col("total_claim_cost").isNotNull())
+    days = F.datediff(F.to_date("updated_at"), F.to_date("reported_at"))
+    agg = merged.groupBy("claim_type").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("initial_reserve").alias("reserve_total"),
+        F.sum("total_claim_cost").alias("settled_total"),
+        F.avg(days).alias("mean_days_to_settle"),
+    )
+    ratio = F.when(F.col("reserve_total") > 0, F.col("settled_total") / F.col("reserve_total"))
+    return agg.select(
+        "claim_type", "claims", "reserve_total", "settled_total",
+        ratio.alias("settled_to_reserve"), "mean_days_to_settle",
+    )
+
+
+SETTLEMENT_DEVELOPMENT_SQL = """
+WITH b AS (SELECT DISTINCT * FROM claims WHERE total_claim_cost IS NULL),
+u AS (SELECT DISTINCT * FROM claim_updates WHERE claim_id IN (SELECT claim_id FROM b)),
+cand AS (
+  SELECT claim_id, revision, updated_at, status, total_claim_cost, 0 AS is_update, -1 AS update_id FROM b
+  UNION ALL
+  SELECT claim_id, revision, updated_at, status, total_claim_cost, 1 AS is_update, update_id FROM u
+),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id
+        ORDER BY revision DESC, updated_at DESC, is_update DESC, update_id DESC) AS rn
+    FROM cand) WHERE rn = 1
+),
+s AS (SELECT b.claim_type, b.initial_reserve, b.reported_at, w.total_claim_cost, w.updated_at
+      FROM b JOIN w USING (claim_id) WHERE w.total_claim_cost IS NOT NULL)
+SELECT claim_type, count(*) AS claims, sum(initial_reserve) AS reserve_total,
+       sum(total_claim_cost) AS settled_total,
+       CASE WHEN sum(initial_reserve) > 0 THEN sum(total_claim_cost) / sum(initial_reserve) END
+         AS settled_to_reserve,
+       avg(CAST(updated_at AS DATE) - CAST(reported_at AS DATE)) AS mean_days_to_settle
+FROM s GROUP BY claim_type
+"""
+
+
 def change_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per change source: volume, re-delivered copies, stale corrections, unknown claims.
 
