@@ -174,8 +174,8 @@ def pattern_reserve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PATTERN_RESERVE_SQL = f"""
 SELECT claim_id, claim_type,
-       CASE WHEN claim_type LIKE '%Fryer%' THEN 5000.0 WHEN claim_type LIKE '%Ice%' THEN 2000.0
-            ELSE 500.0 END AS band_low,
+       CAST(CASE WHEN claim_type LIKE '%Fryer%' THEN 5000.0 WHEN claim_type LIKE '%Ice%' THEN 2000.0
+                 ELSE 500.0 END AS DOUBLE) AS band_low,
        CASE WHEN claim_type LIKE '%Fryer%' THEN 5000.0 + 45000.0 * {_u_sql('reserve')}
             WHEN claim_type LIKE '%Ice%' THEN 2000.0 + 20000.0 * {_u_sql('reserve')}
             ELSE 500.0 + 5000.0 * {_u_sql('reserve')} END AS simulated_reserve
