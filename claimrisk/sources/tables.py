@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from claimrisk.sources.schemas import KEYS, SCHEMAS
 
@@ -123,16 +123,17 @@ def write_table(
     return path
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain filesystem paths (no URI scheme other than file:)."""
-    return "://" not in path or path.startswith("file:")
+def path_exists(spark: SparkSession, path: str, format: str = "parquet") -> bool:
+    """Whether a readable table of ``format`` exists at ``path`` (any filesystem)."""
+    try:
+        spark.read.format(format).load(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop filesystem of the session."""
-    if is_local_path(path):
-        return os.path.exists(path.replace("file://", "").replace("file:", ""))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder of files."""
+    rows = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(rows) == 1 and rows[0]["path"].rstrip("/").endswith("/" + name)

@@ -9,13 +9,11 @@ checkpointed offsets gives exactly-once results across stops and restarts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from claimrisk.sources.tables import check_schema
+from claimrisk.sources.tables import check_schema, is_single_file
 
 
 def read_stream(
@@ -31,31 +29,16 @@ def read_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
+    if is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.replace("file://", "").replace("file:", ""))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hpath).isDirectory())
-
-
 def check_stream_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Check the stored files against the declared schema before starting a stream."""
-    if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
-        check_schema(spark.read.parquet(path).schema, schema, f"stream source {path}")
-    else:
-        check_schema(
-            spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema,
-            schema,
-            f"stream source {path}",
-        )
+    reader = spark.read if is_single_file(spark, path) else spark.read.option("pathGlobFilter", "*.parquet")
+    check_schema(reader.parquet(path).schema, schema, f"stream source {path}")
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

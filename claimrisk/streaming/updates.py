@@ -5,7 +5,8 @@ merged with the table of winning changes so far: a claim's winner is the
 change with the greatest (revision, updated_at, update_id). Because that
 order is total and the merge is a max, late changes, repeated copies and
 replayed batches cannot move a claim backwards. The winners table is
-versioned by batch id (``winners/v=<batch>``): a batch reads the newest
+versioned by batch id (``winners/v=<batch>``) and a version counts once
+its id is appended to a commit log: a batch reads the newest committed
 version below its own id and writes its own, so a replay after a failure
 rewrites the same version. The merged claims table is the static claims
 joined to the newest winners version; at the end of the run it is written
@@ -15,6 +16,7 @@ as a table of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimrisk.plans.claims_jobs import apply_changes, latest_changes
 from claimrisk.session import new_work_dir
@@ -32,26 +34,25 @@ from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to
 WINNER_COLUMNS = ["claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost"]
 
 
-def _versions(spark: SparkSession, winners_root: str) -> list[int]:
-    if not path_exists(spark, winners_root):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(winners_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _commits(winners_root: str) -> str:
+    return f"{winners_root}_commits"
 
 
 def current_winners(spark: SparkSession, winners_root: str, below: int | None = None) -> DataFrame | None:
-    """The newest complete winners version (optionally the newest below a batch id)."""
-    vs = [v for v in _versions(spark, winners_root) if below is None or v < below]
-    if not vs:
+    """The newest committed winners version (optionally the newest below a batch id).
+
+    A version counts once its batch id is in the commit log, which is
+    appended only after the version is fully written.
+    """
+    if not path_exists(spark, _commits(winners_root)):
+        return None
+    log = spark.read.parquet(_commits(winners_root))
+    if below is not None:
+        log = log.where(F.col("batch_id") < below)
+    latest = log.agg(F.max("batch_id")).first()[0]
+    if latest is None:
         return None
-    return spark.read.parquet(f"{winners_root}/v={vs[-1]}")
+    return spark.read.parquet(f"{winners_root}/v={latest}")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, winners_root: str) -> None:
@@ -65,6 +66,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, winners_ro
     if prev is not None:
         pool = pool.unionByName(prev.select(*WINNER_COLUMNS))
     write_table(latest_changes(pool), f"{winners_root}/v={batch_id}")
+    commit = spark.createDataFrame([(batch_id,)], "batch_id long")
+    commit.write.mode("append").parquet(_commits(winners_root))
 
 
 def start_updates(

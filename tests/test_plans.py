@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from claimrisk.operators import scoring
@@ -14,7 +17,10 @@ PYTHON_EXEC = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "M
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 LAZY_JOBS = [
@@ -58,8 +64,7 @@ def test_deduplication_is_hash_based(spark, small_dir):
 
 def test_copies_are_combined_before_the_shuffle(spark, small_dir):
     ev = scoring.evaluable_rows(load(spark, small_dir, "claim_scores"), load(spark, small_dir, "claims"))
-    ev.write.format("noop").mode("overwrite").save()
-    plan = ev._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(ev)
     # every exchange of raw rows is fed by a partial (map-side) aggregate
     assert "REPARTITION_BY_COL" not in plan
     assert "partial_" in plan or "HashAggregate(keys=[claim_id" in plan
