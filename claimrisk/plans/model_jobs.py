@@ -26,6 +26,7 @@ from claimrisk.sources.tables import distinct_claims, load, write_table
 log = logging.getLogger(__name__)
 
 SEVERITY_MODEL_NAME = "claims_severity"
+GBT_CLASS = "pyspark.ml.regression.GBTRegressionModel"
 PUBLISH_RUN_NAME = "GBT_Production_Candidate"
 
 # ------------------------------------------------------------------ flagship
@@ -73,6 +74,7 @@ FROM b GROUP BY decile ORDER BY decile
 
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, fit) -> DataFrame:
+    """Fit ``fit`` on the training rows and predict the test rows with a positive cost."""
     m = modelling_from_tables(spark, tables_dir)
     train, test = training_sets(m)
     model = fit(train)
@@ -226,9 +228,9 @@ def model_registry_publish(spark: SparkSession, tables_dir: str, registry_root:
     return record.select("run_name", "model_type", "max_iter", "max_depth", "train_rows", "rmse", "mae")
 
 
-def latest_gbt(spark: SparkSession, tables_dir: str, reg: Registry) -> None:
+def ensure_published_gbt(spark: SparkSession, tables_dir: str, reg: Registry) -> None:
     """Make sure ``reg`` holds a published GBT version, publishing one if it has none."""
-    if reg.latest(SEVERITY_MODEL_NAME, "pyspark.ml.regression.GBTRegressionModel") is None:
+    if reg.latest(SEVERITY_MODEL_NAME, GBT_CLASS) is None:
         m = modelling_from_tables(spark, tables_dir)
         publish_gbt(spark, m, reg)
         m.release()
@@ -237,8 +239,7 @@ def latest_gbt(spark: SparkSession, tables_dir: str, reg: Registry) -> None:
 def score_raw(reg: Registry, df: DataFrame) -> DataFrame:
     """Score raw claim rows with the latest published GBT version (signature checked)."""
     return reg.score(
-        df, SEVERITY_MODEL_NAME, model_class="pyspark.ml.regression.GBTRegressionModel",
-        raw_inputs=RAW_INPUTS,
+        df, SEVERITY_MODEL_NAME, model_class=GBT_CLASS, raw_inputs=RAW_INPUTS
     )
 
 
@@ -268,7 +269,7 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
     """
     root = target or new_work_dir(spark, "fnol_batch")
     reg = Registry(spark, registry_root or f"{root}/registry")
-    latest_gbt(spark, tables_dir, reg)
+    ensure_published_gbt(spark, tables_dir, reg)
     open_claims = _open_claims(spark, tables_dir)
     write_table(
         open_claims.where(F.col("store_age_years").isNull()).select(
@@ -293,7 +294,7 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
 def open_claims_reserve_gap(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Predicted ultimate cost against initial reserves of open claims, per brand."""
     reg = Registry(spark, registry_root or new_work_dir(spark, "registry"))
-    latest_gbt(spark, tables_dir, reg)
+    ensure_published_gbt(spark, tables_dir, reg)
     o = _open_claims(spark, tables_dir).where(
         F.col("initial_reserve").isNotNull() & F.col("store_age_years").isNotNull()
     )

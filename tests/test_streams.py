@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimrisk.models.registry import Registry
 from claimrisk.operators.features import RAW_INPUTS
 from claimrisk.plans import claims_jobs
-from claimrisk.plans.model_jobs import SEVERITY_MODEL_NAME, latest_gbt
+from claimrisk.plans.model_jobs import SEVERITY_MODEL_NAME, ensure_published_gbt
 from claimrisk.sources.tables import load
 from claimrisk.streaming import intake, monitor, scoring_stream, updates
 from tests.conftest import assert_same_rows, duck_for
@@ -112,7 +112,7 @@ def test_score_monitor_restart(spark, tmp_path, mid_dir):
 
 def test_fnol_stream_scores_each_claim_once(spark, tmp_path, small_dir):
     reg = Registry(spark, str(tmp_path / "registry"))
-    latest_gbt(spark, small_dir, reg)
+    ensure_published_gbt(spark, small_dir, reg)
     files = _write_parts(pq.read_table(f"{small_dir}/claims.parquet"), str(tmp_path / "parts"), "claims")
     sink = str(tmp_path / "sink")
     _run_in_two_phases(
