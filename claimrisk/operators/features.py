@@ -24,6 +24,7 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexerModel,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -120,6 +121,7 @@ def feature_pipeline(
     numeric: Sequence[str] = NUMERIC,
     out: str = "features",
     sample: DataFrame | None = None,
+    drop_base_level: bool = False,
 ) -> PipelineModel:
     """Fitted feature pipeline: calendar flags, indexers, one-hot encoders, assembler.
 
@@ -127,6 +129,11 @@ def feature_pipeline(
     raw claim rows into ``out``: one indicator slot per vocabulary value of
     each categorical column in order, then the numeric columns. A null
     numeric value is an error, as in ``VectorAssembler``.
+
+    ``drop_base_level`` removes each categorical column's first (most
+    frequent) slot: with an intercept and no penalty the full set of
+    indicators is collinear, and the dropped level becomes the base every
+    other level's coefficient is relative to.
     """
     cal = SQLTransformer(statement=CALENDAR_SQL)
     idx = _indexers(vocabularies, categorical)
@@ -137,7 +144,7 @@ def feature_pipeline(
     )
     asm = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + list(numeric),
-        outputCol=out,
+        outputCol=f"{out}_all" if drop_base_level else out,
         handleInvalid="error",
     )
     # The encoder learns slot counts from the indexer's column metadata; an
@@ -148,20 +155,30 @@ def feature_pipeline(
     for stage in idx:
         indexed = stage.transform(indexed)
     enc_model = enc.fit(indexed)
-    return PipelineModel(stages=[cal, *idx, enc_model, asm])
+    stages = [cal, *idx, enc_model, asm]
+    if drop_base_level:
+        keep = [slot for slot, _ in slot_terms(vocabularies, categorical, numeric, drop_base_level=True)]
+        stages.append(VectorSlicer(inputCol=f"{out}_all", outputCol=out, indices=keep))
+    return PipelineModel(stages=stages)
 
 
 def slot_terms(
     vocabularies: dict[str, list[str]],
     categorical: Sequence[str] = CATEGORICAL,
     numeric: Sequence[str] = NUMERIC,
+    drop_base_level: bool = False,
 ) -> list[tuple[int, str]]:
-    """(slot, term) of every feature slot: '<column>=<value>' or the numeric column name."""
+    """(slot, term) of every feature slot: '<column>=<value>' or the numeric column name.
+
+    With ``drop_base_level`` the slots of each column's first value are left
+    out; the slot numbers still refer to the full assembled vector.
+    """
     terms = []
     for c in categorical:
-        terms.extend(f"{c}={v}" for v in vocabularies[c])
+        for i, v in enumerate(vocabularies[c]):
+            terms.append(None if drop_base_level and i == 0 else f"{c}={v}")
     terms.extend(numeric)
-    return list(enumerate(terms))
+    return [(slot, t) for slot, t in enumerate(terms) if t is not None]
 
 
 def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:

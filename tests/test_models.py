@@ -172,3 +172,20 @@ def test_label_guard_does_not_fire_on_valid_rows(spark):
     assert severity.guard_positive(df).first()[0] == 1.0
     with pytest.raises(PySparkException):
         severity.guard_positive(spark.createDataFrame([(None,)], "total_claim_cost double")).collect()
+
+
+def test_unpenalised_glm_with_base_level_dropped(spark, one_factor_rows):
+    """With no penalty and the base level dropped, the GLM recovers the level means."""
+    from claimrisk.operators.features import feature_pipeline, fit_vocabularies
+
+    df = _claims_like(one_factor_rows.withColumn("store_age_years", F.lit(1)))
+    vocab = fit_vocabularies(df)
+    pipe = feature_pipeline(vocab, ["claim_type"], [], sample=df, drop_base_level=True)
+    x = pipe.transform(df)
+    assert x.first()["features"].size == len(vocab["claim_type"]) - 1
+    glm = severity.fit_glm(x, reg_param=0.0, max_iter=50)
+    got = {r["claim_type"]: r["p"] for r in
+           glm.transform(x).groupBy("claim_type").agg(F.first("prediction").alias("p")).collect()}
+    means = {r["claim_type"]: r["prediction"] for r in fit_one_factor(df, "claim_type").collect()}
+    for k in means:
+        assert math.isclose(got[k], means[k], rel_tol=1e-6)
