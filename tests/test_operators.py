@@ -254,3 +254,15 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
     assert "one_factor_lift" in out and "segment_risk" in out
+
+
+def test_three_way_split(spark):
+    df = spark.range(20000).withColumnRenamed("id", "claim_id")
+    out = with_split(df, weights=(0.7, 0.15, 0.15), names=("train", "validation", "test"))
+    shares = {r["split"]: r["count"] / 20000 for r in out.groupBy("split").count().collect()}
+    assert abs(shares["train"] - 0.7) < 0.015
+    assert abs(shares["validation"] - 0.15) < 0.015 and abs(shares["test"] - 0.15) < 0.015
+    two_way = {r[0]: r[1] for r in with_split(df).collect()}
+    three_way = {r[0]: r[1] for r in out.collect()}
+    # the same draw decides both: a training claim of the 70 % split is training in the 80 % one
+    assert all(two_way[k] == "train" for k, v in three_way.items() if v == "train")
