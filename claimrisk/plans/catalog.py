@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "gbt_feature_importance": model_jobs.gbt_feature_importance,
     "severity_bakeoff": model_jobs.severity_bakeoff,
     "batch_score": model_jobs.batch_score,
+    "residuals_by_store_age": model_jobs.residuals_by_store_age,
     "run_record": model_jobs.run_record,
     "model_signature": model_jobs.model_signature,
     "model_registry_publish": model_jobs.model_registry_publish,

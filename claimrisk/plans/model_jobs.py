@@ -144,6 +144,44 @@ def severity_bakeoff(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(f"{root}/lift").orderBy("decile")
 
 
+UNKNOWN_AGE = 99  # store age recorded when the true age is not known
+AGE_BAND_YEARS = 5
+
+
+def residuals_by_store_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean residual and RMSE of both bake-off candidates per store-age band.
+
+    A model that captured how store age changes severity leaves no trend in
+    its residuals (actual minus predicted) across age bands. Bands are five
+    years wide (``age_band`` is the first year); the unknown-age marker 99 is
+    its own band. Test rows of the bake-off, one aggregation over both models.
+    """
+    m = modelling_from_tables(spark, tables_dir)
+    train, test = training_sets(m, extra_cols=["store_age_years"])
+    result = severity.bake_off(train, test)
+    m.release()
+    age = F.col("store_age_years")
+    band = F.when(age == UNKNOWN_AGE, F.lit(UNKNOWN_AGE)).otherwise(
+        (F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("int")
+    )
+    long = result.scored.select(
+        band.alias("age_band"),
+        "total_claim_cost",
+        F.explode(
+            F.array(
+                F.struct(F.lit("GLM").alias("model_name"), F.col("glm_prediction").alias("p")),
+                F.struct(F.lit("GBT").alias("model_name"), F.col("gbt_prediction").alias("p")),
+            )
+        ).alias("m"),
+    )
+    e = F.col("total_claim_cost") - F.col("m.p")
+    return long.groupBy(F.col("m.model_name").alias("model_name"), "age_band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(e).alias("mean_residual"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+    )
+
+
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion's predicted cost appended to every row of the modelling table."""
     m = modelling_from_tables(spark, tables_dir)

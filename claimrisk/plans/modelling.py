@@ -96,9 +96,15 @@ def modelling_from_tables(spark: SparkSession, tables_dir: str, extra_cols: Sequ
     return build_modelling(load(spark, tables_dir, "claims"), extra_cols, fit_on_split)
 
 
-def training_sets(m: Modelling, label: str = "total_claim_cost") -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows of the modelling table usable as Gamma labels (cost > 0)."""
+def training_sets(
+    m: Modelling, label: str = "total_claim_cost", extra_cols: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) rows of the modelling table usable as Gamma labels (cost > 0).
+
+    ``extra_cols`` (claim columns such as store_age_years) ride along for
+    reporting; models only read ``features``.
+    """
     base = m.featurized.where(F.col(label).isNotNull() & (F.col(label) > 0)).select(
-        "claim_id", "features", label, "split"
+        "claim_id", "features", label, "split", *extra_cols
     )
     return base.where(F.col("split") == "train"), base.where(F.col("split") == "test")

@@ -173,3 +173,15 @@ def test_end_to_end_writes_every_table(spark, small_dir):
     board = spark.read.parquet(f"{root}/leaderboard").collect()
     assert sorted(r["model_name"] for r in board) == ["GBT", "GLM"]
     assert sum(r["is_champion"] for r in board) == 1
+
+
+def test_residuals_by_store_age(spark, small_dir):
+    out = model_jobs.residuals_by_store_age(spark, small_dir).collect()
+    assert {r["model_name"] for r in out} == {"GLM", "GBT"}
+    bands = {r["age_band"] for r in out}
+    assert all(b == 99 or b % 5 == 0 for b in bands)
+    per_model = {}
+    for r in out:
+        per_model[r["model_name"]] = per_model.get(r["model_name"], 0) + r["rows"]
+    assert per_model["GLM"] == per_model["GBT"]
+    assert all(r["rmse"] >= abs(r["mean_residual"]) - 1e-6 for r in out)
