@@ -33,7 +33,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see 'list'")
-    spark = SparkSession.builder.appName(f"claimrisk-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"claimrisk-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = JOBS[args.job](spark, args.tables_dir)
