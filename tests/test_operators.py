@@ -266,3 +266,14 @@ def test_three_way_split(spark):
     three_way = {r[0]: r[1] for r in out.collect()}
     # the same draw decides both: a training claim of the 70 % split is training in the 80 % one
     assert all(two_way[k] == "train" for k, v in three_way.items() if v == "train")
+
+
+def test_command_line_writes_a_job_result(spark, small_dir, tmp_path):
+    from claimrisk.__main__ import main
+    from claimrisk.plans import report_jobs
+
+    out = str(tmp_path / "segment_risk")
+    assert main(["segment_risk", small_dir, "--out", out]) == 0
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    direct = sorted(tuple(r) for r in report_jobs.segment_risk(spark, small_dir).collect())
+    assert written == direct
