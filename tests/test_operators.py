@@ -274,6 +274,7 @@ def test_command_line_writes_a_job_result(spark, small_dir, tmp_path):
 
     out = str(tmp_path / "segment_risk")
     assert main(["segment_risk", small_dir, "--out", out]) == 0
-    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    direct = sorted(tuple(r) for r in report_jobs.segment_risk(spark, small_dir).collect())
-    assert written == direct
+    from tests.conftest import assert_same_rows
+
+    written = [list(r) for r in spark.read.parquet(out).collect()]
+    assert_same_rows(written, [list(r) for r in report_jobs.segment_risk(spark, small_dir).collect()])
