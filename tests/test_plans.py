@@ -87,3 +87,20 @@ def test_deciles_avoid_single_partition_row_exchange(spark, small_dir):
 def test_flagship_plan_has_no_global_window(spark, small_dir):
     plan = plan_of(model_jobs.one_factor_lift(spark, small_dir))
     assert "SinglePartition" not in plan and "Window" not in plan
+
+
+def test_hot_copy_group_is_combined_map_side(spark):
+    from pyspark.sql import functions as F
+
+    from claimrisk.sources.tables import distinct_claims
+
+    # one made-up claim re-delivered 30,000 times among 2,000 ordinary claims
+    hot = spark.range(30000).select(F.lit(7).cast("long").alias("claim_id"), F.lit("b").alias("brand"))
+    rest = spark.range(2000).select((F.col("id") + 100).alias("claim_id"), F.lit("c").alias("brand"))
+    df = hot.unionByName(rest).repartition(8)
+    out = distinct_claims(df, ["brand"])
+    assert out.count() == 2001
+    plan = plan_of(out)
+    exchange = plan.index("Exchange hashpartitioning")
+    # a partial aggregate sits below (after, in the printed tree) the first exchange
+    assert "HashAggregate" in plan[exchange:]
