@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.plans.claims_jobs import apply_changes, latest_changes
+from claimrisk.plans.claims_jobs import apply_changes, latest_changes, unknown_updates
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
 from claimrisk.sources.tables import (
@@ -100,9 +100,14 @@ def merged_claims(spark: SparkSession, claims: DataFrame, work: str) -> DataFram
 
 
 def claims_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Stream the change feed into the claims table to the end; write and return the result."""
+    """Stream the change feed into the claims table to the end; write and return the result.
+
+    The number of changes for claims missing from the extract is written
+    beside the merged table (``<work>/unknown_updates``), as the batch merge does.
+    """
     root = work or new_work_dir(spark, "claims_update_stream")
     claims = load(spark, tables_dir, "claims")
     run_to_end(start_updates(spark, table_path(tables_dir, "claim_updates"), root))
     write_table(merged_claims(spark, claims, root), f"{root}/claims")
+    write_table(unknown_updates(claims, load(spark, tables_dir, "claim_updates")), f"{root}/unknown_updates")
     return read_table(spark, f"{root}/claims", CLAIMS_SCHEMA)
