@@ -129,3 +129,14 @@ def test_fnol_stream_scores_each_claim_once(spark, tmp_path, small_dir):
     assert got == exp
     rejects = spark.read.parquet(f"{sink}/rejects").select("claim_id").collect()
     assert {r[0] for r in rejects} == {r[0] for r in claims.where("store_age_years IS NULL").collect()}
+
+
+def test_update_stream_counts_unknown_claims(spark, tmp_path, small_dir):
+    work = str(tmp_path / "work")
+    updates.claims_update_stream(spark, small_dir, work=work)
+    got = spark.read.parquet(f"{work}/unknown_updates").first()["unknown_updates"]
+    exp = duck_for(small_dir).execute(
+        "SELECT count(DISTINCT update_id) FROM claim_updates "
+        "WHERE claim_id NOT IN (SELECT claim_id FROM claims)"
+    ).fetchall()[0][0]
+    assert got == exp
