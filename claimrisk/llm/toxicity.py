@@ -53,8 +53,8 @@ def peak_weights(texts: list[str | None], weight: np.ndarray, window: int) -> np
     return peak
 
 
-def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, epochs: int = 6, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax jointly on whole texts, then calibrate the peak window's log-odds.
+def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, steps: int = 12_000, seed: int = 7) -> ToxicityModel:
+    """Train embeddings and softmax jointly on whole texts, ``steps`` in all, then calibrate the peak window's log-odds.
 
     One text in five is kept from training for the calibration. A sample
     without both labels gives a model that scores every text alike.
@@ -71,7 +71,7 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, ep
     for label in (0, 1):
         held[np.flatnonzero(y == label)[::5][1:]] = True
     bags = {i: _bag(texts[i]) for i in np.flatnonzero(~held)}
-    for _ in range(epochs):
+    for _ in range(max(1, steps // len(bags))):
         for i in rng.permutation(np.flatnonzero(~held)):
             used, share = bags[i]
             hidden = share @ embed[used]
@@ -88,9 +88,15 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, ep
     weight = (embed @ (out[:, 1] - out[:, 0])).astype(np.float32)
     check = held if len(set(y[held])) == 2 else np.ones(len(y), bool)
     peaks = peak_weights([texts[i] for i in np.flatnonzero(check)], weight, window)
-    clean, bad = peaks[y[check] == 0], peaks[y[check] == 1]
-    low, high = np.quantile(clean, 0.995), np.quantile(bad, 0.02)
-    return ToxicityModel(weight, float(8 / max(abs(high - low), 0.1 * np.std(peaks), 1e-6)), float((low + high) / 2))
+    # the cut with the fewest errors; of a range of such cuts, the middle
+    order = np.argsort(peaks)
+    own = y[check][order]
+    errors = np.concatenate(([0], np.cumsum(own == 1))) + np.concatenate((np.cumsum((own == 0)[::-1])[::-1], [0]))
+    best = np.flatnonzero(errors == errors.min())
+    edges = np.concatenate((peaks[order][:1], peaks[order], peaks[order][-1:]))
+    centre = (edges[best[0]] + edges[best[-1] + 1]) / 2
+    gap = np.median(peaks[y[check] == 1]) - centre
+    return ToxicityModel(weight, float(4 / max(gap, 0.1 * np.std(peaks), 1e-6)), float(centre))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str, text: str = "text", window: int = 16) -> DataFrame:
