@@ -37,24 +37,44 @@ def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.uint32), (counts[used] / max(1, counts.sum())).astype(np.float32)
 
 
+def _window_means(
+    codes: np.ndarray, start: np.ndarray, weight: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The mean subword weight of the window from each position on, the windows' ends, and the subwords themselves."""
+    total, n, grams = np.zeros(len(codes) + 1), np.zeros(len(codes) + 1), list(word_ngrams(codes, ORDERS, BITS))
+    for at, bucket in grams:
+        total[at + 1] += weight[bucket]
+        n[at + 1] += 1
+    total, n = np.cumsum(total), np.cumsum(n)
+    bounds = np.append(start, len(codes))
+    stop = np.minimum(np.arange(len(codes)) + window, np.repeat(bounds[1:], np.diff(bounds)))
+    return (total[stop] - total[:-1]) / np.maximum(n[stop] - n[:-1], window / 4), stop, grams
+
+
 def peak_weights(texts: list[str | None], weight: np.ndarray, window: int) -> np.ndarray:
     """For each text, the highest mean subword weight over all windows of ``window`` characters."""
     peak = np.full(len(texts), -np.inf)
     for owner, start, codes in code_chunks((t or "").lower() for t in texts):
-        total, n = np.zeros(len(codes) + 1), np.zeros(len(codes) + 1)
-        for at, bucket in word_ngrams(codes, ORDERS, BITS):
-            total[at + 1] += weight[bucket]
-            n[at + 1] += 1
-        total, n = np.cumsum(total), np.cumsum(n)
-        bounds = np.append(start, len(codes))
-        stop = np.minimum(np.arange(len(codes)) + window, np.repeat(bounds[1:], np.diff(bounds)))
-        mean = (total[stop] - total[:-1]) / np.maximum(n[stop] - n[:-1], window / 4)
+        mean, _, _ = _window_means(codes, start, weight, window)
         np.maximum.at(peak, owner, np.maximum.reduceat(mean, start))
     return peak
 
 
-def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, steps: int = 12_000, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax jointly on whole texts, ``steps`` in all, then calibrate the peak window's log-odds.
+def _peak_bag(text: str | None, weight: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The subword buckets of the text's heaviest window, and their shares."""
+    best, found = -np.inf, np.empty(0, np.uint32)
+    for _, start, codes in code_chunks([(text or "").lower()]):
+        mean, stop, grams = _window_means(codes, start, weight, window)
+        at = int(mean.argmax())
+        if mean[at] > best:
+            best = mean[at]
+            found = np.concatenate([b[np.searchsorted(p, at) : np.searchsorted(p, stop[at])] for p, b in grams] or [found])
+    used, n = np.unique(found, return_counts=True)
+    return used, (n / max(1, len(found))).astype(np.float32)
+
+
+def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, steps: int = 6000, turns: int = 4, seed: int = 7) -> ToxicityModel:
+    """Train embeddings and softmax jointly in turns of ``steps``, then calibrate the peak window's log-odds.
 
     One text in five is kept from training for the calibration. A sample
     without both labels gives a model that scores every text alike.
@@ -70,22 +90,26 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, st
     held = np.zeros(len(y), bool)
     for label in (0, 1):
         held[np.flatnonzero(y == label)[::5][1:]] = True
-    bags = {i: _bag(texts[i]) for i in np.flatnonzero(~held)}
-    for _ in range(max(1, steps // len(bags))):
-        for i in rng.permutation(np.flatnonzero(~held)):
-            used, share = bags[i]
-            hidden = share @ embed[used]
-            z = hidden @ out + bias
-            slope = np.exp(z - z.max())
-            slope /= slope.sum()
-            slope[y[i]] -= 1
-            back = out @ slope
-            for value, seen, step in ((out, seen_out, np.outer(hidden, slope)), (bias, seen_bias, slope)):
-                seen += step**2
-                value -= 0.1 * step / np.sqrt(seen)
-            seen_embed[used] += share**2 * (back @ back) / WIDTH
-            embed[used] -= (0.1 * share / np.sqrt(seen_embed[used]))[:, None] * back.astype(np.float32)
-    weight = (embed @ (out[:, 1] - out[:, 0])).astype(np.float32)
+    learnt = np.flatnonzero(~held)
+    weight = None
+    # whole texts first; then, again and again, the windows that would decide: in clean texts these are the mistakes
+    for _ in range(1 + turns):
+        bags = {i: _bag(texts[i]) if weight is None else _peak_bag(texts[i], weight, window) for i in learnt}
+        for _ in range(max(1, steps // len(learnt))):
+            for i in rng.permutation(learnt):
+                used, share = bags[i]
+                hidden = share @ embed[used]
+                z = hidden @ out + bias
+                slope = np.exp(z - z.max())
+                slope /= slope.sum()
+                slope[y[i]] -= 1
+                back = out @ slope
+                for value, seen, step in ((out, seen_out, np.outer(hidden, slope)), (bias, seen_bias, slope)):
+                    seen += step**2
+                    value -= 0.1 * step / np.sqrt(seen)
+                seen_embed[used] += share**2 * (back @ back) / WIDTH
+                embed[used] -= (0.1 * share / np.sqrt(seen_embed[used]))[:, None] * back.astype(np.float32)
+        weight = (embed @ (out[:, 1] - out[:, 0])).astype(np.float32)
     check = held if len(set(y[held])) == 2 else np.ones(len(y), bool)
     peaks = peak_weights([texts[i] for i in np.flatnonzero(check)], weight, window)
     # the cut with the fewest errors; of a range of such cuts, the middle
