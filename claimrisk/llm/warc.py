@@ -155,11 +155,11 @@ def _parsed(archive: str, position: int, record: bytes) -> dict:
     }
 
 
-def read_warc(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
+def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, max_tasks: int = 20_000) -> DataFrame:
     """The records of ``archives`` (archive, bytes), one row each.
 
-    Each archive is cut into ranges of ``split_bytes``, which tasks read apart
-    from each other; a record belongs to the range that it begins in. Digest
+    Each archive is cut into ranges of ``split_bytes``, which up to ``max_tasks``
+    tasks read apart from each other; a record belongs to the range that it begins in. Digest
     and length are those of the full payload: computed for stored payloads,
     taken from the headers for revisits, whose payload is null.
     """
@@ -182,7 +182,9 @@ def read_warc(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("archive", "start").mapInArrow(read, RECORD)
+    # a stated number of tasks: ranges are tiny rows, which Spark would otherwise put in one task
+    tasks = min(max(1, ranges.count()), max_tasks)
+    return ranges.repartition(tasks, "archive", "start").mapInArrow(read, RECORD)
 
 
 def _page_urn(page_id: str) -> Column:
