@@ -61,7 +61,7 @@ def mix_sources(
     weights: dict[str, float] | None = None,
     block_chars: int = 100_000,
     cycle: int = 5000,
-    shard_rows: int = 20_000,
+    shard_rows: int = 4000,
 ) -> DataFrame:
     """``docs`` plus a struct ``into`` that gives each row its place in the mixture.
 
