@@ -18,7 +18,7 @@ from claimrisk.llm.storage import load, materialise
 
 WHITE = b" \t\n\x0b\x0c\r"
 #: The directory has at most 2 to this power slots.
-DEPTH = 14
+DEPTH = 16
 
 
 def bucket_directory(sizes: dict[int, int], capacity: int, depth: int = DEPTH) -> list[int]:
@@ -98,7 +98,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(heads, pa.int64())], ["entry", "head"])
 
 
-def exact_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", capacity: int = 20_000) -> DataFrame:
+def exact_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", capacity: int = 2000) -> DataFrame:
     """Groups of rows whose texts are equal apart from ASCII white space.
 
     Returns a row for each row of ``docs``: ``row_id``, ``keep_id`` (of the row
