@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many levels the level table is joined with a shuffle instead of broadcast.
-LEVELS_BROADCAST_LIMIT = 100_000
-
 
 def fit_one_factor(train: DataFrame, factor: str, label: str = "total_claim_cost") -> DataFrame:
     """Level table (factor, prediction, train_rows); null is a level of its own."""
@@ -32,12 +29,9 @@ def predict_one_factor(
     stats = levels.agg(
         F.sum(F.col("prediction") * F.col("train_rows")).alias("s"),
         F.sum("train_rows").alias("n"),
-        F.count(F.lit(1)).alias("levels"),
     ).first()
     overall = (stats["s"] / stats["n"]) if stats["n"] else None
     lv = levels.select(F.col(factor).alias("_level"), F.col("prediction").alias("_level_pred"))
-    if stats["levels"] <= LEVELS_BROADCAST_LIMIT:
-        lv = F.broadcast(lv)
     j = df.join(lv, df[factor].eqNullSafe(lv["_level"]), "left")
     return j.select(
         *[df[c] for c in df.columns],

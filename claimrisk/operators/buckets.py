@@ -27,15 +27,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimrisk.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-# The offsets table has one row per (partition, group); up to this many rows it
-# is computed on the driver and broadcast, above it the offsets are computed
-# with windows on the cluster and joined with a shuffle join.
-OFFSETS_BROADCAST_ROWS = 50_000
 
 
 def bucket_of_rank(rank0: Column, total: Column, n: int) -> Column:
@@ -52,31 +47,8 @@ def bucket_of_rank(rank0: Column, total: Column, n: int) -> Column:
     return F.when(rank0 < big, first).otherwise(rest).cast("int")
 
 
-def _offsets_on_driver(spark, rows, groups, schema, renamed) -> DataFrame:
-    """Running offsets from a small per-(partition, group) count table, computed locally."""
-    seen: dict[tuple, int] = {}
-    totals: dict[tuple, int] = {}
-    for r in rows:
-        g = tuple(r[c] for c in groups)
-        totals[g] = totals.get(g, 0) + r["_bucket_n"]
-    out = []
-    for r in sorted(rows, key=lambda r: r["_bucket_part"]):
-        g = tuple(r[c] for c in groups)
-        off = seen.get(g, 0)
-        seen[g] = off + r["_bucket_n"]
-        out.append((r["_bucket_part"], *g, off, totals[g], r["_bucket_first"]))
-    fields = [T.StructField(renamed["_bucket_part"], T.LongType())]
-    fields += [T.StructField(renamed[c], schema[c].dataType) for c in groups]
-    fields += [
-        T.StructField("_bucket_offset", T.LongType()),
-        T.StructField("_bucket_total", T.LongType()),
-        T.StructField("_bucket_first", T.LongType()),
-    ]
-    return spark.createDataFrame(out, T.StructType(fields))
-
-
-def _offsets_on_cluster(counts: DataFrame, groups, renamed) -> DataFrame:
-    """Running offsets with windows over the count table, for very many groups."""
+def _offsets(counts: DataFrame, groups, renamed) -> DataFrame:
+    """Running offsets with windows over the count table, which has a row per partition and group."""
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
     return counts.select(
         *[F.col(c).alias(a) for c, a in renamed.items()],
@@ -140,11 +112,7 @@ def equal_count_buckets(
         F.count(F.lit(1)).alias("_bucket_n"), F.min("_bucket_pos").alias("_bucket_first")
     )
     renamed = {c: f"_bucket_key{i}" for i, c in enumerate(["_bucket_part", *groups])}
-    small = counts.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
-    if len(small) <= OFFSETS_BROADCAST_ROWS:
-        offsets = F.broadcast(_offsets_on_driver(spark, small, groups, counts.schema, renamed))
-    else:
-        offsets = _offsets_on_cluster(counts, groups, renamed).checkpoint(eager=True)
+    offsets = _offsets(counts, groups, renamed).checkpoint(eager=True)
     # The offsets table has its own column names, so the join back to the rows
     # never depends on resolving two references to the same attribute.
     cond = None

@@ -40,8 +40,6 @@ RAW_INPUTS = (
     ("store_age_years", "int"),
     ("incident_date", "date"),
 )
-# A vocabulary larger than this is not a category column; refuse to collect it.
-MAX_VOCABULARY_SIZE = 100_000
 
 CALENDAR_SQL = (
     "SELECT *, "
@@ -83,16 +81,8 @@ def vocabulary_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataF
 
 
 def collect_vocabularies(vocab: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str, list[str]]:
-    """Bring fitted vocabularies to the driver, size-checked, ordered by index.
-
-    At most ``MAX_VOCABULARY_SIZE + 1`` rows are fetched, in one job; more
-    than the limit means the columns are not categories and the fit stops.
-    """
-    rows = vocab.select("column_name", "value", "category_index").limit(MAX_VOCABULARY_SIZE + 1).collect()
-    if len(rows) > MAX_VOCABULARY_SIZE:
-        raise ValueError(
-            f"vocabularies hold more than {MAX_VOCABULARY_SIZE} values; these columns are not categories"
-        )
+    """Fitted vocabularies as the label lists that MLlib's stages are made of, ordered by index."""
+    rows = vocab.select("column_name", "value", "category_index").collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
         out.setdefault(r["column_name"], []).append(r["value"])
@@ -186,6 +176,33 @@ def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
+def assembled_slots(rows: DataFrame, key: str = "claim_id") -> DataFrame:
+    """The non-zero slots of the feature vectors of ``rows``, without building the vectors.
+
+    Joins each category value with its vocabulary entry, so a vocabulary of any
+    size stays on the cluster. Slots are numbered as by :func:`feature_pipeline`
+    with vocabularies fitted on the same rows.
+    """
+    vocab = vocabulary_counts(rows)
+    sizes = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    first = [sum(sizes.get(c, 0) for c in CATEGORICAL[:i]) for i in range(len(CATEGORICAL) + 1)]
+    pairs = F.array(
+        *(F.struct(F.lit(c).alias("column_name"), F.lit(n).alias("first"), F.col(c).alias("value")) for c, n in zip(CATEGORICAL, first, strict=False))
+    )
+    values = rows.select(key, F.explode(pairs).alias("p")).select(key, "p.*")
+    indicators = values.join(vocab, ["column_name", "value"]).select(
+        key, (F.col("first") + F.col("category_index")).cast("int").alias("slot"), F.lit(1.0).alias("value")
+    )
+    day, month = F.dayofweek("incident_date"), F.month("incident_date")
+    numeric = {
+        "store_age_years": F.col("store_age_years"),
+        "is_weekend": F.coalesce(day.isin(1, 7), F.lit(False)),
+        "is_winter": F.coalesce(month.isin(12, 1, 2, 3), F.lit(False)),
+    }
+    numbers = F.array(*(F.struct(F.lit(first[-1] + i).alias("slot"), numeric[c].cast("double").alias("value")) for i, c in enumerate(NUMERIC)))
+    return indicators.union(rows.select(key, F.inline(numbers)).where("value != 0"))
+
+
 def nonzero_slots(df: DataFrame, key: str = "claim_id", col: str = "features") -> DataFrame:
     """One row per (key, slot) with a non-zero value of the feature vector."""
     arr = vector_to_array(F.col(col))

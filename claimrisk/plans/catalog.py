@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "cost_quantiles_by_type": report_jobs.cost_quantiles_by_type,
     "approx_stores_by_segment": report_jobs.approx_stores_by_segment,
     "reporting_lag_by_type": report_jobs.reporting_lag_by_type,
+    "reserve_development_by_quarter": claims_jobs.reserve_development_by_quarter,
     # tracking
     "run_leaderboard": tracking_jobs.run_leaderboard,
     "experiment_summary": tracking_jobs.experiment_summary,

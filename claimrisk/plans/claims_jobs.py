@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.functions.calendar import day_of_week, incident_month, weekend_flag, winter_flag
@@ -380,15 +382,15 @@ def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     gives every column's null and distinct-value counts, which are unpivoted
     to one row per column in table order.
     """
-    claims = load(spark, tables_dir, "claims")
+    # long texts are hashed before the first exchange
+    claims = load(spark, tables_dir, "claims").withColumns({c: F.sha2(F.col(c), 256) for c in LONG_TEXT_COLUMNS})
     cols = claims.columns
     # Copies are identical rows: grouping by every column folds them into one
     # row per claim with its copy count, combining copies map-side first.
     per_claim = claims.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
     def distinct_of(c: str):
-        v = F.sha2(F.col(c), 256) if c in LONG_TEXT_COLUMNS else F.col(c)
-        return F.countDistinct(v).alias(f"d_{c}")
+        return F.countDistinct(c).alias(f"d_{c}")
 
     wide = per_claim.agg(
         F.sum("_copies").alias("rows"),
@@ -463,6 +465,8 @@ FROM claims ORDER BY claim_id LIMIT 10
 
 
 MERGED_COLUMNS = [f.name for f in CLAIMS_SCHEMA.fields]
+# What a merge compares and replaces.
+MERGE_STATE = ["status", "total_claim_cost", "revision", "updated_at"]
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
@@ -479,6 +483,13 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
+def change_wins(revision: str, updated_at: str, base_revision: str, base_updated_at: str) -> Column:
+    """Whether a change is applied to a claims row: (revision, time) is greater or equal."""
+    return (F.col(revision) > F.col(base_revision)) | (
+        (F.col(revision) == F.col(base_revision)) & (F.col(updated_at) >= F.col(base_updated_at))
+    )
+
+
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge per-claim best changes into distinct claims rows.
 
@@ -489,32 +500,28 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     b = base.alias("b")
     c = changes.alias("c")
     j = b.join(c, F.col("b.claim_id") == F.col("c.claim_id"), "left")
-    wins = F.col("c.claim_id").isNotNull() & (
-        (F.col("c.revision") > F.col("b.revision"))
-        | (
-            (F.col("c.revision") == F.col("b.revision"))
-            & (F.col("c.updated_at") >= F.col("b.updated_at"))
-        )
-    )
+    wins = F.col("c.claim_id").isNotNull() & change_wins("c.revision", "c.updated_at", "b.revision", "b.updated_at")
     taken = {"status", "total_claim_cost", "revision", "updated_at"}
     cols = [
         F.when(wins, F.col(f"c.{n}")).otherwise(F.col(f"b.{n}")).alias(n)
         if n in taken
         else F.col(f"b.{n}")
-        for n in MERGED_COLUMNS
+        for n in base.columns
     ]
     return j.select(*cols)
 
 
-def merge_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
-    """Claims carrying their winning change; one row per distinct claim.
+def merge_updates(claims: DataFrame, updates: DataFrame, columns: Sequence[str] = MERGED_COLUMNS) -> DataFrame:
+    """Claims carrying their winning change; one row per distinct claim, with ``columns`` of the claims.
+
+    ``columns`` must hold status, total_claim_cost, revision and updated_at.
 
     Re-delivered copies need no de-duplication here: the best change per
     claim is a maximum, which exact copies cannot change, and changes for
     claims missing from ``claims`` fall away in the left join. So the plan
     has one exchange per side, both on claim_id.
     """
-    base = distinct_claims(claims)
+    base = distinct_claims(claims, columns)
     changes = updates.select("claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost")
     return apply_changes(base, latest_changes(changes))
 
@@ -570,20 +577,23 @@ def settlement_development(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed as ``claims_upsert`` does; those whose winning change carries a
     final cost are settled. One row per claim type (as stored): claims
     settled, reserve_total (known reserves), settled_total, settled_to_reserve
-    (null when no reserve is known) and the mean days from first notice to the
+    (over claims with a known reserve; null when there is none) and the mean days from first notice to the
     settling change.
     """
     claims = load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull())
     updates = load(spark, tables_dir, "claim_updates")
-    merged = merge_updates(claims, updates).where(F.col("total_claim_cost").isNotNull())
+    columns = ["claim_type", "initial_reserve", "reported_at", *MERGE_STATE]
+    merged = merge_updates(claims, updates, columns).where(F.col("total_claim_cost").isNotNull())
+    reserved_cost = F.sum(F.when(F.col("initial_reserve").isNotNull(), F.col("total_claim_cost")))
     days = F.datediff(F.to_date("updated_at"), F.to_date("reported_at"))
     agg = merged.groupBy("claim_type").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("initial_reserve").alias("reserve_total"),
         F.sum("total_claim_cost").alias("settled_total"),
         F.avg(days).alias("mean_days_to_settle"),
+        reserved_cost.alias("reserved_cost"),
     )
-    ratio = F.when(F.col("reserve_total") > 0, F.col("settled_total") / F.col("reserve_total"))
+    ratio = F.when(F.col("reserve_total") > 0, F.col("reserved_cost") / F.col("reserve_total"))
     return agg.select(
         "claim_type", "claims", "reserve_total", "settled_total",
         ratio.alias("settled_to_reserve"), "mean_days_to_settle",
@@ -608,19 +618,70 @@ s AS (SELECT b.claim_type, b.initial_reserve, b.reported_at, w.total_claim_cost,
       FROM b JOIN w USING (claim_id) WHERE w.total_claim_cost IS NOT NULL)
 SELECT claim_type, count(*) AS claims, sum(initial_reserve) AS reserve_total,
        sum(total_claim_cost) AS settled_total,
-       CASE WHEN sum(initial_reserve) > 0 THEN sum(total_claim_cost) / sum(initial_reserve) END
+       CASE WHEN sum(initial_reserve) > 0
+         THEN sum(total_claim_cost) FILTER (WHERE initial_reserve IS NOT NULL) / sum(initial_reserve) END
          AS settled_to_reserve,
        avg(CAST(updated_at AS DATE) - CAST(reported_at AS DATE)) AS mean_days_to_settle
 FROM s GROUP BY claim_type
 """
 
 
+def reserve_development_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled cost against initial reserve by quarter of first notice and claim type.
+
+    Costs are those of ``claims_upsert``; a claim with one, 0 included, is
+    settled. ``reserve_total``, ``cost_total`` and their ratio are over settled
+    claims that have a reserve. Groups without settled claims keep their row,
+    with totals of 0 and no ratio. A null claim type is a group of its own.
+    """
+    columns = ["claim_type", "initial_reserve", "reported_at", *MERGE_STATE]
+    merged = merge_updates(load(spark, tables_dir, "claims"), load(spark, tables_dir, "claim_updates"), columns)
+    counted = F.col("total_claim_cost").isNotNull() & F.col("initial_reserve").isNotNull()
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col(c))), F.lit(0.0))
+
+    return (
+        merged.groupBy(F.trunc(F.to_date("reported_at"), "quarter").alias("report_quarter"), "claim_type")
+        .agg(
+            F.count(F.lit(1)).alias("reported_claims"),
+            F.count("total_claim_cost").alias("settled_claims"),
+            total("initial_reserve").alias("reserve_total"),
+            total("total_claim_cost").alias("cost_total"),
+        )
+        .withColumn("cost_to_reserve", F.when(F.col("reserve_total") != 0, F.col("cost_total") / F.col("reserve_total")))
+    )
+
+
+RESERVE_DEVELOPMENT_BY_QUARTER_SQL = """
+WITH cand AS (
+  SELECT claim_id, revision, updated_at, total_claim_cost, 0 AS is_update, -1 AS update_id FROM claims
+  UNION ALL
+  SELECT claim_id, revision, updated_at, total_claim_cost, 1 AS is_update, update_id FROM claim_updates
+),
+w AS (
+  SELECT claim_id, total_claim_cost AS cost FROM cand
+  QUALIFY row_number() OVER (PARTITION BY claim_id
+      ORDER BY revision DESC, updated_at DESC, is_update DESC, update_id DESC) = 1
+),
+s AS (SELECT date_trunc('quarter', reported_at)::DATE AS report_quarter, claim_type, initial_reserve, cost
+      FROM (SELECT DISTINCT claim_id, claim_type, initial_reserve, reported_at FROM claims) JOIN w USING (claim_id))
+SELECT report_quarter, claim_type, count(*) AS reported_claims, count(cost) AS settled_claims,
+       coalesce(sum(initial_reserve) FILTER (WHERE cost IS NOT NULL), 0) AS reserve_total,
+       coalesce(sum(cost) FILTER (WHERE initial_reserve IS NOT NULL), 0) AS cost_total,
+       CASE WHEN sum(initial_reserve) FILTER (WHERE cost IS NOT NULL) <> 0
+         THEN sum(cost) FILTER (WHERE initial_reserve IS NOT NULL)
+            / sum(initial_reserve) FILTER (WHERE cost IS NOT NULL) END AS cost_to_reserve
+FROM s GROUP BY report_quarter, claim_type
+"""
+
+
 def change_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per change source: volume, re-delivered copies, stale corrections, unknown claims.
 
     ``changes`` counts distinct update ids and ``copies`` the extra rows;
-    ``stale`` counts changes the merge can never apply (revision not above
-    the extract's revision and older than the extract's last update);
+    ``stale`` counts changes the merge can never apply (a lower revision than
+    the extract's, or the same one and an earlier time);
     ``unknown_claims`` counts changes for claims missing from the extract.
     Copies are combined map-side before any exchange; the claims side carries
     two columns.
@@ -635,7 +696,7 @@ def change_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         "claim_id", F.col("revision").alias("_base_rev"), F.col("updated_at").alias("_base_at")
     )
     j = per_id.join(base, "claim_id", "left")
-    stale = (F.col("revision") <= F.col("_base_rev")) & (F.col("updated_at") < F.col("_base_at"))
+    stale = ~change_wins("revision", "updated_at", "_base_rev", "_base_at")
     return j.groupBy("source").agg(
         F.count(F.lit(1)).alias("changes"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
@@ -650,7 +711,7 @@ WITH u AS (SELECT update_id, count(*) AS n, any_value(claim_id) AS claim_id, any
            FROM claim_updates GROUP BY update_id),
 b AS (SELECT DISTINCT claim_id, revision AS base_rev, updated_at AS base_at FROM claims)
 SELECT source, count(*) AS changes, CAST(sum(n) - count(*) AS BIGINT) AS copies,
-       CAST(sum(CASE WHEN u.revision <= b.base_rev AND u.updated_at < b.base_at THEN 1 ELSE 0 END) AS BIGINT)
+       CAST(sum(CASE WHEN u.revision < b.base_rev OR u.revision = b.base_rev AND u.updated_at < b.base_at THEN 1 ELSE 0 END) AS BIGINT)
          AS stale,
        CAST(sum(CASE WHEN b.claim_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_claims
 FROM u LEFT JOIN b USING (claim_id)

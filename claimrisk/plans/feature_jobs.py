@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from claimrisk.operators.features import (
     CATEGORICAL,
+    assembled_slots,
     collect_vocabularies,
     features_as_array,
-    nonzero_slots,
     vocabulary_counts,
 )
-from claimrisk.plans.modelling import modelling_from_tables
+from claimrisk.plans.modelling import FEATURE_INPUTS, modelling_from_tables
 from claimrisk.session import new_work_dir
 from claimrisk.sources.tables import distinct_claims, load, write_table
 
@@ -133,9 +133,8 @@ FROM c CROSS JOIN k LEFT JOIN v ON v.value = c.claim_type
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero feature slots (claim_id, slot, value) of every assemblable claim."""
-    m = modelling_from_tables(spark, tables_dir)
-    m.release()
-    return nonzero_slots(m.featurized, "claim_id", "features")
+    claims = load(spark, tables_dir, "claims").where(F.col("store_age_years").isNotNull())
+    return assembled_slots(distinct_claims(claims, FEATURE_INPUTS))
 
 
 def train_fitted_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from claimrisk.operators.scoring import lift_table, regression_metrics
 from claimrisk.operators.split import split_label
 from claimrisk.plans.claims_jobs import build_claims
 from claimrisk.plans.modelling import Modelling, build_modelling, modelling_from_tables, training_sets
-from claimrisk.session import new_work_dir
+from claimrisk.session import new_work_dir, registry_dir
 from claimrisk.sources.tables import distinct_claims, load, write_table
 
 log = logging.getLogger(__name__)
@@ -192,11 +192,8 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_record(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
-    """Append both bake-off candidates' params, train size and test metrics to the runs table."""
-    reg = Registry(spark, registry_root or new_work_dir(spark, "registry"))
-    m = modelling_from_tables(spark, tables_dir)
-    result = run_bake_off(m)
+def record_bake_off(spark: SparkSession, reg: Registry, result: severity.BakeOff) -> DataFrame:
+    """Append a run for each candidate of a bake-off to the runs table, and return these runs."""
     board = {r["model_name"]: r for r in result.leaderboard.collect()}
     rows = [
         ("GLM", severity.GLM_PARAMS["max_iter"], None, severity.GLM_PARAMS["reg_param"]),
@@ -212,8 +209,16 @@ def run_record(spark: SparkSession, tables_dir: str, registry_root: str | None =
         "max_depth int, reg_param double, train_rows bigint, rmse double, mae double, status string",
     ).withColumn("started_at", F.localtimestamp()).withColumn("ended_at", F.localtimestamp())
     reg.append_runs(recs)
+    return recs
+
+
+def run_record(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
+    """Append both bake-off candidates' params, train size and test metrics to the runs table."""
+    m = modelling_from_tables(spark, tables_dir)
+    recs = record_bake_off(spark, Registry(spark, registry_root or registry_dir(spark)), run_bake_off(m))
     m.release()
-    return reg.runs().select("model_type", "max_iter", "max_depth", "reg_param", "train_rows", "rmse", "mae")
+    return recs.select("model_type", "max_iter", "max_depth", "reg_param", "train_rows", "rmse", "mae")
+
 
 # ------------------------------------------------------------------ publishing
 
@@ -259,7 +264,7 @@ def publish_gbt(spark: SparkSession, m: Modelling, reg: Registry) -> tuple[int,
 
 def model_registry_publish(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Refit the GBT, record its run and register it as a new version with a signature."""
-    reg = Registry(spark, registry_root or new_work_dir(spark, "registry"))
+    reg = Registry(spark, registry_root or registry_dir(spark))
     m = modelling_from_tables(spark, tables_dir)
     _, record = publish_gbt(spark, m, reg)
     m.release()
@@ -283,19 +288,22 @@ def score_raw(reg: Registry, df: DataFrame) -> DataFrame:
 
 def publish_and_score(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Publish the champion with its encoders as one model, reload it and score raw claims."""
-    reg = Registry(spark, registry_root or new_work_dir(spark, "registry"))
+    reg = Registry(spark, registry_root or registry_dir(spark))
     m = modelling_from_tables(spark, tables_dir)
     result = run_bake_off(m)
     whole = PipelineModel(stages=[*m.pipeline.stages, result.champion_model])
     name = f"{SEVERITY_MODEL_NAME}_raw"
-    version = reg.publish(whole, name, list(RAW_INPUTS))
-    raw = distinct_claims(load(spark, tables_dir, "claims").where(F.col("store_age_years").isNotNull()))
+    runs = {r["model_type"]: r["run_id"] for r in record_bake_off(spark, reg, result).collect()}
+    version = reg.publish(whole, name, list(RAW_INPUTS), run_id=runs[result.champion])
+    scorable = load(spark, tables_dir, "claims").where(F.col("store_age_years").isNotNull())
+    raw = distinct_claims(scorable, [c for c, _ in RAW_INPUTS])
     m.release()
     return reg.score(raw, name, version).select("claim_id", "prediction")
 
 
 def _open_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_claims(load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull()))
+    open_rows = load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull())
+    return distinct_claims(open_rows, [*(c for c, _ in RAW_INPUTS), "initial_reserve"])
 
 
 def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str | None = None,
@@ -306,7 +314,7 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
     rejects table beside the scored claims.
     """
     root = target or new_work_dir(spark, "fnol_batch")
-    reg = Registry(spark, registry_root or f"{root}/registry")
+    reg = Registry(spark, registry_root or registry_dir(spark))
     ensure_published_gbt(spark, tables_dir, reg)
     open_claims = _open_claims(spark, tables_dir)
     write_table(
@@ -317,13 +325,13 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
     )
     scored = score_raw(reg, open_claims.where(F.col("store_age_years").isNotNull()))
     b = equal_count_buckets(
-        scored.select("claim_id", "prediction"), 10, ["prediction", "claim_id"], "decile", total_out="_n"
+        scored.select("claim_id", "prediction"), 10, ["prediction", "claim_id"], "decile"
     )
     out = b.select(
         "claim_id",
         "prediction",
         "decile",
-        (F.col("decile") == F.least(F.lit(10), F.col("_n"))).cast("int").alias("high_exposure"),
+        (F.col("decile") == 10).cast("int").alias("high_exposure"),
     )
     write_table(out, f"{root}/scored")
     return spark.read.parquet(f"{root}/scored")
@@ -331,7 +339,7 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
 
 def open_claims_reserve_gap(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Predicted ultimate cost against initial reserves of open claims, per brand."""
-    reg = Registry(spark, registry_root or new_work_dir(spark, "registry"))
+    reg = Registry(spark, registry_root or registry_dir(spark))
     ensure_published_gbt(spark, tables_dir, reg)
     o = _open_claims(spark, tables_dir).where(
         F.col("initial_reserve").isNotNull() & F.col("store_age_years").isNotNull()

@@ -37,6 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def registry_dir(spark: SparkSession) -> str:
+    """The model registry that publishing and scoring jobs share.
+
+    Named by the setting ``spark.claimrisk.registry.dir``; without it, a folder
+    below this session's checkpoint folder.
+    """
+    return spark.conf.get("spark.claimrisk.registry.dir", None) or f"{checkpoint_root(spark)}/claimrisk/registry"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder path for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/claimrisk/{job}-{uuid.uuid4().hex[:12]}"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimrisk.models.registry import Registry, check_signature
 from claimrisk.operators.features import RAW_INPUTS
 from claimrisk.plans.model_jobs import GBT_CLASS, SEVERITY_MODEL_NAME, ensure_published_gbt
-from claimrisk.session import new_work_dir
+from claimrisk.session import new_work_dir, registry_dir
 from claimrisk.sources.schemas import CLAIMS_SCHEMA
 from claimrisk.sources.tables import table_path
 from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to_end
@@ -62,10 +62,12 @@ def read_scored(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/scored").select("claim_id", "reported_at", "prediction")
 
 
-def fnol_stream_scoring(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def fnol_stream_scoring(
+    spark: SparkSession, tables_dir: str, work: str | None = None, registry_root: str | None = None
+) -> DataFrame:
     """Publish a GBT if none is published, stream the claims through it, return the scored sink."""
     root = work or new_work_dir(spark, "fnol_stream")
-    reg = Registry(spark, f"{root}/registry")
+    reg = Registry(spark, registry_root or registry_dir(spark))
     ensure_published_gbt(spark, tables_dir, reg)
     run_to_end(start_scoring(spark, table_path(tables_dir, "claims"), reg, f"{root}/sink"))
     return read_scored(spark, f"{root}/sink")

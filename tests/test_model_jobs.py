@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from claimrisk.models.registry import Registry
 from claimrisk.operators.split import split_label
 from claimrisk.plans import feature_jobs, model_jobs
 from claimrisk.session import new_work_dir
@@ -79,7 +80,8 @@ def test_run_record_appends(spark, small_dir):
     first = model_jobs.run_record(spark, small_dir, registry_root=root).collect()
     second = model_jobs.run_record(spark, small_dir, registry_root=root).collect()
     assert sorted(r["model_type"] for r in first) == ["GBT", "GLM"]
-    assert len(second) == 4
+    assert sorted(r["model_type"] for r in second) == ["GBT", "GLM"]
+    assert Registry(spark, root).runs().count() == 4
 
 
 def _pandas_deciles(pdf, n=10):

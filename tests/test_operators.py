@@ -214,17 +214,40 @@ def test_segment_rollup_levels(spark):
     ]
 
 
-def test_offsets_on_cluster_path_agrees(spark, monkeypatch):
-    from claimrisk.operators import buckets
+def test_changes_settlement_and_reserves_on_made_up_claims(spark, tmp_path):
+    from claimrisk.plans import claims_jobs as cj
+    from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
+
+    # three open claims and their changes, made up for the test; claim 2 has no reserve
+    t0, t1, early = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2024, 12, 1)
+    rows = [
+        (i, 9, "b", "r", 3, dt.date(2024, 1, 1), t0, "t", reserve, None, "open", 2, t0, "x")
+        for i, reserve in ((1, 100.0), (2, None), (3, 50.0))
+    ]
+    updates = [
+        (1, 1, 3, t1, "closed", 150.0, "batch"),
+        (2, 2, 3, t1, "closed", 900.0, "batch"),
+        (3, 3, 1, t1, "closed", 70.0, "batch"),  # later, but of a lower revision: never applied
+        (4, 3, 2, early, "closed", 80.0, "batch"),
+    ]
+    spark.createDataFrame(rows, CLAIMS_SCHEMA).write.parquet(f"{tmp_path}/claims.parquet")
+    spark.createDataFrame(updates, CLAIM_UPDATES_SCHEMA).write.parquet(f"{tmp_path}/claim_updates.parquet")
+    settled = cj.settlement_development(spark, str(tmp_path)).first()
+    assert (settled.claims, settled.reserve_total, settled.settled_total, settled.settled_to_reserve) == (2, 100.0, 1050.0, 1.5)
+    assert cj.change_feed_health(spark, str(tmp_path)).first().stale == 2
+    quarter = cj.reserve_development_by_quarter(spark, str(tmp_path)).first()
+    assert tuple(quarter) == (dt.date(2025, 1, 1), "t", 3, 2, 100.0, 150.0, 1.5)
 
-    rows = [(i, f"g{i % 5}", float(i % 11)) for i in range(300)]
-    df = spark.createDataFrame(rows, "claim_id long, g string, prediction double")
-    driver = {r["claim_id"]: r["decile"] for r in
-              buckets.equal_count_buckets(df, 10, ["prediction", "claim_id"], partition_by=["g"]).collect()}
-    monkeypatch.setattr(buckets, "OFFSETS_BROADCAST_ROWS", 3)
-    cluster = {r["claim_id"]: r["decile"] for r in
-               buckets.equal_count_buckets(df, 10, ["prediction", "claim_id"], partition_by=["g"]).collect()}
-    assert driver == cluster
+
+def test_slots_of_a_very_large_vocabulary_stay_on_the_cluster(spark):
+    from claimrisk.operators.features import assembled_slots
+
+    rows = spark.range(110_000).selectExpr(
+        "id AS claim_id", "concat('b', id) AS brand", "'r' AS region", "'t' AS claim_type",
+        "3 AS store_age_years", "DATE'2024-01-06' AS incident_date",
+    )
+    got = assembled_slots(rows).agg(F.count("*").alias("n"), F.max("slot").alias("last")).first()
+    assert (got.n, got.last) == (6 * 110_000, 110_000 + 2 + 2)  # a winter Saturday sets both flags
 
 
 def test_unknown_updates_are_counted_and_ignored(spark):
