@@ -8,9 +8,11 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.functions.flags import above_flag
 from claimrisk.models import severity
 from claimrisk.models.one_factor import fit_one_factor, predict_one_factor
 from claimrisk.models.registry import Registry, signature_of, signature_rows
@@ -230,9 +232,11 @@ def modelling_signature(m: Modelling) -> list[tuple[str, str]]:
 
 def model_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published severity model's input and output columns with types."""
-    m = modelling_from_tables(spark, tables_dir)
-    m.release()
-    return signature_rows(spark, modelling_signature(m), [("prediction", "double")])
+    # only types are needed, so no claim is read
+    table = load(spark, tables_dir, "claims").select(
+        "claim_id", "total_claim_cost", above_flag("total_claim_cost").alias("is_litigated"), F.lit(None).cast(VectorUDT()).alias("features")
+    )
+    return signature_rows(spark, signature_of(table.schema), [("prediction", "double")])
 
 
 def publish_gbt(spark: SparkSession, m: Modelling, reg: Registry) -> tuple[int, DataFrame]:

@@ -45,12 +45,13 @@ def read_table(
 ) -> DataFrame:
     """Load a stored table and check it against its declared schema.
 
+    ``path`` is a folder or file, or the name of a catalog table (no slash).
     ``schema`` is a :class:`StructType` or the name of a known table
     (``"claims"``, ``"claim_scores"``, ...). The stored schema is compared
     column by column, so a missing or retyped column fails here with a clear
     message; the declared columns are then selected in declared order.
     """
-    df = spark.read.format(format).load(path)
+    df = spark.read.format(format).load(path) if "/" in path else spark.read.table(path)
     if schema is None:
         return df
     declared = SCHEMAS[schema] if isinstance(schema, str) else schema
@@ -112,6 +113,7 @@ def write_table(
 ) -> str:
     """Write ``df`` to ``path``, replacing what is there by default.
 
+    A ``path`` without a slash is the name of a catalog table.
     Overwrite makes reruns idempotent: the target holds exactly the rows of
     the last write. Column metadata (such as vector slot attributes) travels
     in the Parquet schema and survives the round trip.
@@ -119,7 +121,10 @@ def write_table(
     w = df.write.format(format).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.save(path)
+    if "/" in path:
+        w.save(path)
+    else:
+        w.saveAsTable(path)
     return path
 
 

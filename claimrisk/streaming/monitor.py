@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from claimrisk.operators.scoring import usable
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_SCORES_SCHEMA
-from claimrisk.sources.tables import distinct_claims, load, table_path
+from claimrisk.sources.tables import distinct_claims, load, table_path, write_table
 from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to_end
 
 
-def error_sums(scores: DataFrame, claims: DataFrame) -> DataFrame:
+def known_costs(claims: DataFrame) -> DataFrame:
+    """The cost of each claim that has one."""
+    return distinct_claims(claims.where(F.col("total_claim_cost").isNotNull()), ["total_claim_cost"])
+
+
+def error_sums(scores: DataFrame, costs: DataFrame) -> DataFrame:
     """Per (model_name, score_month): rows and sums of squared and absolute errors."""
-    costs = distinct_claims(claims.where(F.col("total_claim_cost").isNotNull()), ["total_claim_cost"])
     s = (
         scores.select("claim_id", "model_name", "prediction", "scored_at")
         .dropDuplicates(["claim_id", "model_name"])
@@ -66,7 +70,9 @@ def start_monitor(
     """Start the score monitor from ``scores_source`` into the Parquet table ``sink``."""
     check_stream_schema(spark, scores_source, CLAIM_SCORES_SCHEMA)
     stream = read_stream(spark, scores_source, CLAIM_SCORES_SCHEMA, max_files_per_trigger)
-    sums = error_sums(stream, claims)
+    # written once, so that no micro-batch reads the claims again
+    costs = write_table(known_costs(claims), new_work_dir(spark, "claim_costs"))
+    sums = error_sums(stream, spark.read.parquet(costs))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(sink)

@@ -239,6 +239,20 @@ def test_changes_settlement_and_reserves_on_made_up_claims(spark, tmp_path):
     assert tuple(quarter) == (dt.date(2025, 1, 1), "t", 3, 2, 100.0, 150.0, 1.5)
 
 
+def test_catalog_table_is_replaced_whole_with_slot_metadata(spark, tmp_path):
+    from claimrisk.sources.tables import read_table, write_table
+
+    name = f"modelling_{tmp_path.name}".replace("-", "_").lower()
+    rows = spark.createDataFrame([("a", 3), ("b", 4)], "c string, store_age_years int").withColumn("incident_date", F.to_date(F.lit("2024-01-06")))
+    pipe = feature_pipeline(fit_vocabularies(rows, ["c"]), ["c"], ["store_age_years"], sample=rows)
+    for n in (2, 1):
+        write_table(pipe.transform(rows.limit(n)).select("c", "features"), name)
+        stored = read_table(spark, name)
+        assert stored.count() == n
+        assert stored.schema["features"].metadata["ml_attr"]["num_attrs"] == 3
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_slots_of_a_very_large_vocabulary_stay_on_the_cluster(spark):
     from claimrisk.operators.features import assembled_slots
 
