@@ -141,10 +141,10 @@ def plan_windows(tokens: list[int], length: int, targets: list[float] | None = N
     while sum(left):
         given = np.cumsum([a - b for a, b in zip(tokens, left, strict=True)])
         weights = {q: float(targets[q] if targets else n) for q, n in enumerate(left) if n}
-        least = sum(weights.values()) * length / PARTS / 8
-        # shares of at least a token a window, so that no queue ever takes back
-        shares = whole_shares({q: max(w, least) for q, w in weights.items()}, PARTS - len(weights) * (PARTS // length))
-        share = [shares[q] + PARTS // length if q in shares else 0 for q in range(len(left))]
+        # at least a token a window for each, so that no queue ever takes back
+        token = PARTS // length
+        shares = whole_shares(weights, PARTS - len(weights) * token)
+        share = [shares[q] + token if q in shares else 0 for q in range(len(left))]
         steady = min((left[q] - 1) * PARTS // (share[q] * length) for q in shares)
         if steady > 0:
             phases.append((window, PARTS, given, np.cumsum(share)))
@@ -201,7 +201,8 @@ def pack(
     before it), ``length``, ``sequence_id``, ``offset`` in that sequence,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Every window takes
     its tokens from the queues of all sources in proportion to ``targets``, by
-    default to their sizes. Sources below a 64th of all tokens share a queue.
+    default to their sizes. Sources below a 64th of all tokens share a queue; it
+    and sources missing from ``targets`` get the least of the targets.
 
     Null texts are empty documents, of one token; null sources are the source
     ''. Rows that repeat an id are packed each.
@@ -220,7 +221,7 @@ def pack(
         "ahead", F.sum("total").over(Window.partitionBy("queue").orderBy("source")) - F.col("total")
     )
     queues = [(r.queue, r.n) for r in placed.groupBy("queue").agg(F.sum("total").alias("n")).orderBy("queue").collect()]
-    weights = [float((targets or {}).get(q, min((targets or {"": 1}).values()))) for q, _ in queues] if targets else None
+    weights = [targets.get(q, min(targets.values())) for q, _ in queues] if targets else None
     plan = docs.sparkSession.sparkContext.broadcast(plan_windows([n for _, n in queues], length, weights))
     number = F.coalesce(*(F.when(F.col("queue") == q, F.lit(k)) for k, (q, _) in enumerate(queues) if q is not None), F.lit(0)).cast("long")
     starts = materialise(
