@@ -12,6 +12,7 @@ from claimrisk.operators.split import split_label
 from claimrisk.plans import feature_jobs, model_jobs
 from claimrisk.session import new_work_dir
 from claimrisk.sources.tables import distinct_claims, load
+from claimrisk.streaming import scoring_stream
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,19 @@ def test_run_record_appends(spark, small_dir):
     assert Registry(spark, root).runs().count() == 4
 
 
+def test_scoring_jobs_use_the_published_version(spark, small_dir):
+    root = new_work_dir(spark, "test_published")
+    model_jobs.model_registry_publish(spark, small_dir, registry_root=root)
+    reg = Registry(spark, root)
+    published = reg.latest(model_jobs.SEVERITY_MODEL_NAME, model_jobs.GBT_CLASS)
+    scored = {r["claim_id"]: r["prediction"] for r in model_jobs.fnol_batch_scoring(spark, small_dir, registry_root=root).collect()}
+    model_jobs.open_claims_reserve_gap(spark, small_dir, registry_root=root).collect()
+    streamed = scoring_stream.fnol_stream_scoring(spark, small_dir, registry_root=root).collect()
+    assert reg.latest(model_jobs.SEVERITY_MODEL_NAME, model_jobs.GBT_CLASS) == published
+    both = [(r["prediction"], scored[r["claim_id"]]) for r in streamed if r["claim_id"] in scored]
+    assert both and all(math.isclose(a, b) for a, b in both)
+
+
 def _pandas_deciles(pdf, n=10):
     """Brute-force ntile over (prediction, claim_id)."""
     pdf = pdf.sort_values(["prediction", "claim_id"]).reset_index(drop=True)
