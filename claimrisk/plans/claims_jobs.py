@@ -495,13 +495,18 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
     The change wins over the claims row when its (revision, updated_at) is
     greater or equal (an update beats the claims row on a full tie). Only
-    status, total_claim_cost, revision and updated_at are taken from it.
+    status, total_claim_cost, revision and updated_at are taken from it. Where
+    ``base`` has a column ``update_id``, that of the change a row carries is
+    kept there and decides between changes of equal revision and time.
     """
     b = base.alias("b")
     c = changes.alias("c")
     j = b.join(c, F.col("b.claim_id") == F.col("c.claim_id"), "left")
-    wins = F.col("c.claim_id").isNotNull() & change_wins("c.revision", "c.updated_at", "b.revision", "b.updated_at")
-    taken = {"status", "total_claim_cost", "revision", "updated_at"}
+    order = [n for n in ("revision", "updated_at", "update_id") if n in base.columns]
+    # a null update_id, that of a row without a change, is the lowest
+    newer = F.struct(*(F.col(f"c.{n}") for n in order)) >= F.struct(*(F.col(f"b.{n}") for n in order))
+    wins = F.col("c.claim_id").isNotNull() & newer
+    taken = {*MERGE_STATE, "update_id"}
     cols = [
         F.when(wins, F.col(f"c.{n}")).otherwise(F.col(f"b.{n}")).alias(n)
         if n in taken

@@ -37,7 +37,8 @@ def start_scoring(
     model, feats, _row = registry.load(SEVERITY_MODEL_NAME, model_class=GBT_CLASS)
     stream = read_stream(spark, source, CLAIMS_SCHEMA, max_files_per_trigger)
     check_signature(stream, RAW_INPUTS, "claims stream")
-    once = stream.dropDuplicates(["claim_id"])
+    needed = stream.select("claim_id", "reported_at", *(name for name, _ in RAW_INPUTS))
+    once = needed.dropDuplicates(["claim_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

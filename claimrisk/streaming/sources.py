@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimrisk.sources.tables import check_schema, is_single_file
 
+#: Files in one micro-batch unless a job says otherwise, so that a backlog is taken in parts.
+FILES_PER_TRIGGER = 1000
+
 
 def read_stream(
     spark: SparkSession,
@@ -27,8 +30,7 @@ def read_stream(
     Files are taken oldest first, so the stream follows file order.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
     if is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

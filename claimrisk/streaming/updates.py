@@ -1,16 +1,15 @@
 """Streaming merge of the claim change feed into the claims table.
 
-Each micro-batch of changes is reduced to the best change per claim and
-merged with the table of winning changes so far: a claim's winner is the
-change with the greatest (revision, updated_at, update_id). Because that
-order is total and the merge is a max, late changes, repeated copies and
-replayed batches cannot move a claim backwards. The winners table is
-versioned by batch id (``winners/v=<batch>``) and a version counts once
-its id is appended to a commit log: a batch reads the newest committed
-version below its own id and writes its own, so a replay after a failure
-rewrites the same version. The merged claims table is the static claims
-joined to the newest winners version; at the end of the run it is written
-as a table of its own.
+The claims table is kept in folders of consecutive claim numbers. Each
+micro-batch of changes is reduced to the best change per claim, merged into
+the folders that hold these claims, and only those folders are replaced. A
+row keeps the ``update_id`` of the change it carries, so the table itself
+says which change is newest by (revision, updated_at, update_id): late
+changes, repeated copies and replayed batches cannot move a claim backwards.
+
+Replaced rows are first written aside, then logged, then put in place. A run
+that stops while folders are being replaced finds the logged rows when the
+batch is replayed, and puts them in place again.
 """
 
 from __future__ import annotations
@@ -21,93 +20,95 @@ from pyspark.sql import functions as F
 from claimrisk.plans.claims_jobs import apply_changes, latest_changes, unknown_updates
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
-from claimrisk.sources.tables import (
-    distinct_claims,
-    load,
-    path_exists,
-    read_table,
-    table_path,
-    write_table,
-)
+from claimrisk.sources.tables import distinct_claims, load, path_exists, read_table, table_path, write_table
 from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to_end
 
-WINNER_COLUMNS = ["claim_id", "revision", "updated_at", "update_id", "status", "total_claim_cost"]
+#: Claim numbers in one folder of the claims table.
+CLAIMS_PER_FOLDER = 250_000
+FOLDER = "claim_range"
 
 
-def _commits(winners_root: str) -> str:
-    return f"{winners_root}_commits"
+def _logged_batch(spark: SparkSession, work: str) -> int | None:
+    """The last batch whose merged rows are complete; -1 for the table's first version, None before it."""
+    if not path_exists(spark, f"{work}/log"):
+        return None
+    return spark.read.parquet(f"{work}/log").agg(F.max("batch_id")).first()[0]
 
 
-def current_winners(spark: SparkSession, winners_root: str, below: int | None = None) -> DataFrame | None:
-    """The newest committed winners version (optionally the newest below a batch id).
+def _log_batch(spark: SparkSession, work: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{work}/log")
 
-    A version counts once its batch id is in the commit log, which is
-    appended only after the version is fully written.
-    """
-    if not path_exists(spark, _commits(winners_root)):
-        return None
-    log = spark.read.parquet(_commits(winners_root))
-    if below is not None:
-        log = log.where(F.col("batch_id") < below)
-    latest = log.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{winners_root}/v={latest}")
 
+def _write_folders(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` by folder; folders of ``path`` without new rows stay."""
+    writer = rows.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, winners_root: str) -> None:
-    """Fold one micro-batch of changes into the winners table as version ``batch_id``.
 
-    Copies need no de-duplication (the winner is a maximum), and changes
-    for unknown claims are dropped when the winners meet the claims.
-    """
-    prev = current_winners(spark, winners_root, below=batch_id)
-    pool = batch.select(*WINNER_COLUMNS)
-    if prev is not None:
-        pool = pool.unionByName(prev.select(*WINNER_COLUMNS))
-    write_table(latest_changes(pool), f"{winners_root}/v={batch_id}")
-    commit = spark.createDataFrame([(batch_id,)], "batch_id long")
-    commit.write.mode("append").parquet(_commits(winners_root))
+def create_claims_table(spark: SparkSession, claims: DataFrame, work: str, claims_per_folder: int = CLAIMS_PER_FOLDER) -> None:
+    """Write the distinct claims as the table that changes are merged into, unless ``work`` has one already."""
+    if _logged_batch(spark, work) is None:
+        folder = F.floor(F.col("claim_id") / claims_per_folder)
+        base = distinct_claims(claims).withColumns({"update_id": F.lit(None).cast("long"), FOLDER: folder})
+        _write_folders(base, f"{work}/claims")
+        _log_batch(spark, work, -1)
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, work: str, claims_per_folder: int = CLAIMS_PER_FOLDER
+) -> None:
+    """Merge one micro-batch of changes into the claims table; changes for unknown claims are ignored."""
+    if _logged_batch(spark, work) != batch_id:
+        changes = latest_changes(batch).persist()
+        try:
+            # one number for each touched folder, so that the scan skips the others
+            touched = changes.select(F.floor(F.col("claim_id") / claims_per_folder).alias("n")).distinct()
+            folders = [r["n"] for r in touched.collect()]
+            rows = spark.read.parquet(f"{work}/claims").where(F.col(FOLDER).isin(folders))
+            merged = apply_changes(rows, changes)
+            merged.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(f"{work}/merged")
+        finally:
+            changes.unpersist()
+        _log_batch(spark, work, batch_id)
+    if path_exists(spark, f"{work}/merged"):  # a batch without known claims leaves no rows
+        _write_folders(spark.read.parquet(f"{work}/merged"), f"{work}/claims")
 
 
 def start_updates(
     spark: SparkSession,
     updates_source: str,
+    claims: DataFrame,
     work: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    claims_per_folder: int = CLAIMS_PER_FOLDER,
 ):
-    """Start merging the change feed at ``updates_source``; state lives under ``work``."""
+    """Start merging the change feed at ``updates_source`` into ``<work>/claims``, made of ``claims`` at first."""
     check_stream_schema(spark, updates_source, CLAIM_UPDATES_SCHEMA)
+    create_claims_table(spark, claims, work, claims_per_folder)
     stream = read_stream(spark, updates_source, CLAIM_UPDATES_SCHEMA, max_files_per_trigger)
-    winners_root = f"{work}/winners"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, winners_root)
+        merge_batch(spark, batch, batch_id, work, claims_per_folder)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def merged_claims(spark: SparkSession, claims: DataFrame, work: str) -> DataFrame:
-    """Claims with the newest winning change of each claim applied."""
-    base = distinct_claims(claims)
-    winners = current_winners(spark, f"{work}/winners")
-    if winners is None:
-        return base.select(*[f.name for f in CLAIMS_SCHEMA.fields])
-    return apply_changes(base, winners)
+def merged_claims(spark: SparkSession, work: str) -> DataFrame:
+    """The claims table with all changes merged so far."""
+    return read_table(spark, f"{work}/claims", CLAIMS_SCHEMA)
 
 
 def claims_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Stream the change feed into the claims table to the end; write and return the result.
+    """Stream the change feed into the claims table to the end; return the table.
 
     The number of changes for claims missing from the extract is written
-    beside the merged table (``<work>/unknown_updates``), as the batch merge does.
+    beside the table (``<work>/unknown_updates``), as the batch merge does.
     """
     root = work or new_work_dir(spark, "claims_update_stream")
     claims = load(spark, tables_dir, "claims")
-    run_to_end(start_updates(spark, table_path(tables_dir, "claim_updates"), root))
-    write_table(merged_claims(spark, claims, root), f"{root}/claims")
+    run_to_end(start_updates(spark, table_path(tables_dir, "claim_updates"), claims, root))
     write_table(unknown_updates(claims, load(spark, tables_dir, "claim_updates")), f"{root}/unknown_updates")
-    return read_table(spark, f"{root}/claims", CLAIMS_SCHEMA)
+    return merged_claims(spark, root)

@@ -21,6 +21,7 @@ from claimrisk.plans import claims_jobs
 from claimrisk.plans.model_jobs import SEVERITY_MODEL_NAME, ensure_published_gbt
 from claimrisk.sources.tables import load
 from claimrisk.streaming import intake, monitor, scoring_stream, updates
+from claimrisk.streaming.sources import run_to_end
 from tests.conftest import assert_same_rows, duck_for
 
 PARTS = 6
@@ -86,14 +87,29 @@ def test_update_stream_restart(spark, tmp_path, mid_dir):
     table = pa.concat_tables([table.slice(200), late])
     files = _write_parts(table, str(tmp_path / "parts"), "updates")
     claims = load(spark, mid_dir, "claims")
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    for first, last in ((0, PARTS // 2), (PARTS // 2, PARTS)):
+        _stage(files, source, first, last)
+        run_to_end(updates.start_updates(spark, source, claims, work, max_files_per_trigger=1, claims_per_folder=1000))
+        # the table is right after the first half of the feed too
+        con = duck_for(mid_dir)
+        con.execute(f"CREATE OR REPLACE VIEW claim_updates AS SELECT * FROM '{source}/*.parquet'")
+        got = [list(r) for r in updates.merged_claims(spark, work).collect()]
+        assert_same_rows(got, [list(r) for r in con.execute(claims_jobs.CLAIMS_UPSERT_SQL).fetchall()])
+
+
+def test_interrupted_merge_is_repeated(spark, tmp_path, small_dir):
+    """A batch that stopped after its rows were logged puts the same rows in place, whatever the table holds."""
     work = str(tmp_path / "work")
-    _run_in_two_phases(
-        tmp_path, files,
-        lambda src: updates.start_updates(spark, src, work, max_files_per_trigger=1),
-    )
-    got = [list(r) for r in updates.merged_claims(spark, claims, work).collect()]
-    exp = duck_for(mid_dir).execute(claims_jobs.CLAIMS_UPSERT_SQL).fetchall()
-    assert_same_rows(got, [list(r) for r in exp])
+    updates.create_claims_table(spark, load(spark, small_dir, "claims"), work, claims_per_folder=100)
+    feed = load(spark, small_dir, "claim_updates")
+    updates.merge_batch(spark, feed, 0, work, claims_per_folder=100)
+    before = sorted(map(repr, updates.merged_claims(spark, work).collect()))
+    touched = sorted(os.listdir(f"{work}/merged"))
+    lost = next(d for d in touched if d.startswith(updates.FOLDER))
+    shutil.rmtree(f"{work}/claims/{lost}")  # as if the run had ended between removal and replacement
+    updates.merge_batch(spark, feed, 0, work, claims_per_folder=100)
+    assert sorted(map(repr, updates.merged_claims(spark, work).collect())) == before
 
 
 def test_score_monitor_restart(spark, tmp_path, mid_dir):
