@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLReadable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,10 +94,18 @@ class Registry:
         return f"{self.root}/runs"
 
     def versions(self) -> DataFrame:
-        """All registered versions (empty when nothing is registered yet)."""
+        """All registered versions (empty when nothing is registered yet).
+
+        A version registered for production takes the place of the one before,
+        which then counts as archived.
+        """
         if not path_exists(self.spark, self.versions_path):
             return self.spark.createDataFrame([], REGISTRY_VERSIONS_SCHEMA)
-        return self.spark.read.schema(REGISTRY_VERSIONS_SCHEMA).parquet(self.versions_path)
+        stored = self.spark.read.schema(REGISTRY_VERSIONS_SCHEMA).parquet(self.versions_path)
+        productive = F.col("stage") == "Production"
+        newest = F.max(F.when(productive, F.col("version"))).over(Window.partitionBy("model_name"))
+        replaced = productive & (F.col("version") < newest)
+        return stored.withColumn("stage", F.when(replaced, "Archived").otherwise(F.col("stage")))
 
     def runs(self) -> DataFrame:
         """All tracked runs (empty when none)."""
@@ -119,6 +127,10 @@ class Registry:
             v = v.where(F.col("model_class") == model_class)
         return v.orderBy(F.col("version").desc()).first()
 
+    def production(self, name: str):
+        """Row of the version of ``name`` that is in production, or None."""
+        return self.versions().where((F.col("model_name") == name) & (F.col("stage") == "Production")).first()
+
     def publish(
         self,
         model,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.plans import claims_jobs, feature_jobs, model_jobs, report_jobs, score_jobs, tracking_jobs
+from claimrisk.plans import claims_jobs, feature_jobs, model_jobs, pattern_jobs, report_jobs, score_jobs, selection_jobs, tracking_jobs
 from claimrisk.streaming import intake, monitor, scoring_stream, updates
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -88,6 +88,14 @@ JOBS: dict[str, Job] = {
     "approx_stores_by_segment": report_jobs.approx_stores_by_segment,
     "reporting_lag_by_type": report_jobs.reporting_lag_by_type,
     "reserve_development_by_quarter": claims_jobs.reserve_development_by_quarter,
+    # patterns and model selection
+    "category_spelling_repair": pattern_jobs.category_spelling_repair,
+    "unreported_claims_projection": pattern_jobs.unreported_claims_projection,
+    "risk_pattern_search": pattern_jobs.risk_pattern_search,
+    "catalog_tables_refresh": feature_jobs.catalog_tables_refresh,
+    "litigation_propensity": selection_jobs.litigation_propensity,
+    "severity_tuning": selection_jobs.severity_tuning,
+    "model_retrain_promote": selection_jobs.model_retrain_promote,
     # tracking
     "run_leaderboard": tracking_jobs.run_leaderboard,
     "experiment_summary": tracking_jobs.experiment_summary,

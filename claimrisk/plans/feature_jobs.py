@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimrisk.models.registry import signature_of
 from claimrisk.operators.features import (
     CATEGORICAL,
     assembled_slots,
@@ -14,9 +15,10 @@ from claimrisk.operators.features import (
     features_as_array,
     vocabulary_counts,
 )
-from claimrisk.plans.modelling import FEATURE_INPUTS, modelling_from_tables
-from claimrisk.session import new_work_dir
-from claimrisk.sources.tables import distinct_claims, load, write_table
+from claimrisk.plans.claims_jobs import build_claims
+from claimrisk.plans.modelling import FEATURE_INPUTS, build_modelling, modelling_from_tables
+from claimrisk.session import new_work_dir, tables_dir_of_catalog
+from claimrisk.sources.tables import distinct_claims, load, read_table, write_table
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +161,28 @@ def feature_engineering(spark: SparkSession, tables_dir: str, target: str | None
     finally:
         m.release()
     return features_as_array(spark.read.parquet(f"{root}/modelling"))
+
+
+def catalog_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the catalog tables ``claims`` and ``engineered_claims``, and describe their columns.
+
+    The modelling table is built from the claims table as read by its name, and
+    keeps the vector's slot metadata. Both lie in the database ``default``. One
+    row per column: table, position, name, type and the table's number of rows.
+    """
+    root = tables_dir_of_catalog(spark)
+
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        return read_table(spark, write_table(rows, f"default.{name}", location=f"{root}/{name}"))
+
+    claims = replace("claims", build_claims(load(spark, tables_dir, "claims")))
+    m = build_modelling(claims)
+    engineered = replace("engineered_claims", m.table)
+    m.release()
+    columns = [
+        (name, position, column, kind, rows)
+        for name, table in (("claims", claims), ("engineered_claims", engineered))
+        for rows in [table.count()]
+        for position, (column, kind) in enumerate(signature_of(table.schema), 1)
+    ]
+    return spark.createDataFrame(columns, "table_name string, position int, column_name string, column_type string, row_count bigint")

@@ -46,6 +46,15 @@ def registry_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.claimrisk.registry.dir", None) or f"{checkpoint_root(spark)}/claimrisk/registry"
 
 
+def tables_dir_of_catalog(spark: SparkSession) -> str:
+    """Where the files of the catalog tables lie that jobs replace by name.
+
+    Named by the setting ``spark.claimrisk.tables.dir``; without it, a folder
+    below this session's checkpoint folder.
+    """
+    return spark.conf.get("spark.claimrisk.tables.dir", None) or f"{checkpoint_root(spark)}/claimrisk/tables"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder path for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/claimrisk/{job}-{uuid.uuid4().hex[:12]}"

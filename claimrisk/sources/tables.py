@@ -110,10 +110,12 @@ def write_table(
     format: str = "parquet",
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    location: str | None = None,
 ) -> str:
     """Write ``df`` to ``path``, replacing what is there by default.
 
-    A ``path`` without a slash is the name of a catalog table.
+    A ``path`` without a slash is the name of a catalog table, whose files lie
+    in the folder ``location`` if given, else in the catalog's warehouse.
     Overwrite makes reruns idempotent: the target holds exactly the rows of
     the last write. Column metadata (such as vector slot attributes) travels
     in the Parquet schema and survives the round trip.
@@ -121,6 +123,8 @@ def write_table(
     w = df.write.format(format).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if location:
+        w = w.option("path", location)
     if "/" in path:
         w.save(path)
     else:
