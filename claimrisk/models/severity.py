@@ -101,6 +101,11 @@ class BakeOff:
         col = "gbt_prediction" if self.champion == "GBT" else "glm_prediction"
         return self.scored.withColumn("prediction", F.col(col))
 
+    def release(self) -> None:
+        """Drop the cached predictions and leaderboard; both are computed again if used."""
+        self.scored.unpersist()
+        self.leaderboard.unpersist()
+
 
 def bake_off(train: DataFrame, test: DataFrame, features: str = "features", label: str = LABEL) -> BakeOff:
     """Fit GLM and GBT on ``train``, score ``test`` once with both, pick the champion.
@@ -122,7 +127,8 @@ def bake_off(train: DataFrame, test: DataFrame, features: str = "features", labe
         train.unpersist()
     glm_scorer = glm.copy().setPredictionCol("glm_prediction")
     gbt_scorer = gbt.copy().setPredictionCol("gbt_prediction")
-    scored = gbt_scorer.transform(glm_scorer.transform(test))
+    # read for the metrics, then for the champion's lift table
+    scored = gbt_scorer.transform(glm_scorer.transform(test)).drop(features).persist(StorageLevel.MEMORY_AND_DISK)
     long = scored.select(
         label,
         F.explode(

@@ -75,13 +75,21 @@ FROM b GROUP BY decile ORDER BY decile
 # ------------------------------------------------------------------ single fits
 
 
+def _fit_on_train(m: Modelling, fit):
+    """Model that ``fit`` makes of the training rows, whose features are kept between its passes."""
+    train = training_sets(m)[0].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(train)
+    finally:
+        train.unpersist()
+
+
 def _fit_and_predict(spark: SparkSession, tables_dir: str, fit) -> DataFrame:
     """Fit ``fit`` on the training rows and predict the test rows with a positive cost."""
     m = modelling_from_tables(spark, tables_dir)
-    train, test = training_sets(m)
-    model = fit(train)
+    model = _fit_on_train(m, fit)
     m.release()
-    return model.transform(test).select("claim_id", "total_claim_cost", "prediction")
+    return model.transform(training_sets(m)[1]).select("claim_id", "total_claim_cost", "prediction")
 
 
 def glm_gamma(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +105,7 @@ def gbt_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def glm_relativities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted GLM coefficients per feature slot as multiplicative relativities."""
     m = modelling_from_tables(spark, tables_dir)
-    train, _ = training_sets(m)
-    model = severity.fit_glm(train)
+    model = _fit_on_train(m, severity.fit_glm)
     m.release()
     coefs = model.coefficients.toArray().tolist()
     rows = [("intercept", None, float(model.intercept))]
@@ -110,8 +117,7 @@ def glm_relativities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gbt_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised split-gain importance of each feature slot in the boosted trees."""
     m = modelling_from_tables(spark, tables_dir)
-    train, _ = training_sets(m)
-    model = severity.fit_gbt(train)
+    model = _fit_on_train(m, severity.fit_gbt)
     m.release()
     imp = model.featureImportances.toArray().tolist()
     rows = [(term, slot, float(imp[slot]) if slot < len(imp) else 0.0) for slot, term in m.terms()]
@@ -142,6 +148,7 @@ def severity_bakeoff(spark: SparkSession, tables_dir: str, target: str | None =
     result = run_bake_off(m)
     write_table(result.leaderboard, f"{root}/leaderboard")
     write_table(champion_lift(result), f"{root}/lift")
+    result.release()
     m.release()
     return spark.read.parquet(f"{root}/lift").orderBy("decile")
 
@@ -161,6 +168,7 @@ def residuals_by_store_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = modelling_from_tables(spark, tables_dir)
     train, test = training_sets(m, extra_cols=["store_age_years"])
     result = severity.bake_off(train, test)
+    result.release()
     m.release()
     age = F.col("store_age_years")
     band = F.when(age == UNKNOWN_AGE, F.lit(UNKNOWN_AGE)).otherwise(
@@ -188,6 +196,7 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion's predicted cost appended to every row of the modelling table."""
     m = modelling_from_tables(spark, tables_dir)
     result = run_bake_off(m)
+    result.release()
     m.release()
     return result.champion_model.transform(m.table).select(
         "claim_id", "total_claim_cost", "is_litigated", "prediction"
@@ -217,7 +226,9 @@ def record_bake_off(spark: SparkSession, reg: Registry, result: severity.BakeOff
 def run_record(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Append both bake-off candidates' params, train size and test metrics to the runs table."""
     m = modelling_from_tables(spark, tables_dir)
-    recs = record_bake_off(spark, Registry(spark, registry_root or registry_dir(spark)), run_bake_off(m))
+    result = run_bake_off(m)
+    recs = record_bake_off(spark, Registry(spark, registry_root or registry_dir(spark)), result)
+    result.release()
     m.release()
     return recs.select("model_type", "max_iter", "max_depth", "reg_param", "train_rows", "rmse", "mae")
 
@@ -299,6 +310,7 @@ def publish_and_score(spark: SparkSession, tables_dir: str, registry_root: str |
     name = f"{SEVERITY_MODEL_NAME}_raw"
     runs = {r["model_type"]: r["run_id"] for r in record_bake_off(spark, reg, result).collect()}
     version = reg.publish(whole, name, list(RAW_INPUTS), run_id=runs[result.champion])
+    result.release()
     scorable = load(spark, tables_dir, "claims").where(F.col("store_age_years").isNotNull())
     raw = distinct_claims(scorable, [c for c, _ in RAW_INPUTS])
     m.release()
@@ -382,4 +394,5 @@ def severity_end_to_end(spark: SparkSession, tables_dir: str, target: str | None
     )
     write_table(result.leaderboard, f"{root}/leaderboard")
     write_table(champion_lift(result), f"{root}/lift")
+    result.release()
     return spark.read.parquet(f"{root}/lift").orderBy("decile")
