@@ -41,7 +41,7 @@ def _log_batch(spark: SparkSession, work: str, batch_id: int) -> None:
 
 def _write_folders(rows: DataFrame, path: str) -> None:
     """Write ``rows`` by folder; folders of ``path`` without new rows stay."""
-    writer = rows.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER)
+    writer = rows.write.mode("overwrite").partitionBy(FOLDER)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -50,7 +50,7 @@ def create_claims_table(spark: SparkSession, claims: DataFrame, work: str, claim
     if _logged_batch(spark, work) is None:
         folder = F.floor(F.col("claim_id") / claims_per_folder)
         base = distinct_claims(claims).withColumns({"update_id": F.lit(None).cast("long"), FOLDER: folder})
-        _write_folders(base, f"{work}/claims")
+        _write_folders(base.hint("rebalance", FOLDER), f"{work}/claims")
         _log_batch(spark, work, -1)
 
 
@@ -70,6 +70,7 @@ def merge_batch(
         finally:
             changes.unpersist()
         _log_batch(spark, work, batch_id)
+    # the merged rows already lie in files by folder, so they are copied without a shuffle
     if path_exists(spark, f"{work}/merged"):  # a batch without known claims leaves no rows
         _write_folders(spark.read.parquet(f"{work}/merged"), f"{work}/claims")
 
