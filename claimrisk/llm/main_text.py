@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ BLOCKS = frozenset(
 HIDDEN = frozenset("script style template noscript iframe object svg math canvas audio video head title".split())
 #: Elements around an article, not of it.
 FRAME = frozenset("nav footer aside form header menu dialog button select textarea".split())
+#: Frames that may stand inside a line.
+CONTROLS = tuple(sorted(FRAME - BLOCKS))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark menus, notices, adverts and readers' comments.
 MARKED = re.compile(
@@ -30,23 +35,69 @@ MARKED = re.compile(
 )
 
 
+#: What a start tag closes where HTML lets end tags be left out, and the elements that it doesn't look beyond.
+IMPLIED: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    **dict.fromkeys(BLOCKS - {"body", "html", "head"}, (("p",), ("table", "td", "th", "caption", "button", "object", "template"))),
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    "option": (("option",), ("select", "datalist", "optgroup")),
+    "optgroup": (("option", "optgroup"), ("select",)),
+    **dict.fromkeys(("td", "th"), (("td", "th", "caption"), ("table", "tr"))),
+    "tr": (("tr", "caption"), ("table", "tbody", "thead", "tfoot")),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "tr", "caption"), ("table",))),
+    **dict.fromkeys(("rt", "rp"), (("rt", "rp"), ("ruby",))),
+}
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
+
+class Line(NamedTuple):
+    """A block's text. ``article`` numbers the outermost article or main element around it, ``parent`` the element around the block."""
+
+    text: str
+    linked: int
+    framed: bool
+    heading: bool
+    article: int
+    parent: int
+
+
+class _Element(NamedTuple):
+    tag: str
+    hidden: bool
+    framed: bool
+    article: int
+    number: int
+    parent: int  # the element around the innermost block
+
+
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, characters inside links, and whether a frame or an article holds it."""
+    """Collects a page's lines. Elements are numbered from 1 in the order in which they begin."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []  # tag, hidden, framed
+        self.lines: list[Line] = []
+        self._open = [_Element("", False, False, 0, 0, 0)]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag's open elements are
+        self._begun = 0
         self._text: list[str] = []
         self._linked = 0
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of the tags, or 0."""
+        return max((self._places[t][-1] for t in tags if self._places[t]), default=0)
+
+    def _close(self, place: int) -> None:
+        """End the element at ``place`` and all inside it."""
+        while len(self._open) > place:
+            self._places[self._open.pop().tag].pop()
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._linked, self._state()[1], any(t in ("article", "main") for t, _, _ in self._open)))
+            own = self._open[-1]
+            self.lines.append(Line(text, self._linked, own.framed, self._last(HEADINGS) > 0, own.article, own.parent))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -54,17 +105,33 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag == "br":
             self._text.append(" ")
+        if self._open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self._open) - 1)
+        if tag in IMPLIED:
+            for closed, bounds in (IMPLIED[tag], IMPLIED["p"]) if tag in BLOCKS else (IMPLIED[tag],):
+                limit = self._last(bounds)
+                if places := [self._places[t][-1] for t in closed if self._places[t] and self._places[t][-1] > limit]:
+                    self._close(min(places))
         if tag in VOID:
             return
-        if tag == "p" and self._open and self._open[-1][0] == "p":
-            self._open.pop()
-        hidden, framed = self._state()
+        around = self._open[-1]
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         given = any(k == "hidden" for k, _ in attrs)
         page = tag in ("html", "body", "article", "main", "h1")
-        if tag == "h1" and any(t in ("article", "main") for t, _, _ in self._open):
-            framed = False  # an article's own headline, often inside a header element
-        self._open.append((tag, hidden or given or tag in HIDDEN, framed or tag in FRAME or not page and bool(MARKED.search(marks))))
+        # an article's own headline is often inside a header element
+        framed = around.framed and not (tag == "h1" and around.article)
+        self._begun += 1
+        self._places[tag].append(len(self._open))
+        self._open.append(
+            _Element(
+                tag,
+                around.hidden or given or tag in HIDDEN,
+                framed or tag in FRAME or not page and bool(MARKED.search(marks)),
+                around.article or (self._begun if tag in ("article", "main") else 0),
+                self._begun,
+                around.number if tag in BLOCKS else around.parent,
+            )
+        )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -74,16 +141,16 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        for i in range(len(self._open) - 1, max(-1, len(self._open) - 200), -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                return
+        if self._places[tag]:
+            self._close(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if self._state()[0]:
+        if self._open[-1].tag == "head" and data.strip():
+            self._close(len(self._open) - 1)
+        if self._open[-1].hidden or any(self._places[t] for t in CONTROLS):
             return
         self._text.append(data)
-        if any(t == "a" for t, _, _ in self._open[-4:]):
+        if any(e.tag == "a" for e in self._open[-4:]):
             self._linked += len(data)
 
 
@@ -104,8 +171,8 @@ def main_text(html: str | None, window: int = 3) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    own = any(article and not framed for _, _, framed, article in lines)
-    weight = np.array([0 if framed or own and not article else max(len(text) - linked, own) for text, linked, framed, article in lines])
+    own = any(article and not framed for _, _, framed, _, article, _ in lines)
+    weight = np.array([0 if framed or own and not article else max(len(text) - linked, own) for text, linked, framed, _, article, _ in lines])
     sums = np.convolve(weight, np.ones(window, np.int64))  # sums[i] covers the lines i - window + 1 to i
     text_here = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
     surges, dives = np.flatnonzero(np.diff(text_here) == 1), np.flatnonzero(np.diff(text_here) == -1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 
+import pytest
+
 from claimrisk.llm.main_text import extract_main_text, main_text
 from claimrisk.llm.warc import _record, archive_pages, read_warc, scan_range
 
@@ -55,6 +57,12 @@ def test_pages_without_an_article_element():
     assert [main_text(x) for x in (None, "", "822", "<p>a<p>b &lt; c", "<script>x")] == ["", "", "822", "a\n\nb < c", ""]
 
 
+@pytest.mark.parametrize("wrap, tag", [("select", "option"), ("nav", "li"), ("aside", "dd"), ("nav", "p")])
+def test_end_tags_may_be_left_out(wrap, tag):
+    assert main_text(f"<body><{wrap}>{f'<{tag}>x' * 500}</{wrap}><p>The text.") == "The text."
+    assert main_text("<html><head><title>T</title><meta charset=utf-8><body><p>The text.") == "The text."
+
+
 def test_pages_with_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "x", "<p>é</p>"), (None, "x", None)], "page_id long, text string, html string")
     assert [(r.found.text, r.found.n_chars, r.text) for r in extract_main_text(pages, "found").collect()] == [("é", 1, "x"), ("", 0, "x")]
