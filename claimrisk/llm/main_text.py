@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -154,32 +154,52 @@ class _Lines(HTMLParser):
             self._linked += len(data)
 
 
+def _stretches(lines: list[Line], weight: np.ndarray, window: int) -> list[range]:
+    """The lines from each surge of the window sums to the next dive, cut where an article element begins or ends."""
+    sums = np.convolve(weight, np.ones(window, np.int64))  # sums[i] covers the lines i - window + 1 to i
+    text_here = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
+    surges, dives = np.flatnonzero(np.diff(text_here) == 1), np.flatnonzero(np.diff(text_here) == -1)
+    found = []
+    for a, b in zip(surges.tolist(), dives.tolist(), strict=True):
+        b = min(b - window + 1, len(lines))  # the last line that weighs anything
+        while a > 0 and lines[a - 1].heading and not lines[a - 1].framed and lines[a - 1].article == lines[a].article:
+            a -= 1  # a headline that is a link
+        cuts = [a, *(i for i in range(a + 1, b) if lines[i].article != lines[i - 1].article), b]
+        found += [s for s in map(range, cuts, cuts[1:]) if weight[s.start : s.stop].any()]
+    return found
+
+
 def main_text(html: str | None, window: int = 3) -> str:
     """The page's article: its blocks, in page order, joined by an empty line.
 
     Markup is stripped to one line for each block. A line weighs its characters
-    outside links, and nothing inside a menu, notice, form or other frame. The
-    weights are summed over sliding windows of ``window`` lines; the text
-    surges where the sums leave zero and dives where they return to it. Of
-    these stretches the heaviest stays, or all that lie in an article element,
-    less the lines that weigh nothing. Null and empty pages give an empty text.
+    outside links, four times as much in an article element, and nothing inside
+    a menu, notice, form or other frame. The weights are summed over sliding
+    windows of ``window`` lines; the text surges where the sums leave zero and
+    dives where they return to it. The heaviest of these stretches is the
+    article's, and so are others in the same article element. Null and empty
+    pages give an empty text.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if not lines:
+    weight = np.array([0 if x.framed else max(0, len(x.text) - x.linked) * (4 if x.article else 1) for x in lines], np.int64)
+    stretches = _stretches(lines, weight, window) if lines else []
+    if not stretches:
         return ""
-    own = any(article and not framed for _, _, framed, _, article, _ in lines)
-    weight = np.array([0 if framed or own and not article else max(len(text) - linked, own) for text, linked, framed, _, article, _ in lines])
-    sums = np.convolve(weight, np.ones(window, np.int64))  # sums[i] covers the lines i - window + 1 to i
-    text_here = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
-    surges, dives = np.flatnonzero(np.diff(text_here) == 1), np.flatnonzero(np.diff(text_here) == -1)
-    stretches = [range(a, min(b, len(lines))) for a, b in zip(surges, dives, strict=True)]
-    if not own and stretches:
-        stretches = [max(stretches, key=lambda s: int(weight[s.start : s.stop].sum()))]
-    return "\n\n".join(lines[i][0] for s in stretches for i in s if weight[i])
+    sums = [int(weight[s.start : s.stop].sum()) for s in stretches]
+    articles = [lines[s.start].article for s in stretches]
+    whole: Counter[int] = Counter()
+    for article, n in zip(articles, sums, strict=True):
+        whole[article] += n
+    best = max(range(len(sums)), key=lambda k: whole[articles[k]] if articles[k] else sums[k])
+
+    def belongs(k: int) -> bool:
+        return articles[best] > 0 and articles[k] == articles[best]
+
+    return "\n\n".join(lines[i].text for k, s in enumerate(stretches) if k == best or belongs(k) for i in s if not lines[i].framed)
 
 
 def extract_main_text(pages: DataFrame, into: str, html: str = "html") -> DataFrame:

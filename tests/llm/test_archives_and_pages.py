@@ -63,6 +63,15 @@ def test_end_tags_may_be_left_out(wrap, tag):
     assert main_text("<html><head><title>T</title><meta charset=utf-8><body><p>The text.") == "The text."
 
 
+SENTENCES = "<p>A sentence of the text, and another one after it.</p>" * 5
+ADVERT = "<div class=ad><p>Buy</p><p>this</p><p>now</p></div>"
+
+
+def test_a_longer_text_outweighs_a_teaser_in_an_article_element():
+    page = f"<body><div>{SENTENCES * 5}</div>{ADVERT}<article><p>Read this next</p></article>"
+    assert main_text(page).startswith("A sentence")
+
+
 def test_pages_with_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "x", "<p>é</p>"), (None, "x", None)], "page_id long, text string, html string")
     assert [(r.found.text, r.found.n_chars, r.text) for r in extract_main_text(pages, "found").collect()] == [("é", 1, "x"), ("", 0, "x")]
