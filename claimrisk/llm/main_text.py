@@ -177,7 +177,9 @@ def main_text(html: str | None, window: int = 3) -> str:
     a menu, notice, form or other frame. The weights are summed over sliding
     windows of ``window`` lines; the text surges where the sums leave zero and
     dives where they return to it. The heaviest of these stretches is the
-    article's, and so are others in the same article element. Null and empty
+    article's, and so are others in the same article element, under the same
+    parent, or with at least a quarter of its weight for a line; where the
+    heaviest is in an article element, the last must be in one too. Null and empty
     pages give an empty text.
     """
     parser = _Lines()
@@ -190,14 +192,20 @@ def main_text(html: str | None, window: int = 3) -> str:
     if not stretches:
         return ""
     sums = [int(weight[s.start : s.stop].sum()) for s in stretches]
+    density = [n / np.count_nonzero(weight[s.start : s.stop]) for n, s in zip(sums, stretches, strict=True)]
     articles = [lines[s.start].article for s in stretches]
     whole: Counter[int] = Counter()
     for article, n in zip(articles, sums, strict=True):
         whole[article] += n
     best = max(range(len(sums)), key=lambda k: whole[articles[k]] if articles[k] else sums[k])
+    parents = {lines[i].parent for i in stretches[best] if weight[i]}
 
     def belongs(k: int) -> bool:
-        return articles[best] > 0 and articles[k] == articles[best]
+        if articles[best] and articles[k] == articles[best]:
+            return True
+        if articles[best] and not articles[k]:
+            return False
+        return 4 * density[k] >= density[best] or any(lines[i].parent in parents for i in stretches[k] if weight[i])
 
     return "\n\n".join(lines[i].text for k, s in enumerate(stretches) if k == best or belongs(k) for i in s if not lines[i].framed)
 

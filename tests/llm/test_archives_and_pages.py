@@ -72,6 +72,11 @@ def test_a_longer_text_outweighs_a_teaser_in_an_article_element():
     assert main_text(page).startswith("A sentence")
 
 
+def test_an_advert_does_not_split_a_text():
+    page = f"<body><div>{SENTENCES}{ADVERT}<p>The end.</p></div>{ADVERT}<div>{SENTENCES}</div>{ADVERT}<div>Imprint</div>"
+    assert main_text(page).split("\n\n")[5] == "The end." and main_text(page).count("\n\n") == 10
+
+
 def test_pages_with_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "x", "<p>é</p>"), (None, "x", None)], "page_id long, text string, html string")
     assert [(r.found.text, r.found.n_chars, r.text) for r in extract_main_text(pages, "found").collect()] == [("é", 1, "x"), ("", 0, "x")]
