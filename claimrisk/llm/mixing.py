@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from pyspark.sql.window import Window
 
 from claimrisk.llm.storage import fresh_name, load, materialise
 
+#: Weights are met in so many parts: over a million blocks, rounding shifts a source by less than a thousandth of a block.
+PARTS = 1 << 30
+
 
 def whole_shares(weights: dict[str, float], total: int) -> dict[str, int]:
     """Integers of at least 1 that add up to ``total``, as near to the weights as largest remainders bring them."""
@@ -22,29 +28,37 @@ def whole_shares(weights: dict[str, float], total: int) -> dict[str, int]:
     return shares
 
 
-def pfair_cycle(shares: dict[str, int]) -> list[str]:
-    """The source of each slot in one cycle, which has as many slots as the shares add up to.
+def pfair_slots(shares: dict[str, int], blocks: dict[str, int]) -> Iterator[tuple[int, str, int]]:
+    """(slot, source, block) for all ``blocks`` of each source, in the order of their slots.
 
-    Block k (from 0) of a source with share c of a cycle of n slots is released
-    at floor(k n / c) and due by ceil((k + 1) n / c). Each slot goes to the
-    released block that is due first. So at every moment each source has had
-    less than one block more or less than its weight gives it.
+    Block k (from 0) of a source with c of all n shares is released at
+    floor(k n / c) and due by ceil((k + 1) n / c). Each slot goes to the released
+    block that is due first. So while all sources last, each has at every moment
+    had less than one block more or less than its share gives it. The slots of a
+    source that has run out stay empty.
     """
     n = sum(shares.values())
-    waiting = [(0, -(-n // c), source, 0) for source, c in shares.items()]  # release, deadline, source, block
+    waiting = [(0, -(-n // c), source, 0) for source, c in shares.items() if blocks[source]]  # release, deadline, source, block
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
-    slots = []
-    for slot in range(n):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, deadline, source, block = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, source, block))
         _, source, block = heapq.heappop(ready)
-        slots.append(source)
+        yield slot, source, block
+        slot += 1
         c = shares[source]
-        if block + 1 < c:
+        if block + 1 < blocks[source]:
             heapq.heappush(waiting, ((block + 1) * n // c, -(-(block + 2) * n // c), source, block + 1))
-    return slots
+
+
+def pfair_cycle(shares: dict[str, int]) -> list[str]:
+    """The source of each slot until every source has had as many blocks as it has shares."""
+    return [source for _, source, _ in pfair_slots(shares, shares)]
 
 
 def _small_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
@@ -52,6 +66,19 @@ def _small_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFram
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
 
 
+def _schedule(spark: SparkSession, shares: dict[str, int], blocks: dict[str, int], cycle: int) -> DataFrame:
+    """(own, block, at): the slot of every block, written out ``cycle`` slots at a time."""
+    parts = []
+    for slots in batched(pfair_slots(shares, blocks), cycle):
+        own: dict[str, dict] = {}
+        for at, source, block in slots:  # a source's blocks follow each other
+            own.setdefault(source, {"own": source, "first": block, "slots": []})["slots"].append(at)
+        rows = _small_table(spark, list(own.values()), "own: string, first: long, slots: array<long>")
+        each = rows.select("own", "first", F.posexplode("slots").alias("k", "at"))
+        parts.append(materialise(each.select("own", (F.col("first") + F.col("k")).alias("block"), "at"), "mixture-slots"))
+    return reduce(DataFrame.union, parts)
+
+
 def mix_sources(
     docs: DataFrame,
     into: str,
@@ -59,8 +86,9 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     weights: dict[str, float] | None = None,
+    power: float = 1.0,
     block_chars: int = 100_000,
-    cycle: int = 5000,
+    cycle: int = 50_000,
     shard_rows: int = 4000,
 ) -> DataFrame:
     """``docs`` plus a struct ``into`` that gives each row its place in the mixture.
@@ -69,9 +97,11 @@ def mix_sources(
     blocks of ``block_chars`` characters; a row belongs to the block that it
     begins in. ``slot`` orders the blocks of all sources, ``place`` the rows
     within a source. ``release`` and ``deadline`` bound the slot, ``weight`` is the
-    source's target in parts of ``cycle``. By default sources are weighed by
-    their size, so that all of them last to the end; with other ``weights`` a
-    source that runs out leaves its slots empty. No row is dropped or repeated.
+    source's target share. Without ``weights``, sources are weighed by their size to
+    the ``power``: with 1 all of them last to the end, with less the small ones
+    get more than their share of the text. A source that runs out leaves its slots
+    empty. No row is dropped or repeated. The metadata of ``into`` has the
+    ``weights``. The slots are planned on the driver, ``cycle`` at a time.
 
     Null sources count as the empty one, null texts as empty; sources missing
     from ``weights`` get the least weight. Rows that tie in id follow in any order.
@@ -87,48 +117,52 @@ def mix_sources(
     totals = rows.groupBy(name).agg(F.sum(size), F.count("*")).collect()  # a row for each source
     if not totals:
         return docs.withColumn(into, F.lit(None).cast("struct<slot: long, place: long, block: long, release: long, deadline: long, weight: double>"))
-    given = {s: max(1.0, float(n)) for s, n, _ in totals}
+    given = {s: max(1.0, float(n)) ** power for s, n, _ in totals}
     if weights:
         least = min(weights.values())
         given = {s: weights.get(s, least) for s in given}
-    n_slots = max(cycle, 4 * len(given))
-    shares = whole_shares(given, n_slots)
-    taken = dict.fromkeys(shares, 0)
-    plan = []
-    for slot, own in enumerate(pfair_cycle(shares)):
-        plan.append({"own": own, "turn": taken[own], "at": slot})
-        taken[own] += 1
+    shares = whole_shares(given, PARTS)
 
     # a large source is summed up in shards, each of which one task can order
     shards = max(1, -(-sum(n for *_, n in totals) // shard_rows))
     rows = rows.withColumn(shard, F.pmod(F.shiftright(order, 20), F.lit(shards)).cast("int"))
     before = F.sum("sum").over(Window.partitionBy(name).orderBy(shard)) - F.col("sum")
     own_shares = _small_table(docs.sparkSession, [{name: s, "share": c} for s, c in shares.items()], f"`{name}`: string, share: long")
-    starts = materialise(
-        rows.groupBy(name, shard).agg(F.sum(size).alias("sum")).join(F.broadcast(own_shares), name).select(name, shard, "share", before.alias("before")),
+    ranges = materialise(
+        rows.groupBy(name, shard).agg(F.sum(size).alias("sum")).join(F.broadcast(own_shares), name).select(name, shard, "share", "sum", before.alias("before")),
         "mixture-shards",
     )
-    slots = _small_table(docs.sparkSession, plan, "own: string, turn: long, at: long")
+    # each shard gets the slots of the blocks that its rows can begin in
+    slots = _schedule(docs.sparkSession, shares, {s: n // block_chars + 1 for s, n, _ in totals}, cycle)
+    last = F.floor((F.col("before") + F.col("sum")) / block_chars)
+    blocks = ranges.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / block_chars), last)))
+    share, start, timed = (fresh_name(docs, x) for x in ("share", "start", "slots"))
+    starts = materialise(
+        blocks.join(slots.withColumnRenamed("own", name), [name, "block"])
+        .groupBy(name, shard, F.col("share").alias(share), F.col("before").alias(start))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "at"))).alias(timed)),
+        "mixture-starts",
+    )
 
-    place, block, share, start = (fresh_name(docs, x) for x in ("place", "block", "share", "start"))
+    place, block, within_shard = (fresh_name(docs, x) for x in ("place", "block", "within"))
     within = Window.partitionBy(name, shard).orderBy(order, row_id, size)
     placed = (
-        rows.join(starts.withColumnsRenamed({"share": share, "before": start}), [name, shard])
-        .withColumn(place, F.col(start) + F.sum(size).over(within) - F.col(size))
+        rows.withColumn(within_shard, F.sum(size).over(within) - F.col(size))
+        .join(starts, [name, shard])
+        .withColumn(place, F.col(start) + F.col(within_shard))
         .withColumn(block, F.floor(F.col(place) / block_chars))
     )
-    at, own, turn = (fresh_name(docs, x) for x in ("at", "own", "turn"))
-    slots = slots.withColumnsRenamed({"at": at, "own": own, "turn": turn})  # a row for each slot of a cycle
-    timed = placed.join(F.broadcast(slots), (F.col(name) == F.col(own)) & (F.col(block) % F.col(share) == F.col(turn)))
+    at = F.get(F.col(timed), (F.col(block) - F.floor(F.col(start) / block_chars)).cast("int"))["at"]
     result = F.struct(
-        (F.floor(F.col(block) / F.col(share)) * n_slots + F.col(at)).alias("slot"),
+        at.alias("slot"),
         F.col(place).alias("place"),
         F.col(block).alias("block"),
-        F.floor(F.col(block) * n_slots / F.col(share)).alias("release"),
-        F.ceil((F.col(block) + 1) * n_slots / F.col(share)).alias("deadline"),
-        (F.col(share) / n_slots).alias("weight"),
+        F.expr(f"{block} * {PARTS} div {share}").alias("release"),
+        F.expr(f"(({block} + 1) * {PARTS} + {share} - 1) div {share}").alias("deadline"),
+        (F.col(share) / PARTS).alias("weight"),
     )
-    return timed.select(*(F.col(f"`{c}`") for c in docs.columns), result.alias(into))
+    targets = {s: c / PARTS for s, c in shares.items()}
+    return placed.select(*(F.col(f"`{c}`") for c in docs.columns), result.alias(into, metadata={"weights": targets}))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimrisk.llm.mixing import mix_sources, pfair_cycle, whole_shares
+from claimrisk.llm.mixing import PARTS, mix_sources, pfair_cycle, pfair_slots, whole_shares
 from claimrisk.llm.packing import pack, pieces, plan_windows
 
 
@@ -23,6 +23,17 @@ def test_no_source_is_ever_a_block_off(weights):
         assert all(abs(done[s] - t * c / 500) < 1 for s, c in shares.items())
 
 
+def test_rounding_does_not_add_up_over_a_long_schedule():
+    weights = {"a": 0.3, "rare": 1e-5, **{f"s{i}": 0.69999 / 18 for i in range(18)}}
+    done = dict.fromkeys(weights, 0)
+    for slot, source, _ in pfair_slots(whole_shares(weights, PARTS), dict.fromkeys(weights, 10**9)):
+        done[source] += 1
+        if slot % 10_000 == 9_999:
+            assert all(abs(done[s] - (slot + 1) * w) < 1.001 for s, w in weights.items())
+        if slot == 199_999:
+            break
+
+
 def test_mixture_keeps_every_row_in_its_window(spark):
     rows = [(i, "big" if i % 3 else None, "x" * (i % 50), 7) for i in range(600)] + [(5, "big", None, 7)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, slot int")
