@@ -16,6 +16,8 @@ from claimrisk.llm.storage import fresh_name, load, materialise
 
 #: Weights are met in so many parts: over a million blocks, rounding shifts a source by less than a thousandth of a block.
 PARTS = 1 << 30
+#: The corpus weighs each source by this power of its size, so that a large one gets less than its share of the text and small ones more.
+TARGET_POWER = 0.7
 
 
 def whole_shares(weights: dict[str, float], total: int) -> dict[str, int]:
@@ -166,7 +168,7 @@ def mix_sources(
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in a mixture in which each source keeps its share of the text throughout."""
+    """Every document's place in a mixture in which large sources get less than their share of the text."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0))), "mix")
+    mixed = mix_sources(docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0))), "mix", power=TARGET_POWER)
     return mixed.select("doc_id", "source", "n_chars", "mix.*")

@@ -12,7 +12,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from claimrisk.llm.characters import small_batches
 from claimrisk.llm.mixing import whole_shares
-from claimrisk.llm.storage import load, materialise
+from claimrisk.llm.storage import fresh_name, load, materialise
 
 #: A steady stretch of windows gives out tokens in these many parts.
 PARTS = 1 << 16
@@ -72,35 +72,41 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def with_part(docs: DataFrame, part: str) -> DataFrame:
+    """``docs`` plus a column ``part``: sorted by it, the rows that tasks read follow each other as they are stored."""
+    try:
+        return docs.withColumn(part, F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start"))
+    except AnalysisException:  # not from files
+        return docs.withColumn(part, F.format_string("%010d", F.spark_partition_id()))
+
+
 def tokenise(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """Tokens of ``docs`` (id, source, text), each document's closed by ``end_id``, written out.
+    """Tokens of ``docs`` (id, source, text, part), each document's closed by ``end_id``, written out.
 
-    ``task`` is the task that made a row, and ``before`` how many tokens of the
-    same source it had made until then.
+    ``before`` tells how many tokens of the same source come earlier in the same part.
     """
     schema = StructType(
-        [docs.schema["id"], *StructType.fromDDL("source string, task int, before long, doc_tokens long, ids binary").fields]
+        [docs.schema["id"], *StructType.fromDDL("source string, part string, before long, doc_tokens long, ids binary").fields]
     )
     names = schema.fieldNames()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(path)
-        task, made, close = TaskContext.get().partitionId(), {}, np.array([end_id], "<u4").tobytes()
+        made, close = {}, np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches):
             sources = batch.column(1).to_pylist()
             texts = batch.column(2).cast(pa.binary()).to_pylist()
             ids = [b"".join(map(known.__getitem__, (t or b"").split())) + close for t in texts]
             before = []
-            for source, own in zip(sources, ids, strict=True):
-                before.append(made.get(source, 0))
-                made[source] = before[-1] + len(own) // 4
+            for key, own in zip(zip(batch.column(3).to_pylist(), sources, strict=True), ids, strict=True):
+                before.append(made.get(key, 0))
+                made[key] = before[-1] + len(own) // 4
             counts = pa.array([len(own) // 4 for own in ids], pa.int64())
-            task_column = pa.array(np.full(batch.num_rows, task, np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), task_column, pa.array(before, pa.int64()), counts, pa.array(ids, pa.binary())], names
+                [batch.column(0), batch.column(1), batch.column(3), pa.array(before, pa.int64()), counts, pa.array(ids, pa.binary())], names
             )
 
-    return materialise(docs.select("id", "source", "text").mapInArrow(encode, schema), "tokens")
+    return materialise(docs.select("id", "source", "text", "part").mapInArrow(encode, schema), "tokens")
 
 
 class WindowPlan(NamedTuple):
@@ -201,17 +207,19 @@ def pack(
     before it), ``length``, ``sequence_id``, ``offset`` in that sequence,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Every window takes
     its tokens from the queues of all sources in proportion to ``targets``, by
-    default to their sizes. Sources below a 64th of all tokens share a queue; it
-    and sources missing from ``targets`` get the least of the targets.
+    default to their sizes. Sources missing from ``targets`` get the least of the
+    targets. Sources below a 64th of all tokens share a queue, which gets the sum of
+    theirs. Within a source, documents follow in the order in which they are stored.
 
     Null texts are empty documents, of one token; null sources are the source
     ''. Rows that repeat an id are packed each.
     """
-    named = docs.select(F.col(row_id).alias("id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"))
+    part = fresh_name(docs, "part")
+    named = with_part(docs, part).select(F.col(row_id).alias("id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"), F.col(part).alias("part"))
     tokens = tokenise(named, tokenizer_path, end_id)
-    made = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
+    made = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
     by_task = materialise(
-        made.withColumn("earlier", F.sum("n").over(Window.partitionBy("source").orderBy("task")) - F.col("n")), "task-tokens"
+        made.withColumn("earlier", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")), "part-tokens"
     )
     sizes = by_task.groupBy("source").agg(F.sum("n").alias("total"))
     everything = sizes.agg(F.sum("total")).first()[0] or 0
@@ -221,14 +229,19 @@ def pack(
         "ahead", F.sum("total").over(Window.partitionBy("queue").orderBy("source")) - F.col("total")
     )
     queues = [(r.queue, r.n) for r in placed.groupBy("queue").agg(F.sum("total").alias("n")).orderBy("queue").collect()]
-    weights = [targets.get(q, min(targets.values())) for q, _ in queues] if targets else None
+    weights = None
+    if targets:
+        shared = dict.fromkeys((q for q, _ in queues), 0.0)
+        for r in placed.select("source", "queue").collect():  # a row for each source
+            shared[r.queue] += targets.get(r.source, min(targets.values()))
+        weights = [shared[q] for q, _ in queues]
     plan = docs.sparkSession.sparkContext.broadcast(plan_windows([n for _, n in queues], length, weights))
     number = F.coalesce(*(F.when(F.col("queue") == q, F.lit(k)) for k, (q, _) in enumerate(queues) if q is not None), F.lit(0)).cast("long")
     starts = materialise(
-        by_task.join(placed, "source").select("source", "task", number.alias("queue"), (F.col("earlier") + F.col("ahead")).alias("earlier")),
+        by_task.join(placed, "source").select("source", "part", number.alias("queue"), (F.col("earlier") + F.col("ahead")).alias("earlier")),
         "queue-starts",
     )
-    positioned = tokens.join(starts, ["source", "task"]).select(
+    positioned = tokens.join(starts, ["source", "part"]).select(
         "id", "doc_tokens", "ids", "queue", (F.col("earlier") + F.col("before")).alias("begin")
     )
     out = StructType(

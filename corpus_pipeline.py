@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.llm.exact_dedup import exact_duplicates
-from claimrisk.llm.mixing import mix_sources
+from claimrisk.llm.mixing import TARGET_POWER, mix_sources
 from claimrisk.llm.packing import pack
 from claimrisk.llm.quality import judge_quality
 from claimrisk.llm.simhash import near_duplicates
@@ -44,15 +44,18 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in an order in which every source keeps its share throughout."""
+    """Put the documents in an order that mixes the sources to their targets, which the metadata of ``source`` keeps."""
     place = fresh_name(docs, "mix")
     order = [F.col(f"{place}.slot"), F.col(f"{place}.place")]
-    return mix_sources(docs, place).repartitionByRange(*order).sortWithinPartitions(*order).drop(place)
+    placed = mix_sources(docs, place, power=TARGET_POWER)
+    targets = placed.schema[place].metadata.get("weights", {})
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop(place).withMetadata("source", {"targets": targets})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 4,096."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Cut the documents' tokens into sequences of 4,096, by the targets and in the order that mixing gave them."""
+    targets = docs.schema["source"].metadata.get("targets")
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), targets=targets)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimrisk.llm.mixing import PARTS, mix_sources, pfair_cycle, pfair_slots, whole_shares
+from claimrisk.llm.mixing import PARTS, document_mixture, mix_sources, pfair_cycle, pfair_slots, whole_shares
 from claimrisk.llm.packing import pack, pieces, plan_windows
 
 
@@ -34,6 +34,15 @@ def test_rounding_does_not_add_up_over_a_long_schedule():
             break
 
 
+def test_the_largest_source_gets_less_than_its_share_of_the_text(spark, small_dir):
+    rows = document_mixture(spark, small_dir).collect()
+    weights, sizes = {r.source: r.weight for r in rows}, dict.fromkeys({r.source for r in rows}, 0)
+    for r in rows:
+        sizes[r.source] += r.n_chars
+    largest = max(sizes, key=sizes.get)
+    assert weights[largest] < 0.99 * sizes[largest] / sum(sizes.values()) and abs(sum(weights.values()) - 1) < 1e-6
+
+
 def test_mixture_keeps_every_row_in_its_window(spark):
     rows = [(i, "big" if i % 3 else None, "x" * (i % 50), 7) for i in range(600)] + [(5, "big", None, 7)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, slot int")
