@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here (Parquet, replaced whole)")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
+    parser.add_argument("--registry-dir", help="model registry that publishing and scoring jobs share")
     args = parser.parse_args(argv)
     if args.job == "list":
         for name, fn in JOBS.items():
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     )
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.registry_dir:
+        spark.conf.set("spark.claimrisk.registry.dir", args.registry_dir)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         write_table(result, args.out)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 _TWO_POW_52 = float(2**52)
 
 
-def uniform(key: Column | str, salt: str, seed: int = 42) -> Column:
-    """Uniform draw in [0, 1) from ``md5('<seed>:<salt>:<key>')``."""
+def uniform(key: Column | str, salt: Column | str, seed: int = 42) -> Column:
+    """Uniform draw in [0, 1) from ``md5('<seed>:<salt>:<key>')``; a salt given as a column differs by row."""
     key_col = F.col(key) if isinstance(key, str) else key
-    text = F.concat(F.lit(f"{seed}:{salt}:"), key_col.cast("string"))
+    salt_col = F.lit(salt) if isinstance(salt, str) else salt
+    text = F.concat(F.lit(f"{seed}:"), salt_col, F.lit(":"), key_col.cast("string"))
     hex13 = F.substring(F.md5(text), 1, 13)
     return F.conv(hex13, 16, 10).cast("bigint") / F.lit(_TWO_POW_52)

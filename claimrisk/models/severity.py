@@ -44,6 +44,17 @@ def guard_positive(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+class NothingToLearnError(ValueError):
+    """There is no claim whose outcome a model could learn from."""
+
+
+def require_rows(train: DataFrame) -> DataFrame:
+    """``train`` itself, or :class:`NothingToLearnError` if it has no rows."""
+    if train.isEmpty():
+        raise NothingToLearnError("no training claim has a known cost; merge settled claims first")
+    return train
+
+
 def fit_glm(
     train: DataFrame,
     features: str = "features",
@@ -60,7 +71,7 @@ def fit_glm(
         maxIter=max_iter,
         regParam=reg_param,
     )
-    return glm.fit(guard_positive(train, label))
+    return glm.fit(guard_positive(require_rows(train), label))
 
 
 def fit_gbt(
@@ -79,7 +90,7 @@ def fit_gbt(
         maxDepth=max_depth,
         seed=seed,
     )
-    return gbt.fit(guard_positive(train, label))
+    return gbt.fit(guard_positive(require_rows(train), label))
 
 
 @dataclass

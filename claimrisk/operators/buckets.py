@@ -63,25 +63,20 @@ def _offsets(counts: DataFrame, groups, renamed) -> DataFrame:
     )
 
 
-def equal_count_buckets(
+def with_ranks(
     df: DataFrame,
-    n: int,
     order_by: Sequence[str],
-    out: str = "decile",
+    rank: str,
+    total: str,
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
-    total_out: str | None = None,
 ) -> DataFrame:
-    """Append ``out``: the ``ntile(n)`` bucket of each row within its group.
+    """Append ``rank``, each row's place from 0 in its group's order, and ``total``, the group's number of rows.
 
     ``order_by`` lists ascending sort columns and must make the order total
-    (end it with a unique key). ``partition_by`` gives independent groups, as
-    ``ntile(n) OVER (PARTITION BY ... ORDER BY ...)`` would. Null order values
-    sort first; callers reject them beforehand when they are not meaningful.
-    ``total_out``, when given, also appends the row count of the row's group.
+    (end it with a unique key). ``partition_by`` gives independent groups; a null
+    is a group of its own. Null order values sort first.
     """
-    if n < 1:
-        raise ValueError("number of buckets must be at least 1")
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     groups = list(partition_by)
@@ -119,11 +114,31 @@ def equal_count_buckets(
     for c, a in renamed.items():
         e = F.col(c).eqNullSafe(F.col(a))
         cond = e if cond is None else cond & e
-    joined = tagged.join(offsets, cond, "inner")
-    rank0 = F.col("_bucket_offset") + F.col("_bucket_pos") - F.col("_bucket_first")
-    extra = [F.col("_bucket_total").cast("bigint").alias(total_out)] if total_out else []
-    return joined.select(
+    return tagged.join(offsets, cond, "inner").select(
         *[F.col(c) for c in df.columns],
-        bucket_of_rank(rank0, F.col("_bucket_total"), n).alias(out),
-        *extra,
+        (F.col("_bucket_offset") + F.col("_bucket_pos") - F.col("_bucket_first")).alias(rank),
+        F.col("_bucket_total").cast("bigint").alias(total),
     )
+
+
+def equal_count_buckets(
+    df: DataFrame,
+    n: int,
+    order_by: Sequence[str],
+    out: str = "decile",
+    partition_by: Sequence[str] = (),
+    num_partitions: int | None = None,
+    total_out: str | None = None,
+) -> DataFrame:
+    """Append ``out``: the ``ntile(n)`` bucket of each row within its group.
+
+    The order is that of :func:`with_ranks`; the result equals ``ntile(n) OVER
+    (PARTITION BY ... ORDER BY ...)``. Callers reject null order values
+    beforehand when they are not meaningful. ``total_out``, when given, also
+    appends the row count of the row's group.
+    """
+    if n < 1:
+        raise ValueError("number of buckets must be at least 1")
+    ranked = with_ranks(df, order_by, "_bucket_rank", "_bucket_rows", partition_by, num_partitions)
+    extra = [F.col("_bucket_rows").alias(total_out)] if total_out else []
+    return ranked.select(*[F.col(c) for c in df.columns], bucket_of_rank(F.col("_bucket_rank"), F.col("_bucket_rows"), n).alias(out), *extra)

@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.plans import claims_jobs, feature_jobs, model_jobs, pattern_jobs, report_jobs, score_jobs, selection_jobs, tracking_jobs
+from claimrisk.plans import (
+    claims_jobs,
+    feature_jobs,
+    history_jobs,
+    insight_jobs,
+    model_jobs,
+    pattern_jobs,
+    report_jobs,
+    score_jobs,
+    selection_jobs,
+    store_jobs,
+    tracking_jobs,
+)
 from claimrisk.streaming import intake, monitor, scoring_stream, updates
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -96,6 +108,17 @@ JOBS: dict[str, Job] = {
     "litigation_propensity": selection_jobs.litigation_propensity,
     "severity_tuning": selection_jobs.severity_tuning,
     "model_retrain_promote": selection_jobs.model_retrain_promote,
+    # claim histories, restaurants, and what models have learnt
+    "champion_significance": score_jobs.champion_significance,
+    "score_time_state": history_jobs.score_time_state,
+    "month_end_reserves": history_jobs.month_end_reserves,
+    "settlement_time_curve": history_jobs.settlement_time_curve,
+    "store_credibility": store_jobs.store_credibility,
+    "incident_clusters": store_jobs.incident_clusters,
+    "daily_segment_sketches": store_jobs.daily_segment_sketches,
+    "prediction_intervals": insight_jobs.prediction_intervals,
+    "age_type_interaction": insight_jobs.age_type_interaction,
+    "narrative_severity": insight_jobs.narrative_severity,
     # tracking
     "run_leaderboard": tracking_jobs.run_leaderboard,
     "experiment_summary": tracking_jobs.experiment_summary,

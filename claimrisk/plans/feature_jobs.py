@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from claimrisk.models.registry import signature_of
 from claimrisk.operators.features import (
     CATEGORICAL,
     assembled_slots,
-    collect_vocabularies,
     features_as_array,
     vocabulary_counts,
 )
@@ -104,21 +101,20 @@ SELECT claim_id, CAST(slot AS INTEGER) AS slot, value FROM e WHERE value <> 0.0
 
 
 def one_hot(spark: SparkSession, tables_dir: str, col: str = "claim_type") -> DataFrame:
-    """Index and indicator list of one category column (unseen and null: all zeros)."""
+    """Index and indicator list of one category column (null: all zeros).
+
+    The vocabulary is written first and then joined, so that Spark sees its
+    size: a short one is sent to all executors, a long one is joined by shuffle.
+    """
     c = distinct_claims(load(spark, tables_dir, "claims"), [col])
-    vocab = collect_vocabularies(vocabulary_counts(c, [col]), [col])
-    idx = StringIndexerModel.from_arrays_of_labels(
-        [vocab[col]], inputCols=[col], outputCols=[f"{col}_index"], handleInvalid="keep"
-    )
-    indexed = idx.transform(c)
-    enc = OneHotEncoder(inputCols=[f"{col}_index"], outputCols=[f"{col}_vec"], dropLast=True)
-    out = enc.fit(indexed.limit(0)).transform(indexed)
-    return out.select(
-        "claim_id",
-        col,
-        F.col(f"{col}_index").cast("int").alias(f"{col}_index"),
-        vector_to_array(F.col(f"{col}_vec")).alias(f"{col}_vec"),
-    )
+    path = f"{new_work_dir(spark, 'one_hot')}/vocabulary"
+    write_table(vocabulary_counts(c, [col]).select(F.col("value").alias(col), "category_index"), path)
+    vocabulary = spark.read.parquet(path)
+    size = vocabulary.count()
+    place = F.coalesce("category_index", F.lit(size))
+    mark = F.when(place < size, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>"))
+    indicators = F.concat(F.array_repeat(F.lit(0.0), place), mark, F.array_repeat(F.lit(0.0), F.greatest(size - place - 1, F.lit(0))))
+    return c.join(vocabulary, col, "left").select("claim_id", col, place.alias(f"{col}_index"), indicators.alias(f"{col}_vec"))
 
 
 ONE_HOT_SQL = """

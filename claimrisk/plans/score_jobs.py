@@ -78,6 +78,50 @@ SELECT c.model_name, CAST(c.candidate_order AS INTEGER) AS candidate_order,
 FROM c LEFT JOIN m USING (model_name)
 """
 
+
+
+def champion_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each challenger's error differs from the champion's by more than chance.
+
+    Champion and challenger are compared on the claims that both can be judged
+    on, by a bootstrap with 200 resamples (see
+    :func:`claimrisk.operators.scoring.bootstrap_differences`). The models are
+    close if the interval of the difference holds 0.
+    """
+    ev = _evaluable(spark, tables_dir, model_names=scoring.CANDIDATE_ORDER)
+    board = scoring.rank_candidates(scoring.regression_metrics(ev, ["model_name"]))
+    champion = board.where("is_champion").first()["model_name"]
+    challengers = [m for m in scoring.CANDIDATE_ORDER if m != champion]
+    # one row per claim, with an error for each candidate that scored it
+    error = F.col("prediction") - F.col("total_claim_cost")
+    wide = ev.groupBy("claim_id").agg(*(F.max(F.when(F.col("model_name") == m, error)).alias(m) for m in scoring.CANDIDATE_ORDER))
+    errors = F.array(*(F.struct(F.lit(m).alias("challenger"), F.col(m).alias("error")) for m in challengers))
+    pairs = wide.select("claim_id", F.col(champion).alias("champion_error"), F.inline(errors)).where("error IS NOT NULL AND champion_error IS NOT NULL")
+    result = scoring.bootstrap_differences(pairs, "challenger", "error", "champion_error")
+    return result.select("challenger", F.lit(champion).alias("champion"), "rows", "rmse_difference", "difference_low", "difference_high", "share_won")
+
+
+CHAMPION_SIGNIFICANCE_SQL = f"""
+WITH e AS (SELECT claim_id, model_name, power(total_claim_cost - prediction, 2) AS e2 FROM ({EVALUABLE_SQL})
+           WHERE model_name IN ('glm_gamma', 'gbt', 'reserve_rule')),
+m AS (SELECT model_name FROM e GROUP BY model_name
+      ORDER BY avg(e2), list_position(['glm_gamma', 'gbt', 'reserve_rule'], model_name) LIMIT 1),
+p AS (SELECT x.claim_id, x.model_name AS challenger, x.e2 AS own, c.e2 AS base
+      FROM e x JOIN e c USING (claim_id) WHERE c.model_name = (FROM m) AND x.model_name <> (FROM m)),
+u AS (SELECT p.*, b, ('0x' || substr(md5('42:boot' || b || ':' || claim_id), 1, 13))::BIGINT / 4503599627370496.0 AS u
+      FROM p, range(0, 201) r(b)),
+w AS (SELECT *, CASE WHEN b = 0 THEN 1 ELSE (u >= 0.367879)::INT + (u >= 0.735759)::INT + (u >= 0.919699)::INT
+                + (u >= 0.981012)::INT + (u >= 0.996340)::INT + (u >= 0.999406)::INT END AS w FROM u),
+d AS (SELECT challenger, b, count(*) AS n,
+             CASE WHEN sum(w) = 0 THEN 0 ELSE sqrt(sum(w * own) / sum(w)) - sqrt(sum(w * base) / sum(w)) END AS d
+      FROM w GROUP BY challenger, b)
+SELECT challenger, (FROM m) AS champion, max(n) AS rows, max(d) FILTER (WHERE b = 0) AS rmse_difference,
+       list_sort(list(d) FILTER (WHERE b > 0))[5] AS difference_low,
+       list_sort(list(d) FILTER (WHERE b > 0))[196] AS difference_high,
+       avg((d > 0)::INT) FILTER (WHERE b > 0) AS share_won
+FROM d GROUP BY challenger
+"""
+
 # ntile over (prediction, claim_id) in SQL, per model.
 _BUCKETED_SQL = f"""
 SELECT *, CAST(ntile(10) OVER (PARTITION BY model_name ORDER BY prediction, claim_id) AS INTEGER) AS decile

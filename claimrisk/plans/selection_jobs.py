@@ -55,7 +55,7 @@ def litigation_propensity(spark: SparkSession, tables_dir: str, target: str | No
     rows = m.featurized.select("claim_id", "split", "features", above_flag("total_claim_cost").alias("is_litigated"))
     known = F.col("is_litigated").isNotNull()
     train = rows.where(known & (F.col("split") == "train"))
-    model = LogisticRegression(labelCol="is_litigated", maxIter=50).fit(train)
+    model = LogisticRegression(labelCol="is_litigated", maxIter=50).fit(severity.require_rows(train))
     scored = model.transform(rows.where(~known | (F.col("split") == "test")))
     scored = scored.select("claim_id", "is_litigated", vector_to_array("probability")[1].alias("probability"))
     write_table(scored, f"{root}/scored")
@@ -92,8 +92,8 @@ def severity_tuning(spark: SparkSession, tables_dir: str, registry_root: str | N
     Every candidate predicts each training claim once, from a fit on the other
     folds. Only the one with the lowest error is fitted on all training claims
     and measured on the test claims. Each candidate's settings and error are
-    appended to the runs table. Folds are drawn from the claim number. A
-    candidate without predictions has no error and isn't chosen.
+    appended to the runs table. Folds are drawn from the claim number. Without
+    training claims in every fold it stops with an error.
     """
     m = modelling_from_tables(spark, tables_dir)
     train, test = training_sets(m)

@@ -41,9 +41,10 @@ def registry_dir(spark: SparkSession) -> str:
     """The model registry that publishing and scoring jobs share.
 
     Named by the setting ``spark.claimrisk.registry.dir``; without it, a folder
-    below this session's checkpoint folder.
+    below the configured checkpoint folder, in which each session has its own
+    sub-folder. So a model published in one session is found by the next.
     """
-    return spark.conf.get("spark.claimrisk.registry.dir", None) or f"{checkpoint_root(spark)}/claimrisk/registry"
+    return spark.conf.get("spark.claimrisk.registry.dir", None) or f"{checkpoint_root(spark).rsplit('/', 1)[0]}/claimrisk/registry"
 
 
 def tables_dir_of_catalog(spark: SparkSession) -> str:
