@@ -2,141 +2,160 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.window import Window
 
-from claimrisk.llm.characters import CHUNK
-from claimrisk.llm.storage import fresh_name, load, materialise, with_text_results
+from claimrisk.llm.characters import code_chunks, small_batches
+from claimrisk.llm.storage import fresh_name, load, materialise
+from claimrisk.session import new_work_dir
 
-#: N-grams are of 4 characters from 40 classes, so that a model has at most 40 ** 4 of them.
-ORDER, CLASSES = 4, 40
+#: N-grams are of 5 characters of 10 bits each, so that one is a whole number and its parts are found by shifting.
+ORDER, BITS = 5, 10
 WHITE = b" \t\n\x0b\x0c\r"
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, bits double"
+#: N-grams that a task gathers before it sends them on, and that a file of the model holds.
+GATHERED = 4_000_000
+#: Bytes of text that are scored together.
+BLOCK = 32 << 20
 
+# ------------------------------------------------------------- n-grams
 
-def _byte_classes() -> np.ndarray:
-    """The class of each UTF-8 byte.
 
-    White space, each small letter, capitals, digits, a few groups of marks
-    and signs, and for characters beyond ASCII the first byte and four groups
-    of the others.
+def character_ngrams(codes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(n-gram, segment) for each character of a chunk's segments, the n-gram ending in it.
+
+    ``start`` is the place of the space before each segment; what lies before it
+    counts as spaces. Characters beyond the first 1024 share the numbers of those.
     """
-    table = np.full(256, 34, np.uint8)
-    table[:33] = 0
-    table[97:123] = np.arange(1, 27)
-    table[65:91], table[48:58] = 27, 28
-    for k, signs in enumerate((b".,", b"'\"():;?-", b"!", b"|", b"#$%&*"), 29):
-        table[list(signs)] = k
-    table[128:192], table[192:] = 36 + np.arange(64) % 4, 35
-    return table
+    own = np.where((codes >= 9) & (codes <= 13), 32, codes).astype(np.int64) & ((1 << BITS) - 1)
+    grams = own.copy()
+    for back in range(1, ORDER):
+        earlier = np.full(len(own), 32, np.int64)
+        earlier[back:] = own[:-back]
+        for k in range(back):  # another segment's end
+            earlier[start[start + k < len(own)] + k] = 32
+        grams |= earlier << (BITS * back)
+    inside = np.ones(len(own), bool)
+    inside[start] = inside[-1] = False
+    segment = np.repeat(np.arange(len(start)), np.diff(start, append=len(own)))
+    return grams[inside], segment[inside]
+
+
+def _by_language(batch: pa.RecordBatch, text: str, language: str) -> Iterator[tuple[int, np.ndarray, list[str | None]]]:
+    """(language, row numbers, texts) for each language of a batch."""
+    languages = batch.column(language).to_numpy()
+    for own in np.unique(languages).tolist():
+        rows = np.flatnonzero(languages == own)
+        yield own, rows, batch.column(text).take(pa.array(rows)).to_pylist()
+
+
+def count_ngrams(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """(language, gram, n) over all texts; each task adds up what it reads before sending it on."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: defaultdict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
+        def sums() -> Iterator[pa.RecordBatch]:
+            for own, parts in gathered.items():
+                grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), own)), pa.array(grams), pa.array(n)], ["language", "gram", "n"])
+            gathered.clear()
 
-BYTE_CLASSES = _byte_classes()
+        held = 0
+        for batch in small_batches(batches):
+            for own, _, texts in _by_language(batch, text, language):
+                for _, start, codes in code_chunks(texts):
+                    gathered[own].append(np.unique(character_ngrams(codes, start)[0], return_counts=True))
+                    held += len(gathered[own][-1][0])
+            if held > GATHERED:
+                yield from sums()
+                held = 0
+        yield from sums()
 
+    return docs.select(text, language).mapInArrow(count, "language long, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a column as UTF-8 bytes in a row, and the position of each text's first byte and of the end."""
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), offsets
 
+# ------------------------------------------------------------- language models
 
-def ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(position, n-grams that end from there on), in stretches of bounded size.
 
-    An n-gram is its classes as digits of one number. Before its first byte, a text has white space.
-    """
-    before = ORDER - 1
-    for at in range(int(offsets[0]), int(offsets[-1]), CHUNK):
-        stop = min(at + CHUNK, int(offsets[-1]))
-        lead = min(before, at - int(offsets[0]))
-        codes = np.zeros(stop - at + before, np.int32)
-        codes[before - lead :] = BYTE_CLASSES[data[at - lead : stop]]
-        begins = offsets[:-1][(offsets[:-1] > at - before) & (offsets[:-1] < stop)] - at
-        grams = codes[before:].copy()
-        for back in range(1, ORDER):
-            earlier = codes[before - back : len(codes) - back].copy()
-            for k in range(back):  # another text's end
-                own = begins + k
-                earlier[own[(own >= 0) & (own < len(earlier))]] = 0
-            grams += earlier * CLASSES**back
-        yield at, grams
-
-
-class KneserNey(NamedTuple):
-    """Interpolated modified Kneser-Ney probabilities in sorted arrays, one of each for every order from 1.
-
-    ``grams`` are the n-grams' collision-free hashes and ``prob`` their
-    probabilities; ``contexts`` and ``rest`` give what a context leaves to the
-    next lower order.
+def _ending(gram: str, characters: int) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << (BITS * characters)) - 1))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """(language, gram, bits) from n-gram counts: how unlikely each n-gram's last character is after the others.
+
+    Interpolated modified Kneser-Ney: lower orders count how many different
+    characters come before an n-gram, and each order takes discounts for
+    n-grams seen once, twice and more often, from the language's own counts of such.
     """
+    levels = [counts.select("language", F.lit(ORDER).alias("size"), "gram", "n")]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy("language", _ending("gram", size).alias("gram")).agg(F.count("*").alias("n")).select("language", F.lit(size).alias("size"), "gram", "n"))
+        levels[-1] = materialise(levels[-1], "ngram-level")
+    whole = levels[0]
+    for level in levels[1:]:
+        whole = whole.union(level)
+
+    seen = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    y = F.expr("n1 / nullif(n1 + 2 * n2, 0)")
+    discounts = [F.coalesce(F.greatest(F.lit(0.0), k - (k + 1) * y * F.col(f"n{k + 1}") / F.nullif(F.col(f"n{k}"), F.lit(0))), F.lit(0.0)).alias(f"d{k}") for k in (1, 2, 3)]
+    # a row for each language and order, written, so that Spark sees its size
+    per_order = materialise(whole.groupBy("language", "size").agg(*seen).select("language", "size", *discounts), "ngram-discounts")
+    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    context = Window.partitionBy("language", "size", F.shiftright("gram", BITS))
+    total = F.sum("n").over(context)
+    shares = whole.join(per_order, ["language", "size"]).withColumn("d", discount)
+    shares = materialise(
+        shares.select("language", "size", "gram", ((F.col("n") - F.col("d")) / total).alias("own"), (F.sum("d").over(context) / total).alias("rest")), "ngram-shares"
+    )
+    model = shares.where("size = 1").select("language", "gram", (F.col("own") + F.col("rest") / (1 << BITS)).alias("p"))
+    for size in range(2, ORDER + 1):
+        shorter = model.select("language", F.col("gram").alias("ending"), F.col("p").alias("lower"))
+        longer = shares.where(F.col("size") == size).withColumn("ending", _ending("gram", size - 1))
+        model = longer.join(shorter, ["language", "ending"]).select("language", "gram", (F.col("own") + F.col("rest") * F.col("lower")).alias("p"))
+    return model.select("language", "gram", (-F.log2("p")).cast("float").alias("bits"))
 
-    grams: list[np.ndarray]
-    prob: list[np.ndarray]
-    contexts: list[np.ndarray]
-    rest: list[np.ndarray]
-
-    def probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Probability of each n-gram's last character after the others."""
-        if order == 0:
-            return np.full(len(grams), 1 / CLASSES)
-        out, missing = _look_up(self.grams[order - 1], self.prob[order - 1], grams)
-        if missing.any():
-            odd = grams[missing]
-            rest, unseen = _look_up(self.contexts[order - 1], self.rest[order - 1], odd // CLASSES)
-            lower = self.probability(odd % CLASSES ** (order - 1), order - 1)
-            out[missing] = np.where(unseen, 1.0, rest) * lower
-        return out
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of sorted keys, and which are missing."""
-    if not len(keys):
-        return np.zeros(len(wanted)), np.ones(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return values[at].astype(np.float64), keys[at] != wanted
-
-
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-    """The model of n-gram counts, given for the highest order; lower orders count distinct continuations."""
-    order = np.argsort(grams)
-    levels = [(grams[order], counts[order].astype(np.float64))]
-    for n in range(ORDER - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] % CLASSES**n, return_counts=True))
-    model = KneserNey([], [], [], [])
-    for n, (own, count) in enumerate(reversed(levels), 1):
-        n1, n2, n3, n4 = (float((count == k).sum()) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 else 0.0
-        discounts = [max(0.0, k - (k + 1) * y * b / a) if a else 0.0 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = np.select([count == 1, count == 2], discounts[:2], discounts[2])
-        contexts, place = np.unique(own // CLASSES, return_inverse=True)
-        total = np.bincount(place, count)
-        rest = np.bincount(place, discount) / total
-        lower = model.probability(own % CLASSES ** (n - 1), n - 1)
-        for part, value in zip(model, (own, (count - discount) / total[place] + rest[place] * lower, contexts, rest), strict=True):
-            part.append(value)
-    return model
-
-
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(gram, n) over all texts; each task sends the sums of what it has read."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(CLASSES**ORDER, np.int64)
-        for batch in batches:
-            for _, grams in ngrams(*text_bytes(batch.column(0))):
-                sums += np.bincount(grams, minlength=len(sums))
-        seen = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(sums[seen])], ["gram", "n"])
+def store_model(model: DataFrame) -> dict[int, list[str]]:
+    """Write the model as sorted arrays to the shared folder, and return each language's files."""
+    path = new_work_dir(model.sparkSession, "language-models")
+    ordered = model.repartitionByRange("language", "gram").sortWithinPartitions("language", "gram")
+    ordered.write.partitionBy("language").option("maxRecordsPerFile", GATHERED).parquet(path)
+    files: defaultdict[int, list[str]] = defaultdict(list)
+    for file in model.sparkSession.read.schema("gram long, bits float, language long").parquet(path).inputFiles():
+        files[int(re.search(r"/language=(-?\d+)/", file)[1])].append(file)
+    return dict(files)
+
+
+def _look_up(grams: np.ndarray, files: list[str]) -> np.ndarray:
+    """The bits of sorted n-grams, from one file of the model after the other. All are in it, as it counts the texts that are scored."""
+    bits = np.zeros(len(grams), np.float32)
+    for file in files:
+        system, path = fs.FileSystem.from_uri(file)
+        table = pq.read_table(path, columns=["gram", "bits"], filesystem=system)
+        known = table["gram"].to_numpy()
+        here = slice(np.searchsorted(grams, known[0]), np.searchsorted(grams, known[-1], "right"))
+        place = np.searchsorted(known, grams[here])
+        bits[here] = np.where(known[place] == grams[here], table["bits"].to_numpy()[place], bits[here])
+    return bits
 
-    return docs.select(text).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+# ------------------------------------------------------------- rules
 
 
 def repeated_words(words: list[bytes], window: int = 5) -> int:
@@ -156,41 +175,71 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def rule_counts(text: bytes) -> tuple[int, int, int, int]:
-    """Words, symbols, lines that repeat an earlier one, and words in repeated windows."""
+def rule_counts(text: bytes) -> tuple[int, int, int, int, int]:
+    """Words, symbols, lines that repeat an earlier one, words in repeated windows, and words that are not only marks."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return len(words), len(text) - len(text.translate(None, b"#*$%&|<>")), len(lines) - len(set(lines)), repeated_words(words)
+    named = len(text.translate(None, punctuation.encode()).split())
+    return len(words), len(text) - len(text.translate(None, b"#*$%&|<>")), len(lines) - len(set(lines)), repeated_words(words), named
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in groups of about :data:`BLOCK` bytes of text."""
+    block, size = [], 0
+    for batch in small_batches(batches):
+        block.append(batch)
+        size += pc.sum(pc.binary_length(batch.column(text))).as_py() or 0
+        if size > BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
-def score_quality(docs: DataFrame, model: KneserNey, into: str, text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, files: dict[int, list[str]], into: str, text: str, language: str) -> DataFrame:
     """``docs`` plus a struct ``into`` with the counts that the rules use, and ``bits``, the model's mean for a word.
 
+    Words of marks alone add to the bits, but not to the words that these are
+    divided by. Each task gathers the different n-grams of a block of texts and
+    looks them up in its languages' files, so its memory doesn't grow with the model.
     Null and empty texts have counts of 0 and 0 bits.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def compute(texts: pa.Array) -> dict:
-        data, offsets = text_bytes(texts)
-        total = np.zeros(len(texts))
-        for at, grams in ngrams(data, offsets):
-            running = np.concatenate(([0.0], np.cumsum(-np.log2(shared.value.probability(grams)))))
-            cut = np.clip(offsets - at, 0, len(grams))
-            total += running[cut[1:]] - running[cut[:-1]]
-        own = [t.as_py() or b"" for t in texts.cast(pa.binary())]
-        words, symbols, lines, repeated = np.array([rule_counts(t) for t in own], np.int64).reshape(-1, 4).T
-        white = np.array([len(t) - len(t.translate(None, WHITE)) for t in own], np.int64)
-        chars = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False) - white
-        return {
-            "n_words": words,
-            "word_chars": chars,
-            "n_symbols": symbols,
-            "n_dup_lines": lines,
-            "n_repeat_words": repeated,
-            "bits": total / np.maximum(words, 1),
-        }
-
-    return with_text_results(docs, text, into, COUNTS, compute)
+    result = T.StructType.fromDDL(COUNTS)
+    fields = list(to_arrow_schema(result))
+
+    def known_bits(block: list[pa.RecordBatch]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        found: defaultdict[int, list[np.ndarray]] = defaultdict(list)
+        for batch in block:
+            for own, _, texts in _by_language(batch, text, language):
+                found[own] += [np.unique(character_ngrams(codes, start)[0]) for _, start, codes in code_chunks(texts)]
+        grams = {own: np.unique(np.concatenate(parts)) for own, parts in found.items()}
+        return {own: (g, _look_up(g, files.get(own, []))) for own, g in grams.items()}
+
+    def total_bits(batch: pa.RecordBatch, known: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        total = np.zeros(batch.num_rows)
+        for own, rows, texts in _by_language(batch, text, language):
+            grams, bits = known[own]
+            for owner, start, codes in code_chunks(texts):
+                # n-gram and segment fit one number, which sorts fast: a chunk has fewer than 2^13 segments
+                found, segment = character_ngrams(codes, start)
+                pairs, n = np.unique(found << 13 | segment, return_counts=True)
+                each = n * bits[np.searchsorted(grams, pairs >> 13)]
+                np.add.at(total, rows[owner], np.bincount(pairs & 8191, each, len(start)))
+        return total
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, text):
+            known = known_bits(block)
+            for batch in block:
+                own = [t.as_py() or b"" for t in batch.column(text).cast(pa.binary())]
+                words, symbols, lines, repeated, named = np.array([rule_counts(t) for t in own], np.int64).reshape(-1, 5).T
+                white = np.array([len(t) - len(t.translate(None, WHITE)) for t in own], np.int64)
+                chars = pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(zero_copy_only=False) - white
+                values = (words, chars, symbols, lines, repeated, total_bits(batch, known) / np.maximum(named, 1))
+                struct = pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in zip(values, fields, strict=True)], fields=fields)
+                yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, into])
+
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(into, result)]))
 
 
 def judge_quality(
@@ -200,18 +249,18 @@ def judge_quality(
 
     The rules reject texts of fewer than 10 words, and those with over a fifth
     of their words in repeated five-word windows. The others are kept if their
-    perplexity for a word lies in their language's band. In bits, it reaches from
+    perplexity for a word, by a model of all texts in their language, lies in the
+    language's band. In bits, it reaches from
     the median of the language's texts ``spread`` times the distance between its
     quartiles to either side. The fewer characters a text has, the more its mean
     varies, so ``doubt`` times the typical error at its length is allowed besides.
 
     A null language counts as one of its own; null and empty texts fail.
     """
-    grams = count_ngrams(docs, text).toArrow()  # at most 40 ** 4 rows
-    model = kneser_ney(grams.column("gram").to_numpy(), grams.column("n").to_numpy())
     result, language = fresh_name(docs, "counts"), fresh_name(docs, "language")
-    named = docs.withColumn(language, F.coalesce(F.col(lang).cast("string"), F.lit("")))
-    scored = materialise(score_quality(named, model, result, text).select(*dict.fromkeys([*carry, language, result])), "quality-scores")
+    named = docs.withColumn(language, F.xxhash64(F.coalesce(F.col(lang).cast("string"), F.lit(""))))
+    files = store_model(kneser_ney(materialise(count_ngrams(named, text, language), "ngram-counts")))
+    scored = materialise(score_quality(named, files, result, text, language).select(*dict.fromkeys([*carry, language, result])), "quality-scores")
 
     failed = F.expr(f"{result}.n_words < 10 OR 100 * {result}.n_repeat_words > 20 * {result}.n_words")
     bits, root = F.col(f"{result}.bits"), F.sqrt(F.col(f"{result}.word_chars"))
