@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +10,6 @@ from pyspark.sql.window import Window
 
 from claimrisk.llm.storage import fresh_name, load, materialise
 
-#: Weights are met in so many parts: over a million blocks, rounding shifts a source by less than a thousandth of a block.
-PARTS = 1 << 30
 #: The corpus weighs each source by this power of its size, so that a large one gets less than its share of the text and small ones more.
 TARGET_POWER = 0.7
 
@@ -30,55 +24,29 @@ def whole_shares(weights: dict[str, float], total: int) -> dict[str, int]:
     return shares
 
 
-def pfair_slots(shares: dict[str, int], blocks: dict[str, int]) -> Iterator[tuple[int, str, int]]:
-    """(slot, source, block) for all ``blocks`` of each source, in the order of their slots.
+def pfair_cycle(shares: dict[str, int]) -> dict[str, list[int]]:
+    """Each source's slots among ``n``, the sum of all ``shares``, of which it gets as many as it has shares.
 
-    Block k (from 0) of a source with c of all n shares is released at
-    floor(k n / c) and due by ceil((k + 1) n / c). Each slot goes to the released
-    block that is due first. So while all sources last, each has at every moment
-    had less than one block more or less than its share gives it. The slots of a
-    source that has run out stay empty.
+    Block k (from 0) of a source with c shares is released at floor(k n / c) and
+    due by ceil((k + 1) n / c). Each slot goes to the released block that is due
+    first. So at every moment each source has had less than one block more or less
+    than its share. At the end none is ahead or behind, and the cycle can repeat.
     """
     n = sum(shares.values())
-    waiting = [(0, -(-n // c), source, 0) for source, c in shares.items() if blocks[source]]  # release, deadline, source, block
+    waiting = [(0, -(-n // c), source) for source, c in shares.items()]  # release, deadline, source
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slot = 0
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
+    ready: list[tuple[int, str]] = []
+    slots: dict[str, list[int]] = {source: [] for source in shares}
+    for slot in range(n):
         while waiting and waiting[0][0] <= slot:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        yield slot, source, block
-        slot += 1
-        c = shares[source]
-        if block + 1 < blocks[source]:
-            heapq.heappush(waiting, ((block + 1) * n // c, -(-(block + 2) * n // c), source, block + 1))
-
-
-def pfair_cycle(shares: dict[str, int]) -> list[str]:
-    """The source of each slot until every source has had as many blocks as it has shares."""
-    return [source for _, source, _ in pfair_slots(shares, shares)]
-
-
-def _small_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    """A table of rows that the driver made, inside the plan."""
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
-
-
-def _schedule(spark: SparkSession, shares: dict[str, int], blocks: dict[str, int], cycle: int) -> DataFrame:
-    """(own, block, at): the slot of every block, written out ``cycle`` slots at a time."""
-    parts = []
-    for slots in batched(pfair_slots(shares, blocks), cycle):
-        own: dict[str, dict] = {}
-        for at, source, block in slots:  # a source's blocks follow each other
-            own.setdefault(source, {"own": source, "first": block, "slots": []})["slots"].append(at)
-        rows = _small_table(spark, list(own.values()), "own: string, first: long, slots: array<long>")
-        each = rows.select("own", "first", F.posexplode("slots").alias("k", "at"))
-        parts.append(materialise(each.select("own", (F.col("first") + F.col("k")).alias("block"), "at"), "mixture-slots"))
-    return reduce(DataFrame.union, parts)
+            _, deadline, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, source))
+        _, source = heapq.heappop(ready)
+        slots[source].append(slot)
+        c, k = shares[source], len(slots[source])
+        if k < c:
+            heapq.heappush(waiting, (k * n // c, -(-(k + 1) * n // c), source))
+    return slots
 
 
 def mix_sources(
@@ -90,20 +58,24 @@ def mix_sources(
     weights: dict[str, float] | None = None,
     power: float = 1.0,
     block_chars: int = 100_000,
-    cycle: int = 50_000,
+    cycle: int = 1 << 14,
     shard_rows: int = 4000,
 ) -> DataFrame:
     """``docs`` plus a struct ``into`` that gives each row its place in the mixture.
 
     Rows of a source follow in the order of their id's hash and are cut into
-    blocks of ``block_chars`` characters; a row belongs to the block that it
-    begins in. ``slot`` orders the blocks of all sources, ``place`` the rows
-    within a source. ``release`` and ``deadline`` bound the slot, ``weight`` is the
-    source's target share. Without ``weights``, sources are weighed by their size to
-    the ``power``: with 1 all of them last to the end, with less the small ones
-    get more than their share of the text. A source that runs out leaves its slots
-    empty. No row is dropped or repeated. The metadata of ``into`` has the
-    ``weights``. The slots are planned on the driver, ``cycle`` at a time.
+    blocks; a row belongs to the block that it begins in. ``slot`` orders the
+    blocks of all sources, ``place`` the rows within a source. ``release`` and
+    ``deadline`` bound the slot, ``weight`` is the source's target share. Without
+    ``weights``, sources are weighed by their size to the ``power``: with 1 all of
+    them last to the end, with less the small ones get more than their share of the
+    text. A source that runs out leaves its slots empty. No row is dropped or
+    repeated. The metadata of ``into`` has the ``weights``.
+
+    One schedule of ``cycle`` slots (twice the number of sources, if that is more)
+    repeats to the end, however large the corpus is. As a source has a whole
+    number of its slots, its blocks are ``block_chars`` characters long but for what
+    makes up for the rounding, so that its weight is met exactly in characters.
 
     Null sources count as the empty one, null texts as empty; sources missing
     from ``weights`` get the least weight. Rows that tie in id follow in any order.
@@ -123,47 +95,38 @@ def mix_sources(
     if weights:
         least = min(weights.values())
         given = {s: weights.get(s, least) for s in given}
-    shares = whole_shares(given, PARTS)
+    targets = {s: w / sum(given.values()) for s, w in given.items()}
+    cycle = max(cycle, 2 * len(targets))
+    shares = whole_shares(targets, cycle)
+    slots = pfair_cycle(shares)
+    timed = [(s, w, shares[s], block_chars * cycle * w / shares[s], slots[s]) for s, w in targets.items()]
+    schedule = docs.sparkSession.createDataFrame(timed, f"`{name}` string, weight double, share long, chars double, slots array<int>")
 
     # a large source is summed up in shards, each of which one task can order
     shards = max(1, -(-sum(n for *_, n in totals) // shard_rows))
     rows = rows.withColumn(shard, F.pmod(F.shiftright(order, 20), F.lit(shards)).cast("int"))
-    before = F.sum("sum").over(Window.partitionBy(name).orderBy(shard)) - F.col("sum")
-    own_shares = _small_table(docs.sparkSession, [{name: s, "share": c} for s, c in shares.items()], f"`{name}`: string, share: long")
-    ranges = materialise(
-        rows.groupBy(name, shard).agg(F.sum(size).alias("sum")).join(F.broadcast(own_shares), name).select(name, shard, "share", "sum", before.alias("before")),
-        "mixture-shards",
-    )
-    # each shard gets the slots of the blocks that its rows can begin in
-    slots = _schedule(docs.sparkSession, shares, {s: n // block_chars + 1 for s, n, _ in totals}, cycle)
-    last = F.floor((F.col("before") + F.col("sum")) / block_chars)
-    blocks = ranges.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / block_chars), last)))
-    share, start, timed = (fresh_name(docs, x) for x in ("share", "start", "slots"))
-    starts = materialise(
-        blocks.join(slots.withColumnRenamed("own", name), [name, "block"])
-        .groupBy(name, shard, F.col("share").alias(share), F.col("before").alias(start))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "at"))).alias(timed)),
-        "mixture-starts",
-    )
-
-    place, block, within_shard = (fresh_name(docs, x) for x in ("place", "block", "within"))
+    sums = rows.groupBy(name, shard).agg(F.sum(size).alias("sum"))
+    before, place, own = (fresh_name(docs, x) for x in ("before", "place", "schedule"))
+    ahead = F.sum("sum").over(Window.partitionBy(name).orderBy(shard)) - F.col("sum")
+    starts = materialise(sums.select(name, shard, ahead.alias(before)), "mixture-shards")
     within = Window.partitionBy(name, shard).orderBy(order, row_id, size)
     placed = (
-        rows.withColumn(within_shard, F.sum(size).over(within) - F.col(size))
+        rows.withColumn(place, F.sum(size).over(within) - F.col(size))
         .join(starts, [name, shard])
-        .withColumn(place, F.col(start) + F.col(within_shard))
-        .withColumn(block, F.floor(F.col(place) / block_chars))
+        .withColumn(place, F.col(place) + F.col(before))
+        # as many slots as a cycle has, and a row for each source
+        .join(F.broadcast(schedule.select(name, F.struct("weight", "share", "chars", "slots").alias(own))), name)
     )
-    at = F.get(F.col(timed), (F.col(block) - F.floor(F.col(start) / block_chars)).cast("int"))["at"]
+    block, share = F.floor(F.col(place) / F.col(f"{own}.chars")), F.col(f"{own}.share")
+    turn = F.floor(block / share)
     result = F.struct(
-        at.alias("slot"),
+        (turn * cycle + F.get(f"{own}.slots", (block - turn * share).cast("int"))).alias("slot"),
         F.col(place).alias("place"),
-        F.col(block).alias("block"),
-        F.expr(f"{block} * {PARTS} div {share}").alias("release"),
-        F.expr(f"(({block} + 1) * {PARTS} + {share} - 1) div {share}").alias("deadline"),
-        (F.col(share) / PARTS).alias("weight"),
+        block.alias("block"),
+        F.floor(block * cycle / share).alias("release"),
+        F.ceil((block + 1) * cycle / share).alias("deadline"),
+        F.col(f"{own}.weight").alias("weight"),
     )
-    targets = {s: c / PARTS for s, c in shares.items()}
     return placed.select(*(F.col(f"`{c}`") for c in docs.columns), result.alias(into, metadata={"weights": targets}))
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from string import punctuation
 from struct import pack as pack_numbers
 from typing import NamedTuple
@@ -24,9 +27,11 @@ from claimrisk.llm.mixing import whole_shares
 from claimrisk.llm.storage import fresh_name, load, materialise
 
 #: A steady stretch of windows gives out tokens in these many parts.
-PARTS = 1 << 16
-#: A source with a smaller share of the tokens shares a queue with others like it.
-LEAST_SHARE = 1 / 64
+PARTS = 1 << 18
+#: Least number of tokens that a source gives at a time. One whose share of a window is smaller gives them in turns.
+LEAST_PIECE = 64
+#: Sources that take turns with each other at most.
+TURNS = 256
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 #: Byte-level vocabularies write printable bytes as themselves, and others as characters from 256 on.
@@ -148,9 +153,10 @@ def plan_windows(tokens: list[int], length: int, targets: list[float] | None = N
         given = np.cumsum([a - b for a, b in zip(tokens, left, strict=True)])
         weights = {q: float(targets[q] if targets else n) for q, n in enumerate(left) if n}
         # at least a token a window for each, so that no queue ever takes back
-        token = PARTS // length
-        shares = whole_shares(weights, PARTS - len(weights) * token)
-        share = [shares[q] + token if q in shares else 0 for q in range(len(left))]
+        token, whole = -(-PARTS // length), sum(weights.values())
+        shares = {q: token for q, w in weights.items() if w * PARTS < whole * token}
+        shares |= whole_shares({q: w for q, w in weights.items() if q not in shares}, PARTS - len(shares) * token)
+        share = [shares.get(q, 0) for q in range(len(left))]
         steady = min((left[q] - 1) * PARTS // (share[q] * length) for q in shares)
         if steady > 0:
             phases.append((window, PARTS, given, np.cumsum(share)))
@@ -191,6 +197,53 @@ def pieces(plan: WindowPlan, queue: np.ndarray, start: np.ndarray, size: np.ndar
     return tuple(x[real] for x in (doc, window, begin, end - begin, offset))
 
 
+class Turns(NamedTuple):
+    """Sources that share a queue: each gives its piece once in every round of ``plan``, one after the other."""
+
+    sources: list[str]
+    plan: WindowPlan
+
+
+def take_turns(tokens: dict[str, int], targets: dict[str, float], length: int) -> list[Turns]:
+    """The queues of a window of ``length`` tokens.
+
+    A source whose target is at least :data:`LEAST_PIECE` tokens a window has a
+    queue of its own. Smaller ones share queues with others of like size, which
+    have rounds of 2, 4, 8 ... windows: long enough that each is owed a piece of
+    that size, and less than twice as much. So a source is never further from its
+    target than by one such piece.
+    """
+    whole = sum(targets.values())
+    alike: defaultdict[int, list[str]] = defaultdict(list)
+    for source in sorted(tokens):
+        owed = length * targets[source] / whole
+        alike[max(0, math.ceil(math.log2(LEAST_PIECE / owed)))].append(source)
+    queues = []
+    for doublings, sources in sorted(alike.items()):
+        for own in batched(sources, TURNS if doublings else 1):
+            round_length = round(sum(length * targets[s] / whole for s in own) * 2**doublings)
+            queues.append(Turns(list(own), plan_windows([tokens[s] for s in own], max(round_length, len(own)), [targets[s] for s in own])))
+    return queues
+
+
+def place_tokens(
+    top: WindowPlan, queues: list[Turns], queue: np.ndarray, member: np.ndarray, begin: np.ndarray, size: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Cut documents into pieces of windows: (document, its tokens before the piece, tokens, window, offset there).
+
+    A document's tokens begin at ``begin`` among those of its source, which is the ``member`` of a ``queue``.
+    """
+    parts = []
+    for q in np.unique(queue).tolist():
+        own = np.flatnonzero(queue == q)
+        turns = queues[q].plan
+        doc, turn, first, n, offset = pieces(turns, member[own], begin[own], size[own])
+        parts.append((own[doc], first - begin[own][doc], turn * turns.length + offset, n, np.full(len(doc), q)))
+    doc, before, place, n, own = (np.concatenate(c) for c in zip(*parts, strict=True))
+    part, window, first, n, offset = pieces(top, own, place, n)
+    return doc[part], before[part] + first - place[part], n, window, offset
+
+
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -206,13 +259,14 @@ def pack(
     Returns a row for each piece: ``row_id``, ``start`` (the document's tokens
     before it), ``length``, ``sequence_id``, ``offset`` in that sequence,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Every window takes
-    its tokens from the queues of all sources in proportion to ``targets``, by
-    default to their sizes. Sources missing from ``targets`` get the least of the
-    targets. Sources below a 64th of all tokens share a queue, which gets the sum of
-    theirs. Within a source, documents follow in the order in which they are stored.
+    its tokens from all sources in proportion to ``targets``, by default to their
+    sizes. Sources that are owed less than :data:`LEAST_PIECE` tokens a window
+    carry their deficit over several windows until it amounts to such a piece.
+    Sources missing from ``targets`` get the least of the targets. Within a
+    source, documents follow in the order in which they are stored.
 
     Null texts are empty documents, of one token; null sources are the source
-    ''. Rows that repeat an id are packed each.
+    ''. Rows that repeat an id are packed each. The driver holds a row for each source.
     """
     part = fresh_name(docs, "part")
     named = with_part(docs, part).select(F.col(row_id).alias("id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"), F.col(part).alias("part"))
@@ -221,28 +275,16 @@ def pack(
     by_task = materialise(
         made.withColumn("earlier", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")), "part-tokens"
     )
-    sizes = by_task.groupBy("source").agg(F.sum("n").alias("total"))
-    everything = sizes.agg(F.sum("total")).first()[0] or 0
-    queue = F.when(F.col("total") >= everything * LEAST_SHARE, F.col("source"))
-    # a row for each source; the small ones follow each other in the queue without a name
-    placed = sizes.select("source", queue.alias("queue"), "total").withColumn(
-        "ahead", F.sum("total").over(Window.partitionBy("queue").orderBy("source")) - F.col("total")
-    )
-    queues = [(r.queue, r.n) for r in placed.groupBy("queue").agg(F.sum("total").alias("n")).orderBy("queue").collect()]
-    weights = None
-    if targets:
-        shared = dict.fromkeys((q for q, _ in queues), 0.0)
-        for r in placed.select("source", "queue").collect():  # a row for each source
-            shared[r.queue] += targets.get(r.source, min(targets.values()))
-        weights = [shared[q] for q, _ in queues]
-    plan = docs.sparkSession.sparkContext.broadcast(plan_windows([n for _, n in queues], length, weights))
-    number = F.coalesce(*(F.when(F.col("queue") == q, F.lit(k)) for k, (q, _) in enumerate(queues) if q is not None), F.lit(0)).cast("long")
-    starts = materialise(
-        by_task.join(placed, "source").select("source", "part", number.alias("queue"), (F.col("earlier") + F.col("ahead")).alias("earlier")),
-        "queue-starts",
-    )
+    sizes = {r.source: r.n for r in by_task.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+    weights = {s: targets.get(s, min(targets.values())) for s in sizes} if targets else dict(sizes)
+    queues = take_turns(sizes, weights, length)
+    top = plan_windows([sum(sizes[s] for s in q.sources) for q in queues], length, [sum(weights[s] for s in q.sources) for q in queues])
+    plan = docs.sparkSession.sparkContext.broadcast((top, queues))
+    members = [(s, q, k) for q, turns in enumerate(queues) for k, s in enumerate(turns.sources)]
+    numbers = docs.sparkSession.createDataFrame(members, "source string, queue long, member long")
+    starts = materialise(by_task.join(numbers, "source").select("source", "part", "queue", "member", "earlier"), "queue-starts")
     positioned = tokens.join(starts, ["source", "part"]).select(
-        "id", "doc_tokens", "ids", "queue", (F.col("earlier") + F.col("before")).alias("begin")
+        "id", "doc_tokens", "ids", "queue", "member", (F.col("earlier") + F.col("before")).alias("begin")
     )
     out = StructType(
         [
@@ -253,9 +295,9 @@ def pack(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            size, queue, begin = (batch.column(k).to_numpy() for k in ("doc_tokens", "queue", "begin"))
-            doc, window, first, n, offset = pieces(plan.value, queue, begin, size)
-            start, ids = first - begin[doc], batch.column("ids").to_pylist()
+            queue, member, begin, size = (batch.column(k).to_numpy() for k in ("queue", "member", "begin", "doc_tokens"))
+            doc, start, n, window, offset = place_tokens(*plan.value, queue, member, begin, size)
+            ids = batch.column("ids").to_pylist()
             own = [ids[d][4 * a : 4 * (a + k)] for d, a, k in zip(doc.tolist(), start.tolist(), n.tolist(), strict=True)]
             columns = [batch.column("id").take(pa.array(doc)), *map(pa.array, (start, n, window, offset, size[doc])), pa.array(own, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, out.fieldNames())
