@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -52,12 +53,18 @@ IN_HEAD = frozenset("base link meta title style script noscript template".split(
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
+#: Lines whose sum tells where text begins and ends, and the share of the root of the page's mean sum at which it does.
+WINDOW, SURGE = 3, 1 / 10
+#: Frames whatever they hold; other frames may turn out to stand around the article.
+FIRM = FRAME - {"form", "header"}
+
+
 class Line(NamedTuple):
-    """A block's text. ``article`` numbers the outermost article or main element around it, ``parent`` the element around the block."""
+    """A block's text. ``frames`` numbers the frames around it, ``article`` the outermost article or main element, ``parent`` the element around the block."""
 
     text: str
     linked: int
-    framed: bool
+    frames: tuple[int, ...]
     heading: bool
     article: int
     parent: int
@@ -66,7 +73,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     hidden: bool
-    framed: bool
+    frames: tuple[int, ...]
     article: int
     number: int
     parent: int  # the element around the innermost block
@@ -78,7 +85,9 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open = [_Element("", False, False, 0, 0, 0)]
+        self.around_article: dict[int, tuple[int, ...]] = {}
+        self.firm: set[int] = set()
+        self._open = [_Element("", False, (), 0, 0, 0)]
         self._places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag's open elements are
         self._begun = 0
         self._text: list[str] = []
@@ -97,7 +106,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             own = self._open[-1]
-            self.lines.append(Line(text, self._linked, own.framed, self._last(HEADINGS) > 0, own.article, own.parent))
+            self.lines.append(Line(text, self._linked, own.frames, self._last(HEADINGS) > 0, own.article, own.parent))
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -119,15 +128,21 @@ class _Lines(HTMLParser):
         given = any(k == "hidden" for k, _ in attrs)
         page = tag in ("html", "body", "article", "main", "h1")
         # an article's own headline is often inside a header element
-        framed = around.framed and not (tag == "h1" and around.article)
+        frames = self.around_article[around.article] if tag == "h1" and around.article else around.frames
         self._begun += 1
+        article = around.article or (self._begun if tag in ("article", "main") else 0)
+        self.around_article.setdefault(article, frames)
+        if tag in FRAME or not page and MARKED.search(marks):
+            frames = (*frames, self._begun)
+            if tag in FIRM:
+                self.firm.add(self._begun)
         self._places[tag].append(len(self._open))
         self._open.append(
             _Element(
                 tag,
                 around.hidden or given or tag in HIDDEN,
-                framed or tag in FRAME or not page and bool(MARKED.search(marks)),
-                around.article or (self._begun if tag in ("article", "main") else 0),
+                frames,
+                article,
                 self._begun,
                 around.number if tag in BLOCKS else around.parent,
             )
@@ -154,41 +169,78 @@ class _Lines(HTMLParser):
             self._linked += len(data)
 
 
-def _stretches(lines: list[Line], weight: np.ndarray, window: int) -> list[range]:
-    """The lines from each surge of the window sums to the next dive, cut where an article element begins or ends."""
-    sums = np.convolve(weight, np.ones(window, np.int64))  # sums[i] covers the lines i - window + 1 to i
-    text_here = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
-    surges, dives = np.flatnonzero(np.diff(text_here) == 1), np.flatnonzero(np.diff(text_here) == -1)
+def _weights(page: _Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's weight, its characters outside links, and whether it is in a menu, notice or other frame and so weighs nothing.
+
+    What stands around the article is no frame, whatever it is called. The
+    article is the article or main element with the most text; on a page without
+    one, a wrapper that holds over three quarters of all text is no frame.
+    """
+    weight = np.array([max(0, len(line.text) - line.linked) for line in page.lines], np.int64)
+    in_article: Counter[int] = Counter()
+    in_frame: Counter[int] = Counter()
+    for line, n in zip(page.lines, weight.tolist(), strict=True):
+        if line.article and line.frames == page.around_article[line.article]:
+            in_article[line.article] += n
+        in_frame.update(dict.fromkeys(line.frames, n))
+    if in_article:
+        passed = set(page.around_article[max(in_article, key=in_article.__getitem__)])
+    else:
+        passed = {frame for frame, n in in_frame.items() if 4 * n > 3 * weight.sum()} - page.firm
+    framed = np.array([not passed.issuperset(line.frames) for line in page.lines], bool)
+    return np.where(framed, 0, weight), framed
+
+
+def _stretches(lines: list[Line], weight: np.ndarray, framed: np.ndarray) -> list[range]:
+    """The lines from each surge of the window sums to the next dive, cut where an article element begins or ends.
+
+    Text surges where the sum around a line reaches :data:`SURGE` of the root of
+    the page's mean sum, and dives where it falls below. The root keeps short lines
+    on pages that also have very long ones. Lines next to a dive that are as short
+    go with it; short ones at the end of an article element stay.
+    """
+    if not weight.any():
+        return []
+    sums = np.convolve(weight, np.ones(WINDOW))[WINDOW // 2 :][: len(lines)]
+    least = SURGE * np.sqrt(sums[weight > 0].mean())
+    dense = sums >= least
+    article = np.array([line.article for line in lines])
+    borders = np.flatnonzero(np.diff(dense) | (np.diff(article) != 0)) + 1
     found = []
-    for a, b in zip(surges.tolist(), dives.tolist(), strict=True):
-        b = min(b - window + 1, len(lines))  # the last line that weighs anything
-        while a > 0 and lines[a - 1].heading and not lines[a - 1].framed and lines[a - 1].article == lines[a].article:
-            a -= 1  # a headline that is a link
-        cuts = [a, *(i for i in range(a + 1, b) if lines[i].article != lines[i - 1].article), b]
-        found += [s for s in map(range, cuts, cuts[1:]) if weight[s.start : s.stop].any()]
+    for a, b in pairwise([0, *borders.tolist(), len(lines)]):
+        if not dense[a]:
+            continue
+        before = least / WINDOW if a and not dense[a - 1] else 1
+        after = least / WINDOW if b < len(lines) and not dense[b] else 1
+        text = np.flatnonzero(weight[a:b] >= 1) + a
+        text = text[np.maximum.accumulate(weight[text] >= before) & np.maximum.accumulate(weight[text][::-1] >= after)[::-1]]
+        if len(text):
+            a, b = int(text[0]), int(text[-1]) + 1
+            while a > 0 and lines[a - 1].heading and not framed[a - 1] and article[a - 1] == article[a]:
+                a -= 1  # a headline that is a link
+            found.append(range(a, b))
     return found
 
 
-def main_text(html: str | None, window: int = 3) -> str:
+def main_text(html: str | None) -> str:
     """The page's article: its blocks, in page order, joined by an empty line.
 
     Markup is stripped to one line for each block. A line weighs its characters
-    outside links, four times as much in an article element, and nothing inside
-    a menu, notice, form or other frame. The weights are summed over sliding
-    windows of ``window`` lines; the text surges where the sums leave zero and
-    dives where they return to it. The heaviest of these stretches is the
-    article's, and so are others in the same article element, under the same
-    parent, or with at least a quarter of its weight for a line; where the
-    heaviest is in an article element, the last must be in one too. Null and empty
-    pages give an empty text.
+    outside links, and nothing inside a menu, notice, form or other frame. The
+    weights are summed over sliding windows; text lies between the points where
+    these sums surge and dive, measured by the page's own mean. The heaviest of
+    these stretches is the article's (an article element counts as a whole, four
+    times). So are others in the same article element or, on a page without one,
+    under the same parent or with at least a quarter of its weight for a line.
+    Null and empty pages give an empty text.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     lines = parser.lines
-    weight = np.array([0 if x.framed else max(0, len(x.text) - x.linked) * (4 if x.article else 1) for x in lines], np.int64)
-    stretches = _stretches(lines, weight, window) if lines else []
+    weight, framed = _weights(parser)
+    stretches = _stretches(lines, weight, framed)
     if not stretches:
         return ""
     sums = [int(weight[s.start : s.stop].sum()) for s in stretches]
@@ -196,18 +248,16 @@ def main_text(html: str | None, window: int = 3) -> str:
     articles = [lines[s.start].article for s in stretches]
     whole: Counter[int] = Counter()
     for article, n in zip(articles, sums, strict=True):
-        whole[article] += n
+        whole[article] += 4 * n
     best = max(range(len(sums)), key=lambda k: whole[articles[k]] if articles[k] else sums[k])
     parents = {lines[i].parent for i in stretches[best] if weight[i]}
 
     def belongs(k: int) -> bool:
-        if articles[best] and articles[k] == articles[best]:
-            return True
-        if articles[best] and not articles[k]:
-            return False
-        return 4 * density[k] >= density[best] or any(lines[i].parent in parents for i in stretches[k] if weight[i])
+        if articles[best]:
+            return articles[k] == articles[best]
+        return k == best or 4 * density[k] >= density[best] or any(lines[i].parent in parents for i in stretches[k] if weight[i])
 
-    return "\n\n".join(lines[i].text for k, s in enumerate(stretches) if k == best or belongs(k) for i in s if not lines[i].framed)
+    return "\n\n".join(lines[i].text for k, s in enumerate(stretches) if belongs(k) for i in s if not framed[i])
 
 
 def extract_main_text(pages: DataFrame, into: str, html: str = "html") -> DataFrame:

@@ -77,6 +77,29 @@ def test_an_advert_does_not_split_a_text():
     assert main_text(page).split("\n\n")[5] == "The end." and main_text(page).count("\n\n") == 10
 
 
+@pytest.mark.parametrize("mark", ["page has-sidebar", "no-sidebar", "with-header", "page-header-fixed", "search-result"])
+def test_what_stands_around_the_article_is_no_frame(mark):
+    article = f"<h1>Title</h1>{SENTENCES}{ADVERT}<p>The end.</p>"
+    for page in (f"<article>{article}</article>", f"<form><div>{article}</div></form>"):
+        text = main_text(f'<body><nav>Home</nav><div class="{mark}">{page}<aside>More</aside></div><footer>Imprint</footer>')
+        assert text.split("\n\n")[0] == "Title" and text.split("\n\n")[-1] == "The end." and text.count("\n\n") == 6
+
+
+def test_long_comments_stay_out_beside_an_article():
+    comment = f"<article class=comment>{SENTENCES}</article>"
+    page = f"<body><main><h1>Title</h1><p>Short news.</p><section class=comments>{comment * 3}</section></main>"
+    assert main_text(page) == "Title\n\nShort news."
+
+
+def test_the_sums_remove_an_unmarked_list_inside_the_article():
+    pages = "".join(f"<li><a href=/{k}>Page {k} of the story</a></li>" if k % 4 else "<li>.</li>" for k in range(24))
+    long = f"<p>{'A sentence of a long paragraph. ' * 20}</p>" * 5
+    text = main_text(f"<body><article><h1>Title</h1>{long}<ul>{pages}</ul>{long}<p>End.</p></article>")
+    assert "Page" not in text and "\n\n.\n\n" not in text and text.count("A sentence") == 200 and text.startswith("Title") and text.endswith("\n\nEnd.")
+    short = "".join(f"<p>No. {k}</p>" for k in range(24))  # short lines of text are kept
+    assert main_text(f"<body><article>{SENTENCES}{short}{SENTENCES}</article>").count("No.") == 24
+
+
 def test_pages_with_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "x", "<p>é</p>"), (None, "x", None)], "page_id long, text string, html string")
     assert [(r.found.text, r.found.n_chars, r.text) for r in extract_main_text(pages, "found").collect()] == [("é", 1, "x"), ("", 0, "x")]
