@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.llm.characters import code_chunks, small_batches, sum_by_text, word_ngrams
 from claimrisk.llm.storage import load, with_text_results
+from claimrisk.llm.toxicity import labelled_sample
 
 ORDERS, BITS = (1, 2, 3), 16
 
@@ -77,18 +78,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str, text: st
     return with_text_results(docs, text, into, "lang_pred string, score double", compute)
 
 
-def document_language(spark: SparkSession, tables_dir: str, training_docs: int = 20_000) -> DataFrame:
+def document_language(spark: SparkSession, tables_dir: str, training_docs: int = 5000) -> DataFrame:
     """The language of every document; documents whose id hashes to a certain third are never learnt from.
 
-    ``training_docs`` bounds the rows that the model is fitted on; they are
-    picked by the hash of their id from the whole table.
+    ``training_docs`` bounds the documents of each language that the model is
+    fitted on, so that rare languages are learnt too; they are picked by the hash of
+    their id from the whole table.
     """
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     docs = load(spark, tables_dir, "documents").select(
         "doc_id", "text", "lang", F.coalesce(remainder == 1, F.lit(False)).alias("held_out")
     )
     open_docs = docs.filter("NOT held_out AND lang IS NOT NULL")
-    share = min(1.0, training_docs / max(1, open_docs.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    model = fit_languages(open_docs.filter(draw < share))
+    model = fit_languages(labelled_sample(open_docs, "lang", F.col("doc_id"), training_docs))
     return identify_language(docs.drop("lang"), model, "result").select("doc_id", "held_out", "result.lang_pred", "result.score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,9 @@ def mix_sources(
     cycle = max(cycle, 2 * len(targets))
     shares = whole_shares(targets, cycle)
     slots = pfair_cycle(shares)
-    timed = [(s, w, shares[s], block_chars * cycle * w / shares[s], slots[s]) for s, w in targets.items()]
-    schedule = docs.sparkSession.createDataFrame(timed, f"`{name}` string, weight double, share long, chars double, slots array<int>")
+    timed = [{"source": s, "weight": w, "share": shares[s], "chars": block_chars * cycle * w / shares[s], "slots": slots[s]} for s, w in targets.items()]
+    fields = "array<struct<source: string, weight: double, share: long, chars: double, slots: array<int>>>"
+    schedule = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(timed)), fields)))
 
     # a large source is summed up in shards, each of which one task can order
     shards = max(1, -(-sum(n for *_, n in totals) // shard_rows))
@@ -115,7 +117,7 @@ def mix_sources(
         .join(starts, [name, shard])
         .withColumn(place, F.col(place) + F.col(before))
         # as many slots as a cycle has, and a row for each source
-        .join(F.broadcast(schedule.select(name, F.struct("weight", "share", "chars", "slots").alias(own))), name)
+        .join(F.broadcast(schedule.select(F.col("source").alias(name), F.struct("weight", "share", "chars", "slots").alias(own))), name)
     )
     block, share = F.floor(F.col(place) / F.col(f"{own}.chars")), F.col(f"{own}.share")
     turn = F.floor(block / share)

@@ -77,11 +77,12 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], window: int = 16, st
     """Train embeddings and softmax jointly in turns of ``steps``, then calibrate the peak window's log-odds.
 
     One text in five is kept from training for the calibration. A sample
-    without both labels gives a model that scores every text alike.
+    without both labels gives a model that scores every text alike, as not toxic
+    if it has no label at all.
     """
     y = np.asarray(toxic, np.int64)
     if len(set(toxic)) < 2:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0 if not toxic else (-4.0 if y[0] == 0 else 4.0))
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 4.0 if 1 in toxic else -4.0)
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
     out = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32)
