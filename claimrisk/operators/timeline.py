@@ -9,7 +9,7 @@ change number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,22 +33,36 @@ def claim_versions(claims: DataFrame, updates: DataFrame) -> DataFrame:
     return versions(claims, F.lit(None).cast("long")).union(versions(updates, F.col("update_id")))
 
 
-def with_greatest_so_far(rows: DataFrame, key: str, order_by: Sequence[str], value: str, out: str) -> DataFrame:
-    """Append ``out``: the greatest ``value`` among the rows of the same key up to this one in order.
+def _so_far(
+    rows: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str], gather: Callable[[str], Column], merge: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Replace each of ``values`` by what ``gather`` makes of it over the rows of the same key up to this one in order.
 
     Linear in the rows, and even when one key holds most of them: rows are
     dealt to tasks by ranges of (key, order), so a large key is spread over many.
     Only keys that reach over the border of two ranges carry something from one
-    to the next, at most one for each range, and that table is broadcast.
+    to the next, at most one row for each range, and that table is broadcast.
+    ``merge`` joins what was carried to what the range itself holds.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     dealt = rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
-    in_range = dealt.groupBy(key, "_range").agg(F.max(value).alias("_best"))
-    earlier_ranges = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = in_range.select(key, "_range", F.max("_best").over(earlier_ranges).alias("_carried")).where("_carried IS NOT NULL")
-    so_far = Window.partitionBy(key, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = dealt.withColumn(out, F.max(value).over(so_far)).join(F.broadcast(carried), [key, "_range"], "left")
-    return joined.select(*rows.columns, F.greatest(out, "_carried").alias(out))
+    in_range = dealt.groupBy(key, "_range").agg(*(gather(v).alias(v) for v in values))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = in_range.select(key, "_range", F.count(F.lit(1)).over(earlier).alias("_ranges"), *(gather(v).over(earlier).alias(f"_carried_{v}") for v in values))
+    here = Window.partitionBy(key, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = dealt.withColumns({f"_here_{v}": gather(v).over(here) for v in values})
+    joined = found.join(F.broadcast(carried.where("_ranges > 0")), [key, "_range"], "left")
+    return joined.select(*(merge(F.col(f"_here_{c}"), F.col(f"_carried_{c}")).alias(c) if c in values else c for c in rows.columns))
+
+
+def greatest_so_far(rows: DataFrame, key: str, order_by: Sequence[str], value: str) -> DataFrame:
+    """Replace ``value`` by the greatest among the rows of the same key up to this one in order."""
+    return _so_far(rows, key, order_by, [value], F.max, F.greatest)
+
+
+def totals_so_far(rows: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the rows of the same key up to this one in order; nulls count as 0."""
+    return _so_far(rows, key, order_by, values, F.sum, lambda here, carried: F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0)))
 
 
 def as_of(moments: DataFrame, versions: DataFrame, at: str, out: str, key: str = "claim_id") -> DataFrame:
@@ -60,5 +74,5 @@ def as_of(moments: DataFrame, versions: DataFrame, at: str, out: str, key: str =
     asked = F.struct(*moments.columns)
     events = versions.select(F.col(key).alias("_key"), F.col("updated_at").alias("_at"), F.lit(0).alias("_asks"), "version", F.lit(None).cast(moments.select(asked).schema[0].dataType).alias("_asked"))
     events = events.union(moments.select(key, at, F.lit(1), F.lit(None).cast(versions.schema["version"].dataType), asked))
-    found = with_greatest_so_far(events, "_key", ["_at", "_asks"], "version", "_latest")
-    return found.where("_asks = 1").select("_asked.*", F.col("_latest").alias(out))
+    found = greatest_so_far(events, "_key", ["_at", "_asks"], "version")
+    return found.where("_asks = 1").select("_asked.*", F.col("version").alias(out))

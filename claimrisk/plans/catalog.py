@@ -14,6 +14,7 @@ from claimrisk.plans import (
     model_jobs,
     pattern_jobs,
     report_jobs,
+    reserve_jobs,
     score_jobs,
     selection_jobs,
     store_jobs,
@@ -116,10 +117,14 @@ JOBS: dict[str, Job] = {
     "store_credibility": store_jobs.store_credibility,
     "incident_clusters": store_jobs.incident_clusters,
     "daily_segment_sketches": store_jobs.daily_segment_sketches,
+    "store_history_features": store_jobs.store_history_features,
+    "open_reserve_risk": reserve_jobs.open_reserve_risk,
     "prediction_intervals": insight_jobs.prediction_intervals,
     "age_type_interaction": insight_jobs.age_type_interaction,
     "narrative_severity": insight_jobs.narrative_severity,
+    "fnol_score_reasons": insight_jobs.fnol_score_reasons,
     # tracking
+    "training_drift": tracking_jobs.training_drift,
     "run_leaderboard": tracking_jobs.run_leaderboard,
     "experiment_summary": tracking_jobs.experiment_summary,
     "latest_model_version": tracking_jobs.latest_model_version,

@@ -317,7 +317,8 @@ def publish_and_score(spark: SparkSession, tables_dir: str, registry_root: str |
     return reg.score(raw, name, version).select("claim_id", "prediction")
 
 
-def _open_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+def open_claims_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct open claims with what the severity models read and their reserve."""
     open_rows = load(spark, tables_dir, "claims").where(F.col("total_claim_cost").isNull())
     return distinct_claims(open_rows, [*(c for c, _ in RAW_INPUTS), "initial_reserve"])
 
@@ -332,7 +333,7 @@ def fnol_batch_scoring(spark: SparkSession, tables_dir: str, registry_root: str
     root = target or new_work_dir(spark, "fnol_batch")
     reg = Registry(spark, registry_root or registry_dir(spark))
     ensure_published_gbt(spark, tables_dir, reg)
-    open_claims = _open_claims(spark, tables_dir)
+    open_claims = open_claims_to_score(spark, tables_dir)
     write_table(
         open_claims.where(F.col("store_age_years").isNull()).select(
             "claim_id", F.lit("age_null").alias("reason")
@@ -357,7 +358,7 @@ def open_claims_reserve_gap(spark: SparkSession, tables_dir: str, registry_root:
     """Predicted ultimate cost against initial reserves of open claims, per brand."""
     reg = Registry(spark, registry_root or registry_dir(spark))
     ensure_published_gbt(spark, tables_dir, reg)
-    o = _open_claims(spark, tables_dir).where(
+    o = open_claims_to_score(spark, tables_dir).where(
         F.col("initial_reserve").isNotNull() & F.col("store_age_years").isNotNull()
     )
     scored = score_raw(reg, o)

@@ -1,10 +1,11 @@
-"""Jobs per restaurant: credible mean costs, runs of incidents, and summaries that count restaurants in any period."""
+"""Jobs per restaurant: credible mean costs, runs of incidents, recent history, and summaries that count restaurants in any period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimrisk.operators.timeline import totals_so_far
 from claimrisk.session import new_work_dir
 from claimrisk.sources.tables import distinct_claims, load, write_table
 
@@ -89,6 +90,54 @@ SELECT store_id, min(d) AS first_incident, max(d) AS last_incident, count(*) AS
 FROM r GROUP BY store_id, run
 """
 
+# ------------------------------------------------------------- recent history
+
+
+def store_history_features(spark: SparkSession, tables_dir: str, days: int = 365) -> DataFrame:
+    """Each claim's restaurant as it was known when the claim was reported: claims and settled costs of the ``days`` before.
+
+    A model that learns from these columns sees nothing that was unknown at first
+    notice. Each claim asks for its restaurant's running totals at the end and at
+    the start of its period; their difference is what happened in between. So the
+    work is linear in the claims, also for a restaurant with very many.
+    Costs are added as decimals, so that the difference is exact.
+    """
+    claims = distinct_claims(load(spark, tables_dir, "claims"), ["store_id", "reported_at", "updated_at", "total_claim_cost"])
+    cost, settled = F.coalesce(F.col("total_claim_cost").cast("decimal(20,6)"), F.lit(0)), F.col("total_claim_cost").isNotNull().cast("long")
+    end = F.col("reported_at")
+    start = end - F.make_dt_interval(F.lit(days))
+    own = F.col("updated_at").between(start, end) & (F.col("updated_at") < end)  # settled before it was reported
+
+    def event(at: Column, asks: int, n: Column | None = None, n_settled: Column | None = None, total: Column | None = None) -> Column:
+        amounts = {"claims": (n, "long"), "settled": (n_settled, "long"), "cost": (total, "decimal(20,6)")}
+        return F.struct(at.alias("at"), F.lit(asks).alias("asks"), *((F.lit(0) if v is None else v).cast(t).alias(c) for c, (v, t) in amounts.items()))
+
+    events = claims.select(
+        "claim_id",
+        "store_id",
+        F.when(own, settled).otherwise(0).alias("own_settled"),
+        F.when(own, cost).otherwise(0).alias("own_cost"),
+        F.inline(F.array(event(end, 0, n=F.lit(1)), event(F.col("updated_at"), 0, n_settled=settled, total=cost), event(start, -1), event(end, 1))),
+    )
+    # what happens at the very moment comes after the question, so it doesn't count at the end, but does at the start
+    in_order = events.withColumn("happens", (F.col("asks") == 0).cast("int"))
+    known = totals_so_far(in_order, "store_id", ["at", "happens", "claim_id"], ["claims", "settled", "cost"]).where("asks <> 0")
+    sums = known.groupBy("claim_id", "store_id").agg(
+        F.sum(F.col("asks") * F.col("claims")).alias("prior_claims"),
+        (F.sum(F.col("asks") * F.col("settled")) - F.max("own_settled")).alias("prior_settled"),
+        (F.sum(F.col("asks") * F.col("cost")) - F.max("own_cost")).cast("double").alias("cost"),
+    )
+    return sums.select("claim_id", "store_id", "prior_claims", "prior_settled", F.when(F.col("prior_settled") > 0, F.col("cost") / F.col("prior_settled")).alias("prior_mean_cost"))
+
+
+STORE_HISTORY_FEATURES_SQL = """
+WITH c AS (SELECT DISTINCT claim_id, store_id, reported_at AS t, updated_at AS u, total_claim_cost AS y FROM claims)
+SELECT a.claim_id, a.store_id, count(*) FILTER (WHERE b.t >= a.t - INTERVAL 365 DAY AND b.t < a.t) AS prior_claims,
+       count(b.y) FILTER (WHERE b.u >= a.t - INTERVAL 365 DAY AND b.u < a.t) AS prior_settled,
+       avg(b.y) FILTER (WHERE b.u >= a.t - INTERVAL 365 DAY AND b.u < a.t) AS prior_mean_cost
+FROM c a LEFT JOIN c b ON a.store_id = b.store_id AND a.claim_id <> b.claim_id GROUP BY ALL
+"""
+
 # ------------------------------------------------------------- mergeable summaries
 
 # 2^14 registers: a standard error of 0.8 %, also after merging.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimrisk.sources.tables import distinct_by_key, load
+from claimrisk.functions.calendar import weekend_flag, winter_flag
+from claimrisk.sources.tables import distinct_by_key, distinct_claims, load
 
 
 def _runs(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
@@ -140,3 +141,67 @@ SELECT e.model_name, e.version, e.c.name AS column_name, e.c.type AS expected_ty
             WHEN a.actual_type = e.c.type THEN 'ok' ELSE 'type_mismatch' END AS status
 FROM e LEFT JOIN a ON a.column_name = e.c.name
 """
+
+
+# ------------------------------------------------------------- drift
+
+AGE_BAND_YEARS = 5
+
+
+def training_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the claims since each production model's registration differ from those before, per model feature and value.
+
+    ``drift`` is the population stability index of the feature: 0 if both groups
+    have equal shares, and by a common rule worth a retraining above 0.25. Claims are
+    counted once for all models, by the registrations that lie before them.
+    """
+    versions = load(spark, tables_dir, "model_versions").where("stage = 'Production'")
+    current = versions.groupBy("model_name").agg(F.max_by("registered_at", "version").alias("since")).collect()  # a row for each model
+    if not current:
+        return spark.createDataFrame([], "model_name string, feature string, value string, claims_before bigint, claims_since bigint, drift double")
+    moments = sorted({r["since"] for r in current})
+    age_band = (F.floor(F.col("store_age_years") / AGE_BAND_YEARS) * AGE_BAND_YEARS).cast("string")
+    features = {
+        "brand": F.col("brand"),
+        "region": F.col("region"),
+        "claim_type": F.col("claim_type"),
+        "store_age_years": age_band,
+        "is_weekend": weekend_flag("incident_date").cast("string"),
+        "is_winter": winter_flag("incident_date").cast("string"),
+    }
+    registered = sum(((F.col("reported_at") >= F.lit(m).cast("timestamp_ntz")).cast("int") for m in moments), F.lit(0))
+    claims = distinct_claims(load(spark, tables_dir, "claims"), ["brand", "region", "claim_type", "store_age_years", "incident_date", "reported_at"])
+    alike = claims.select(registered.alias("registered"), *(v.alias(c) for c, v in features.items())).groupBy("registered", *features).count()
+    values = alike.select("registered", "count", F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in features))))
+    by_value = values.groupBy("feature", "value", "registered").agg(F.sum("count").alias("n"))
+    models = F.array(*(F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(moments.index(r["since"])).alias("own")) for r in current))
+    is_since = F.col("registered") > F.col("own")
+    counts = by_value.select("*", F.inline(models)).groupBy("model_name", "feature", "value").agg(
+        F.sum(F.when(is_since, 0).otherwise(F.col("n"))).alias("claims_before"), F.sum(F.when(is_since, F.col("n")).otherwise(0)).alias("claims_since")
+    )
+    whole = Window.partitionBy("model_name", "feature")
+
+    def share(n: str) -> Column:
+        return (F.col(n) + 0.5) / (F.sum(n).over(whole) + 0.5 * F.count(F.lit(1)).over(whole))
+
+    shares = counts.withColumns({"p": share("claims_before"), "q": share("claims_since")})
+    drift = F.sum((F.col("q") - F.col("p")) * F.ln(F.col("q") / F.col("p"))).over(whole)
+    return shares.select("model_name", "feature", "value", "claims_before", "claims_since", drift.alias("drift"))
+
+
+TRAINING_DRIFT_SQL = """
+WITH m AS (SELECT model_name, max_by(registered_at, version) AS since FROM model_versions WHERE stage = 'Production' GROUP BY model_name),
+c AS (SELECT DISTINCT claim_id, brand, region, claim_type, store_age_years AS age, incident_date AS d, reported_at FROM claims),
+v AS (SELECT reported_at, 'brand' AS feature, brand AS value FROM c
+      UNION ALL SELECT reported_at, 'region', region FROM c
+      UNION ALL SELECT reported_at, 'claim_type', claim_type FROM c
+      UNION ALL SELECT reported_at, 'store_age_years', CAST(CAST(floor(age / 5) * 5 AS INTEGER) AS VARCHAR) FROM c
+      UNION ALL SELECT reported_at, 'is_weekend', CASE WHEN dayofweek(d) IN (0, 6) THEN '1' ELSE '0' END FROM c
+      UNION ALL SELECT reported_at, 'is_winter', CASE WHEN month(d) IN (12, 1, 2, 3) THEN '1' ELSE '0' END FROM c),
+n AS (SELECT model_name, feature, value, count(*) FILTER (WHERE reported_at < since) AS b, count(*) FILTER (WHERE reported_at >= since) AS s
+      FROM v, m GROUP BY ALL),
+p AS (SELECT *, (b + 0.5) / (sum(b) OVER w + 0.5 * count(*) OVER w) AS p, (s + 0.5) / (sum(s) OVER w + 0.5 * count(*) OVER w) AS q
+      FROM n WINDOW w AS (PARTITION BY model_name, feature))
+SELECT model_name, feature, value, b AS claims_before, s AS claims_since,
+       sum((q - p) * ln(q / p)) OVER (PARTITION BY model_name, feature) AS drift FROM p
+"""

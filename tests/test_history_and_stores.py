@@ -13,7 +13,7 @@ from claimrisk.functions.draws import uniform
 from claimrisk.models.severity import NothingToLearnError
 from claimrisk.operators.scoring import POISSON_STEPS, bootstrap_differences
 from claimrisk.operators.timeline import as_of, claim_versions
-from claimrisk.plans import feature_jobs, history_jobs, insight_jobs, model_jobs, selection_jobs, store_jobs
+from claimrisk.plans import feature_jobs, history_jobs, insight_jobs, model_jobs, reserve_jobs, selection_jobs, store_jobs
 from claimrisk.session import new_work_dir, registry_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
 from claimrisk.sources.tables import distinct_claims, load
@@ -203,6 +203,55 @@ def test_bounds_without_enough_calibration_rows(spark):
     assert {(r.lower, r.upper) for r in insight_jobs.conformal_bounds(more).collect()} == {(2.0, 18.0), (0.0, 13.0)}
 
 
+def test_the_reason_for_a_score_is_the_attribute_that_sets_the_cost(spark):
+    """A score made up for the test: old restaurants cost more, burns twice as much there."""
+    rows = [claim(i, claim_type=["Burn", "Slip", "Slip"][i % 3], store_age_years=[3, 30, 3, 3][i % 4], region=None if i % 5 == 0 else "Ontario") for i in range(60)]
+
+    def score(df):
+        old = F.col("store_age_years") * 10.0
+        return df.withColumn("prediction", F.when(F.col("claim_type") == "Burn", 2 * old).otherwise(old) + F.dayofweek("incident_date").isin(1, 7).cast("int"))
+
+    got = insight_jobs.score_reasons(spark.createDataFrame(rows + rows[:9], CLAIMS_SCHEMA).distinct(), score).toPandas().set_index("claim_id")
+    assert len(got) == 60 and set(got.base_cost) == {30.0}
+    effects = list(insight_jobs.EFFECTS.values())
+    assert np.allclose(got.base_cost + got[effects].sum(axis=1), got.prediction)
+    assert (got[["brand_effect", "region_effect", "weekend_effect", "winter_effect"]].abs() < 1e-9).all(axis=None)
+    # 600 for an old restaurant's burn: the age adds 270 before the type and 540 after it, the type 30 or 300
+    assert list(got.loc[9, ["prediction", "store_age_effect", "claim_type_effect"]]) == pytest.approx([600, 405, 165])
+
+
+def test_scored_claims_are_explained_by_the_published_model(spark, small_dir):
+    root = new_work_dir(spark, "registry")
+    scored = model_jobs.fnol_batch_scoring(spark, small_dir, root).toPandas().set_index("claim_id").prediction
+    reasons = insight_jobs.fnol_score_reasons(spark, small_dir, root).toPandas().set_index("claim_id")
+    assert len(reasons) == len(scored) and np.allclose(reasons.prediction, scored[reasons.index])
+    assert np.allclose(reasons.base_cost + reasons[list(insight_jobs.EFFECTS.values())].sum(axis=1), reasons.prediction)
+
+
+def test_history_knows_nothing_later_and_leaves_the_claim_itself_out(spark, tables):
+    day = dt.timedelta(days=1)
+    path = tables(
+        [
+            claim(1, reported_at=DAY, updated_at=DAY + 5 * day, total_claim_cost=10.0),
+            claim(2, reported_at=DAY + 5 * day, updated_at=DAY, total_claim_cost=40.0),  # settled before its report
+            claim(3, reported_at=DAY + 365 * day, updated_at=DAY + 400 * day),
+            claim(4, reported_at=DAY + 366 * day, updated_at=DAY + 366 * day, total_claim_cost=0.0),
+            claim(5, store_id=2, reported_at=DAY + 366 * day, updated_at=DAY, total_claim_cost=1.0),
+        ]
+    )
+    got = {r.claim_id: tuple(r)[2:] for r in store_jobs.store_history_features(spark, path).collect()}
+    assert got == {1: (0, 0, None), 2: (1, 0, None), 3: (2, 2, 25.0), 4: (2, 1, 10.0), 5: (0, 0, None)}
+
+
+def test_reserve_risk_of_types_without_settled_claims(spark, tables):
+    settled = [claim(i, claim_type="Slip", total_claim_cost=200.0) for i in range(3)]
+    waiting = [claim(10, claim_type="Burn"), claim(11, claim_type=None), claim(12, claim_type="Slip"), claim(13, initial_reserve=0.0)]
+    got = reserve_jobs.open_reserve_risk(spark, tables(settled + waiting)).collect()
+    assert [tuple(r) for r in got] == [(c, 300.0, 600.0, 300.0) for c in (50, 75, 90, 95, 99)]
+    assert {tuple(r)[1:] for r in reserve_jobs.open_reserve_risk(spark, tables(settled)).collect()} == {(0.0, 0.0, 0.0)}
+    assert {tuple(r)[1:] for r in reserve_jobs.open_reserve_risk(spark, tables(waiting)).collect()} == {(300.0, None, None)}
+
+
 def test_models_without_any_cost_stop_with_one_clear_error(spark, tables):
     path = tables([claim(i) for i in range(20)])
     for job in (model_jobs.severity_bakeoff, selection_jobs.litigation_propensity, selection_jobs.severity_tuning):
