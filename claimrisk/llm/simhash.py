@@ -53,16 +53,18 @@ def with_fingerprint(docs: DataFrame, into: str, text: str = "text", words: int
 def near_fingerprints(fingerprints: DataFrame, bits: int, shard: int = 16_384, sample: int = 1 << 17) -> DataFrame:
     """Connect distinct ``fingerprint`` values at most ``bits`` bits apart: (fingerprint, root).
 
-    Only values with a partner are returned. A vantage-point tree, grown on at
-    most ``sample`` values, deals all values into shards of about ``shard``;
-    those near a shard's boundary are also searched in the one across it.
+    Only values with a partner are returned. A vantage-point tree deals all
+    values into shards of about ``shard``, however many there are; those near a
+    shard's boundary are also searched in the one across it. The tree's upper
+    levels are measured on at most ``sample`` values.
     """
     values = fingerprints.select("fingerprint")
     n = values.count()
-    depth = min(max(0, math.ceil(math.log(max(1.0, n / shard), 5 / 3))), int(math.log2(sample)) - 3)
-    picked = values.orderBy(F.xxhash64("fingerprint")).limit(min(sample, 64 << depth)) if depth else values.limit(0)
+    depth = max(0, math.ceil(math.log(max(1.0, n / shard), 5 / 3)))
+    measured = min(depth, int(math.log2(sample)) - 3)
+    picked = values.orderBy(F.xxhash64("fingerprint")).limit(min(sample, 64 << measured)) if depth else values.limit(0)
     tree = values.sparkSession.sparkContext.broadcast(
-        build_tree(np.array([r[0] for r in picked.collect()], np.int64).view(np.uint64), depth)
+        build_tree(np.array([r[0] for r in picked.collect()], np.int64).view(np.uint64), depth, measured)
     )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

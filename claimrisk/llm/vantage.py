@@ -11,6 +11,8 @@ class VantageTree(NamedTuple):
     """A complete binary tree: node i has the children 2i + 1 and 2i + 2.
 
     Fingerprints within ``radius[i]`` bits of ``point[i]`` lie left, others right.
+    The tree may be deeper than its arrays: a node further down has a point made
+    from its number, and the radius of its last ancestor in them.
     """
 
     point: np.ndarray
@@ -22,10 +24,11 @@ def distance(fingerprints: np.ndarray, point: np.uint64) -> np.ndarray:
     return np.bitwise_count(fingerprints ^ point).astype(np.int16)
 
 
-def build_tree(sample: np.ndarray, depth: int, seed: int = 5) -> VantageTree:
-    """A tree of ``depth`` levels whose radii halve ``sample`` at each node."""
+def build_tree(sample: np.ndarray, depth: int, measured: int | None = None, seed: int = 5) -> VantageTree:
+    """A tree of ``depth`` levels; the radii of the first ``measured`` (all by default) halve ``sample`` at each node."""
     rng = np.random.default_rng(seed)
-    point, radius = np.zeros((1 << depth) - 1, np.uint64), np.full((1 << depth) - 1, 64, np.int16)
+    nodes = (1 << (depth if measured is None else min(depth, measured))) - 1
+    point, radius = np.zeros(nodes, np.uint64), np.full(nodes, 64, np.int16)
     parts = {0: sample}
     for node in range(len(point)):
         part = parts.pop(node)
@@ -39,6 +42,13 @@ def build_tree(sample: np.ndarray, depth: int, seed: int = 5) -> VantageTree:
     return VantageTree(point, radius, depth)
 
 
+def made_points(nodes: np.ndarray) -> np.ndarray:
+    """A fingerprint for each node number, with bits as good as random."""
+    mixed = (nodes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def route(tree: VantageTree, fingerprints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, leaf) for every leaf in which a fingerprint has to be compared.
 
@@ -48,11 +58,16 @@ def route(tree: VantageTree, fingerprints: np.ndarray, bits: int) -> tuple[np.nd
     fingerprints go right as well, and every pair meets in some leaf.
     """
     row, node = np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64)
-    for _ in range(tree.depth):
-        far, radius = np.bitwise_count(fingerprints[row] ^ tree.point[node]).astype(np.int16), tree.radius[node]
+    measured = len(tree.point).bit_length()
+    for level in range(tree.depth):
+        if level < measured:
+            point, radius = tree.point[node], tree.radius[node]
+        else:
+            point, radius = made_points(node), tree.radius[((node + 1) >> (level - measured + 1)) - 1]
+        far = np.bitwise_count(fingerprints[row] ^ point).astype(np.int16)
         left, right = far <= radius, far > radius - bits
         row, node = np.concatenate((row[left], row[right])), np.concatenate((2 * node[left] + 1, 2 * node[right] + 2))
-    return row, node - len(tree.point)
+    return row, node - ((1 << tree.depth) - 1)
 
 
 def linked(fingerprints: np.ndarray, bits: int, leaf: int = 1024, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:

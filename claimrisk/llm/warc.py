@@ -11,7 +11,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,8 +105,8 @@ def _member(file: BinaryIO, start: int) -> tuple[bytes, int] | None:
     return b"".join(parts), start + read - len(unpacker.unused_data)
 
 
-def scan_range(file: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
-    """(position, record) of each record that begins from ``start`` to before ``stop``.
+def scan_range(file: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, int, bytes]]:
+    """(position, position after it, record) of each record that begins from ``start`` to before ``stop``.
 
     The first is found by looking for gzip's magic bytes, which may also occur
     in compressed data: a candidate counts if a WARC header decodes from it.
@@ -116,7 +116,7 @@ def scan_range(file: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, byt
     while at < stop:
         found = _member(file, at)
         if found:
-            yield at, found[0]
+            yield at, found[1], found[0]
             at = found[1]
             continue
         at += 1
@@ -155,16 +155,43 @@ def _parsed(archive: str, position: int, record: bytes) -> dict:
     }
 
 
-def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, max_tasks: int = 20_000) -> DataFrame:
+def _past_records(ranges: DataFrame, name: str = "archive-ranges") -> DataFrame:
+    """``ranges`` with each ``begin`` moved behind the records that begin in earlier ranges of the archive.
+
+    Whatever looks like a record inside another one ends before that one does, so
+    the greatest end seen so far is always the end of a real record.
+    """
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = []
+            for row in batch.to_pylist():
+                store, path = _shared(row["archive"])
+                with store.open_input_file(path) as file:
+                    ends.append(max((end for _, end, _ in scan_range(file, row["begin"], row["stop"])), default=0))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends, pa.int64())], [*batch.schema.names, "reach"])
+
+    reached = materialise(ranges.mapInArrow(reach, "archive string, begin long, stop long, reach long"), name)
+    earlier = Window.partitionBy("archive").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest("begin", F.max("reach").over(earlier))
+    return reached.select("archive", begin.alias("begin"), "stop").where("begin < stop")
+
+
+def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, max_tasks: int = 20_000, nested: bool = True) -> DataFrame:
     """The records of ``archives`` (archive, bytes), one row each.
 
     Each archive is cut into ranges of ``split_bytes``, which up to ``max_tasks``
     tasks read apart from each other; a record belongs to the range that it begins in. Digest
     and length are those of the full payload: computed for stored payloads,
     taken from the headers for revisits, whose payload is null.
+
+    A record may hold another archive as it is, whose records a range that begins
+    there would take for its own. So a first pass finds where records end. Without
+    ``nested`` it is left out, for archives known to hold no such record.
     """
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
-    ranges = archives.filter("bytes > 0").select("archive", "bytes", starts.alias("start"))
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
+    ranges = archives.filter("bytes > 0").select("archive", "bytes", start.alias("begin"))
+    ranges = ranges.select("archive", "begin", F.least(F.col("begin") + split_bytes, "bytes").alias("stop"))
 
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
 
@@ -174,7 +201,7 @@ def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, max_tasks: int =
                 store, path = _shared(row["archive"])
                 with store.open_input_file(path) as file:
                     rows, size = [], 0
-                    for position, record in scan_range(file, row["start"], min(row["start"] + split_bytes, row["bytes"])):
+                    for position, _, record in scan_range(file, row["begin"], row["stop"]):
                         rows.append(_parsed(row["archive"], position, record))
                         size += len(record)
                         if size > 8 * READ:
@@ -184,7 +211,9 @@ def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, max_tasks: int =
 
     # a stated number of tasks: ranges are tiny rows, which Spark would otherwise put in one task
     tasks = min(max(1, ranges.count()), max_tasks)
-    return ranges.repartition(tasks, "archive", "start").mapInArrow(read, RECORD)
+    if nested:
+        ranges = _past_records(ranges.repartition(tasks, "archive", "begin"))
+    return ranges.repartition(tasks, "archive", "begin").mapInArrow(read, RECORD)
 
 
 def _page_urn(page_id: str) -> Column:
@@ -231,7 +260,8 @@ def archive_pages(pages: DataFrame, name: str, min_revisit_bytes: int = 0, salts
 
 def page_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and state each record's payload and kind."""
-    records = read_warc(archive_pages(load(spark, tables_dir, "pages"), "page-archive"))
+    # pages are UTF-8 text, in which the bytes that begin a gzip member can't occur
+    records = read_warc(archive_pages(load(spark, tables_dir, "pages"), "page-archive"), nested=False)
     return records.select(
         _urn_page("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),

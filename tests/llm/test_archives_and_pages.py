@@ -37,10 +37,26 @@ def test_magic_bytes_inside_a_record_begin_none():
     member = packer.compress(_record("urn:x", "u", inner * 50, None)) + packer.flush()
     file = io.BytesIO(member * 3)
     for step in (7, 100, len(member), 10 * len(member)):
-        found = [at for start in range(0, len(member) * 3, step) for at, _ in scan_range(file, start, min(start + step, len(member) * 3))]
+        found = [at for start in range(0, len(member) * 3, step) for at, *_ in scan_range(file, start, min(start + step, len(member) * 3))]
         assert found == [0, len(member), 2 * len(member)]
 
 
+@pytest.mark.parametrize("split", [300, 1000, 1 << 20])
+def test_an_archive_inside_a_record_adds_no_records(spark, tmp_path, split):
+    import zlib
+
+    def member(record: bytes, level: int) -> bytes:
+        packer = zlib.compressobj(level, zlib.DEFLATED, 31)
+        return packer.compress(record) + packer.flush()
+
+    inner = b"".join(member(_record(f"urn:inner:{k}", "u", bytes([65 + k]) * 90, None), 6) for k in range(12))
+    outer = b"".join(member(_record(f"urn:outer:{k}", "u", payload, None), 0) for k, payload in enumerate([inner, b"text", inner * 2, b""]))
+    (tmp_path / "a.warc.gz").write_bytes(outer)
+    archives = spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz", len(outer))], "archive string, bytes long")
+    got = {r.record_id: r.payload for r in read_warc(archives, split_bytes=split).collect()}
+    assert got == {"urn:outer:0": inner, "urn:outer:1": b"text", "urn:outer:2": inner * 2, "urn:outer:3": b""}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice"><p>We use cookies on this long page of ours.</p></div>
 <article><header><h1>A &amp; B</h1></header><p>First

@@ -66,12 +66,13 @@ def _components(values: list[int], bits: int) -> set[frozenset[int]]:
     return {frozenset(p) for p in parts.values()}
 
 
-def test_shards_lose_no_link():
+@pytest.mark.parametrize("measured", [4, 2])
+def test_shards_lose_no_link(measured):
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(150)]
     values = sorted({c ^ sum(1 << draw.randrange(64) for _ in range(draw.randrange(3))) for c in centres for _ in range(6)})
     own = np.array(values, np.uint64)
-    row, shard = route(build_tree(own, 4), own, 2)
+    row, shard = route(build_tree(own, 4, measured), own, 2)
     edges = [linked(own[row[shard == s]], 2, leaf=20) for s in range(16)]
     links = {v: {v} for v in values}
     for a, b in ((int(a), int(b)) for e in edges for a, b in zip(*e, strict=True)):
@@ -82,6 +83,13 @@ def test_shards_lose_no_link():
     assert {frozenset(p) for p in links.values()} == _components(values, 2)
 
 
+def test_shards_shrink_below_the_measured_levels():
+    own = np.random.default_rng(4).integers(0, 1 << 63, 100_000, dtype=np.uint64)
+    sizes = {(depth, measured): np.bincount(route(build_tree(own[:8192], depth, measured), own, 2)[1]) for depth, measured in ((3, 3), (9, 3), (9, 9))}
+    assert sizes[9, 3].mean() < 1.1 * sizes[9, 9].mean()  # as few copies as with all levels measured
+    assert sizes[9, 3].max() < 0.3 * sizes[3, 3].max()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [*ODD, (20, base), (21, base + " more"), (22, "quite another text of several words")]
