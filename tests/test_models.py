@@ -189,3 +189,34 @@ def test_unpenalised_glm_with_base_level_dropped(spark, one_factor_rows):
     means = {r["claim_type"]: r["prediction"] for r in fit_one_factor(df, "claim_type").collect()}
     for k in means:
         assert math.isclose(got[k], means[k], rel_tol=1e-6)
+
+
+def _alike_claims(spark):
+    """Training claims of 12 kinds, each with its own mean cost."""
+    df = _claims_like(spark.range(0, 3000, 1, 16).select(
+        F.col("id").alias("claim_id"),
+        (F.col("id") % 4 * 5).cast("int").alias("store_age_years"),
+        F.concat(F.lit("type "), F.col("id") % 3).alias("claim_type"),
+        ((1 + F.col("id") % 3) * (1000 + 700 * (F.col("id") % 4)) * (0.5 + uniform("id", "cost"))).alias("total_claim_cost"),
+    ))
+    return build_modelling(df)
+
+
+def test_models_learn_from_merged_claims_what_they_learn_from_single_ones(spark):
+    from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+
+    m = _alike_claims(spark)
+    train, test = training_sets(m)
+    with severity.learning_rows(train) as rows:
+        # the passes of a fit read 12 rows in one task, however many claims and partitions there are
+        assert rows.count() == 12 and rows.rdd.getNumPartitions() == 1
+        assert rows.agg(F.sum(severity.WEIGHT)).first()[0] == train.count()
+    settings = {"labelCol": "total_claim_cost"}
+    single = (
+        GBTRegressor(maxIter=20, maxDepth=5, seed=42, **settings).fit(train),
+        GeneralizedLinearRegression(family="gamma", link="log", maxIter=10, regParam=0.3, **settings).fit(train),
+    )
+    for model, expected in zip((severity.fit_gbt(train), severity.fit_glm(train)), single, strict=True):
+        got, want = ([r["prediction"] for r in f.transform(test).orderBy("claim_id").collect()] for f in (model, expected))
+        assert got == pytest.approx(want, rel=1e-6)
+    m.release()
