@@ -220,3 +220,20 @@ def test_models_learn_from_merged_claims_what_they_learn_from_single_ones(spark)
         got, want = ([r["prediction"] for r in f.transform(test).orderBy("claim_id").collect()] for f in (model, expected))
         assert got == pytest.approx(want, rel=1e-6)
     m.release()
+
+
+def test_bake_off_fits_on_merged_claims(spark, monkeypatch):
+    m = _alike_claims(spark)
+    train, test = training_sets(m)
+    read = {}
+    for name in ("fit_glm", "fit_gbt"):
+        def fit(rows, *args, name=name, original=getattr(severity, name), **kw):
+            read[name] = rows.count()
+            return original(rows, *args, **kw)
+
+        monkeypatch.setattr(severity, name, fit)
+    result = severity.bake_off(train, test)
+    assert read == {"fit_glm": 12, "fit_gbt": 12}
+    assert result.train_rows == train.count()
+    result.release()
+    m.release()
