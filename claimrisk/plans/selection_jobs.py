@@ -81,9 +81,21 @@ CANDIDATES = (
 FOLDS = 3
 
 
-def _fit(candidate: tuple, train: DataFrame):
+def _fit(candidate: tuple, rows: DataFrame):
+    """Fit a candidate on merged training rows."""
     kind, reg_param, max_depth = candidate
-    return severity.fit_glm(train, reg_param=reg_param) if kind == "GLM" else severity.fit_gbt(train, max_depth=max_depth)
+    if kind == "GLM":
+        return severity.fit_glm(rows, reg_param=reg_param, weight=severity.WEIGHT)
+    return severity.fit_gbt(rows, max_depth=max_depth, weight=severity.WEIGHT)
+
+
+def _fold_errors(claims: DataFrame, models: list) -> list[tuple[int, float, float]]:
+    """Each model's (rows, sum of squared errors, sum of absolute errors) over ``claims``, which are read once."""
+    for c, model in enumerate(models):
+        claims = model.copy().setPredictionCol(f"prediction_{c}").transform(claims)
+    errors = [F.col(severity.LABEL) - F.col(f"prediction_{c}") for c in range(len(models))]
+    rows, *sums = claims.agg(F.count(F.lit(1)), *(F.sum(s) for e in errors for s in (e * e, F.abs(e)))).first()
+    return [(rows, sums[2 * c] or 0.0, sums[2 * c + 1] or 0.0) for c in range(len(models))]
 
 
 def severity_tuning(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
@@ -94,32 +106,31 @@ def severity_tuning(spark: SparkSession, tables_dir: str, registry_root: str | N
     and measured on the test claims. Each candidate's settings and error are
     appended to the runs table. Folds are drawn from the claim number. Without
     training claims in every fold it stops with an error.
+
+    All fits read the same rows, in which claims of equal features and fold are
+    merged. The claims themselves are read once per fold, for the errors of all
+    candidates.
     """
     m = modelling_from_tables(spark, tables_dir)
     train, test = training_sets(m)
     fold = F.floor(uniform("claim_id", "fold") * FOLDS).cast("int")
-    train = train.select("claim_id", "features", severity.LABEL, fold.alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
-    train_rows = train.count()
-
-    def fold_errors(task: tuple[int, int]) -> tuple[int, int, float]:
-        candidate, held = task
-        model = _fit(CANDIDATES[candidate], train.where(F.col("fold") != held))
-        e = F.col(severity.LABEL) - F.col("prediction")
-        sums = model.transform(train.where(F.col("fold") == held)).agg(F.count(F.lit(1)), F.sum(e * e), F.sum(F.abs(e))).first()
-        return candidate, sums[0], sums[1] or 0.0, sums[2] or 0.0
-
-    # independent fits, each distributed; started together, their stages fill the cluster
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        parts = list(pool.map(fold_errors, [(c, f) for c in range(len(CANDIDATES)) for f in range(FOLDS)]))
-    results = []
-    for c, settings in enumerate(CANDIDATES):
-        rows, squares, absolutes = (sum(p[k] for p in parts if p[0] == c) for k in (1, 2, 3))
-        results.append((*settings, rows, (squares / rows) ** 0.5 if rows else None, absolutes / rows if rows else None))
-    best = min((c for c, r in enumerate(results) if r[4] is not None), key=lambda c: results[c][4], default=None)
-    test_rmse = None
-    if best is not None:
-        test_rmse = regression_metrics(_fit(CANDIDATES[best], train).transform(test)).first()["rmse"]
-    train.unpersist()
+    train = train.select("claim_id", "features", severity.LABEL, fold.alias("fold"))
+    candidates = range(len(CANDIDATES))
+
+    with severity.learning_rows(train, by=["fold"]) as rows:
+        train_rows = int(rows.agg(F.sum(severity.WEIGHT)).first()[0] or 0)
+        # independent fits, each distributed; started together, their stages fill the cluster
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            tasks = [(c, held) for c in candidates for held in range(FOLDS)]
+            models = dict(zip(tasks, pool.map(lambda t: _fit(CANDIDATES[t[0]], rows.where(F.col("fold") != t[1])), tasks), strict=True))
+        parts = [_fold_errors(train.where(F.col("fold") == held), [models[c, held] for c in candidates]) for held in range(FOLDS)]
+        results = []
+        for c, settings in enumerate(CANDIDATES):
+            claims, squares, absolutes = (sum(p[c][k] for p in parts) for k in range(3))
+            results.append((*settings, claims, (squares / claims) ** 0.5 if claims else None, absolutes / claims if claims else None))
+        best = min((c for c, r in enumerate(results) if r[4] is not None), key=lambda c: results[c][4], default=None)
+        chosen = None if best is None else _fit(CANDIDATES[best], rows)
+    test_rmse = None if chosen is None else regression_metrics(chosen.transform(test)).first()["rmse"]
     m.release()
 
     runs = []

@@ -32,6 +32,18 @@ def test_propensity_ranks_litigated_claims_first(spark, data_root):
     assert tested.probability.mean() == pytest.approx(tested.is_litigated.mean(), abs=0.05)
 
 
+def test_tuning_fits_read_merged_claims(spark, small_dir, monkeypatch):
+    """Claims of one kind differ only in weekend and winter, so 3 folds have 12 merged rows at most."""
+    path = new_work_dir(spark, "one_kind")
+    one = {"brand": F.lit("b"), "region": F.lit("r"), "claim_type": F.lit("t"), "store_age_years": F.lit(3)}
+    load(spark, small_dir, "claims").withColumns(one).write.parquet(f"{path}/claims.parquet")
+    read = []
+    fit = selection_jobs._fit
+    monkeypatch.setattr(selection_jobs, "_fit", lambda candidate, rows: read.append(rows.count()) or fit(candidate, rows))
+    rows = selection_jobs.severity_tuning(spark, path, new_work_dir(spark, "registry")).collect()
+    assert len(read) == 19 and max(read) <= 12 < rows[0]["cv_rows"]
+
+
 def test_tuning_chooses_the_lowest_error_and_records_all(spark, small_dir):
     root = new_work_dir(spark, "registry")
     rows = selection_jobs.severity_tuning(spark, small_dir, root).collect()
