@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimrisk.functions.draws import uniform
+from claimrisk.functions.draws import digest, steps_reached, uniform
 from claimrisk.models.severity import NothingToLearnError
 from claimrisk.operators.scoring import POISSON_STEPS, bootstrap_differences
 from claimrisk.operators.timeline import as_of, claim_versions
@@ -84,6 +84,11 @@ def test_bootstrap_equals_numpy_on_any_partitioning(spark):
         assert [r.rmse_difference, r.difference_low, r.difference_high, r.share_won] == pytest.approx([plain[0] - plain[1], d[4], d[-5], (d > 0).mean()])
 
 
+def test_steps_are_counted_on_the_digits_of_a_draw(spark):
+    draws = spark.range(2000).select(uniform("id", "boot1").alias("u"), steps_reached(digest("id", "boot1"), POISSON_STEPS).alias("w")).toPandas()
+    assert draws.w.tolist() == np.searchsorted(POISSON_STEPS, draws.u, "right").tolist()
+
+
 # ------------------------------------------------------------- months and days
 
 
