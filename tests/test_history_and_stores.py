@@ -172,6 +172,14 @@ def _planted(n: int, cost) -> list[tuple]:
     return rows
 
 
+def test_telling_slots_are_the_most_correlated_ones(spark):
+    stories = [(f"{'Burn, ' * (i % 5 == 0)}word{i % 7} the.", 1000.0 + 9000 * (i % 5 == 0)) for i in range(700)] + [(None, 1000.0)]
+    rows = spark.createDataFrame(stories, "story string, cost double").withColumn("slots", insight_jobs.word_slots("story"))
+    burn = spark.range(1).select(insight_jobs.word_slots(F.lit("BURN burn"))).first()[0]
+    assert len(burn) == 1 and rows.where("story IS NULL").first()["slots"] == []
+    assert insight_jobs.telling_slots(rows, label="cost", n=1) == burn
+
+
 def test_a_telling_word_improves_the_forecast(spark, tables):
     path = tables(_planted(4000, lambda kind, age, marked: 10_000.0 if marked else 1000.0))
     p = insight_jobs.narrative_severity(spark, path).toPandas()
