@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -374,55 +375,39 @@ FROM (SELECT DISTINCT * FROM claims)
 LONG_TEXT_COLUMNS = ("loss_description",)
 
 
+def _comparable(column: str, kind: str) -> Column:
+    """The column's values as strings that are equal where the values are."""
+    if column in LONG_TEXT_COLUMNS:
+        return F.sha2(column, 256)
+    # adding 0 turns -0.0 into 0.0
+    return (F.col(column) + F.lit(0.0) if kind == "double" else F.col(column)).cast("string")
+
+
 def claims_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: file rows, distinct claims, null claims and distinct values.
 
-    Copies are folded first (one row per claim with its copy count, one
-    exchange on claim_id); a single aggregation over the distinct claims then
-    gives every column's null and distinct-value counts, which are unpivoted
-    to one row per column in table order.
+    Rows, claims and nulls come from one small row per claim. Copies don't change
+    the distinct values, so these are counted from the file, each column read by
+    tasks of its own: a task holds the values of one column, not of all at once.
     """
-    # long texts are hashed before the first exchange
-    claims = load(spark, tables_dir, "claims").withColumns({c: F.sha2(F.col(c), 256) for c in LONG_TEXT_COLUMNS})
-    cols = claims.columns
-    # Copies are identical rows: grouping by every column folds them into one
-    # row per claim with its copy count, combining copies map-side first.
-    per_claim = claims.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-
-    def distinct_of(c: str):
-        return F.countDistinct(c).alias(f"d_{c}")
-
-    wide = per_claim.agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("claims"),
-        *[F.sum(F.col(c).isNull().cast("long")).alias(f"n_{c}") for c in cols],
-        *[distinct_of(c) for c in cols],
-    )
-    stack = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("pos"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"n_{c}").alias("nulls"),
-                    F.col(f"d_{c}").alias("distinct_values"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
+    claims = load(spark, tables_dir, "claims")
+    cols = claims.dtypes
+    # bit i is set where column i is null
+    missing = reduce(Column.bitwiseOR, (F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, (c, _) in enumerate(cols)))
+    per_claim = claims.groupBy("claim_id").agg(F.count(F.lit(1)).alias("copies"), F.bit_or(missing).alias("missing"))
+    totals = per_claim.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+        F.count("claim_id").alias("claims"),
+        F.array(*(F.count_if(F.col("missing").bitwiseAND(1 << i) != 0) for i in range(len(cols)))).alias("nulls"),
     )
+    values = reduce(DataFrame.union, (claims.select(F.lit(i).alias("pos"), _comparable(c, kind).alias("value")).distinct() for i, (c, kind) in enumerate(cols)))
+    distinct_values = values.groupBy("pos").agg(F.count("value").alias("distinct_values"))
+    names = F.posexplode(F.array(*(F.lit(c) for c, _ in cols))).alias("pos", "column_name")
     return (
-        wide.select("rows", "claims", stack.alias("s"))
-        .select(
-            "s.column_name",
-            F.col("rows").cast("bigint").alias("rows"),
-            "claims",
-            F.coalesce("s.nulls", F.lit(0)).cast("bigint").alias("nulls"),
-            F.col("s.distinct_values").cast("bigint").alias("distinct_values"),
-            "s.pos",
-        )
+        totals.select("*", names)
+        .join(distinct_values, "pos", "left")
         .orderBy("pos")
-        .drop("pos")
+        .select("column_name", "rows", "claims", F.get("nulls", F.col("pos")).alias("nulls"), F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
     )
 
 

@@ -104,3 +104,9 @@ def test_hot_copy_group_is_combined_map_side(spark):
     exchange = plan.index("Exchange hashpartitioning")
     # a partial aggregate sits below (after, in the printed tree) the first exchange
     assert "HashAggregate" in plan[exchange:]
+
+
+def test_quality_report_holds_one_column_at_a_time(spark, small_dir):
+    """Counting all columns' distinct values at once repeats every claim for each column, all in one task's memory."""
+    plan = claims_jobs.claims_quality_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
