@@ -475,6 +475,21 @@ def change_wins(revision: str, updated_at: str, base_revision: str, base_updated
     )
 
 
+def changed_columns(columns: Sequence[str]) -> list[Column]:
+    """``columns`` of a claims row ``b`` after the change ``c``, which has null fields where a claim has no change."""
+    order = [n for n in ("revision", "updated_at", "update_id") if n in columns]
+    # a null update_id, that of a row without a change, is the lowest
+    newer = F.struct(*(F.col(f"c.{n}") for n in order)) >= F.struct(*(F.col(f"b.{n}") for n in order))
+    wins = F.col("c.claim_id").isNotNull() & newer
+    taken = {*MERGE_STATE, "update_id"}
+    return [
+        F.when(wins, F.col(f"c.{n}")).otherwise(F.col(f"b.{n}")).alias(n)
+        if n in taken
+        else F.col(f"b.{n}")
+        for n in columns
+    ]
+
+
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge per-claim best changes into distinct claims rows.
 
@@ -487,18 +502,7 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     b = base.alias("b")
     c = changes.alias("c")
     j = b.join(c, F.col("b.claim_id") == F.col("c.claim_id"), "left")
-    order = [n for n in ("revision", "updated_at", "update_id") if n in base.columns]
-    # a null update_id, that of a row without a change, is the lowest
-    newer = F.struct(*(F.col(f"c.{n}") for n in order)) >= F.struct(*(F.col(f"b.{n}") for n in order))
-    wins = F.col("c.claim_id").isNotNull() & newer
-    taken = {*MERGE_STATE, "update_id"}
-    cols = [
-        F.when(wins, F.col(f"c.{n}")).otherwise(F.col(f"b.{n}")).alias(n)
-        if n in taken
-        else F.col(f"b.{n}")
-        for n in base.columns
-    ]
-    return j.select(*cols)
+    return j.select(*changed_columns(base.columns))
 
 
 def merge_updates(claims: DataFrame, updates: DataFrame, columns: Sequence[str] = MERGED_COLUMNS) -> DataFrame:

@@ -7,6 +7,10 @@ row keeps the ``update_id`` of the change it carries, so the table itself
 says which change is newest by (revision, updated_at, update_id): late
 changes, repeated copies and replayed batches cannot move a claim backwards.
 
+Whole claims rows are much larger than changes, so they are exchanged only
+once when the table is made and once in a merge: they are dealt out by parts
+of folders, which serves both the comparison by claim and the files written.
+
 Replaced rows are first written aside, then logged, then put in place. A run
 that stops while folders are being replaced finds the logged rows when the
 batch is replayed, and puts them in place again.
@@ -14,10 +18,10 @@ batch is replayed, and puts them in place again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimrisk.plans.claims_jobs import apply_changes, latest_changes, unknown_updates
+from claimrisk.plans.claims_jobs import changed_columns, latest_changes, unknown_updates
 from claimrisk.session import new_work_dir
 from claimrisk.sources.schemas import CLAIM_UPDATES_SCHEMA, CLAIMS_SCHEMA
 from claimrisk.sources.tables import distinct_claims, load, path_exists, read_table, table_path, write_table
@@ -26,6 +30,11 @@ from claimrisk.streaming.sources import check_stream_schema, read_stream, run_to
 #: Claim numbers in one folder of the claims table.
 CLAIMS_PER_FOLDER = 250_000
 FOLDER = "claim_range"
+#: Parts in which a folder's claims are dealt out to tasks; a folder has at most as many files.
+PARTS_PER_FOLDER = 8
+PART = "claim_part"
+#: Copies of one claim that a task may meet when the table is made.
+COPIES_PER_TASK = 100_000
 
 
 def _logged_batch(spark: SparkSession, work: str) -> int | None:
@@ -40,17 +49,52 @@ def _log_batch(spark: SparkSession, work: str, batch_id: int) -> None:
 
 
 def _write_folders(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` by folder; folders of ``path`` without new rows stay."""
-    writer = rows.write.mode("overwrite").partitionBy(FOLDER)
+    """Write ``rows`` by folder, closely packed; folders of ``path`` without new rows stay."""
+    writer = rows.write.mode("overwrite").partitionBy(FOLDER).option("compression", "zstd")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def _dealt_by_folder(rows: DataFrame, claims_per_folder: int) -> DataFrame:
+    """``rows`` with their folder and part of it, each part in one task."""
+    folder = F.floor(F.col("claim_id") / claims_per_folder)
+    part = F.col("claim_id") % PARTS_PER_FOLDER
+    return rows.withColumns({FOLDER: folder, PART: part}).repartition(FOLDER, PART)
+
+
+def _without_mass_copies(claims: DataFrame, most: int) -> DataFrame:
+    """``claims`` in which a claim delivered more than ``most`` times has its copies combined already."""
+    counts = claims.groupBy("claim_id").count()
+    ids = [r["claim_id"] for r in counts.where(F.col("count") > most).collect()]
+    if not ids:
+        return claims
+    often = F.coalesce(F.col("claim_id").isin(ids), F.lit(False))
+    return claims.where(~often).unionByName(distinct_claims(claims.where(often)))
+
+
+def first_version(claims: DataFrame, claims_per_folder: int = CLAIMS_PER_FOLDER, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """The distinct claims with their folder, as rows of the table before any change."""
+    rows = _dealt_by_folder(_without_mass_copies(claims, copies_per_task), claims_per_folder)
+    return distinct_claims(rows).drop(PART).withColumn("update_id", F.lit(None).cast("long"))
+
+
+def merged_rows(rows: DataFrame, changes: DataFrame, claims_per_folder: int = CLAIMS_PER_FOLDER) -> DataFrame:
+    """``rows`` of the table after ``changes``, at most one for each claim, with their folder.
+
+    A join would exchange the rows by claim, and writing them by folder once
+    more. So rows and changes are dealt out by folder together, and each row
+    finds its claim's change in a window.
+    """
+    changes = changes.select("claim_id", F.struct(*changes.columns).alias("c"))
+    both = rows.withColumn("stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    claim = Window.partitionBy(FOLDER, PART, "claim_id")
+    met = _dealt_by_folder(both, claims_per_folder).withColumn("c", F.max("c").over(claim))
+    return met.where("stored").alias("b").select(*changed_columns(rows.columns))
+
+
 def create_claims_table(spark: SparkSession, claims: DataFrame, work: str, claims_per_folder: int = CLAIMS_PER_FOLDER) -> None:
     """Write the distinct claims as the table that changes are merged into, unless ``work`` has one already."""
     if _logged_batch(spark, work) is None:
-        folder = F.floor(F.col("claim_id") / claims_per_folder)
-        base = distinct_claims(claims).withColumns({"update_id": F.lit(None).cast("long"), FOLDER: folder})
-        _write_folders(base.hint("rebalance", FOLDER), f"{work}/claims")
+        _write_folders(first_version(claims, claims_per_folder), f"{work}/claims")
         _log_batch(spark, work, -1)
 
 
@@ -65,8 +109,8 @@ def merge_batch(
             touched = changes.select(F.floor(F.col("claim_id") / claims_per_folder).alias("n")).distinct()
             folders = [r["n"] for r in touched.collect()]
             rows = spark.read.parquet(f"{work}/claims").where(F.col(FOLDER).isin(folders))
-            merged = apply_changes(rows, changes)
-            merged.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(f"{work}/merged")
+            merged = merged_rows(rows, changes, claims_per_folder)
+            merged.write.mode("overwrite").partitionBy(FOLDER).option("compression", "zstd").parquet(f"{work}/merged")
         finally:
             changes.unpersist()
         _log_batch(spark, work, batch_id)

@@ -12,6 +12,7 @@ from claimrisk.operators.buckets import equal_count_buckets
 from claimrisk.plans import claims_jobs, model_jobs, report_jobs, score_jobs, tracking_jobs
 from claimrisk.plans.claims_jobs import merge_updates
 from claimrisk.sources.tables import load
+from claimrisk.streaming import updates
 
 PYTHON_EXEC = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -75,6 +76,15 @@ def test_merge_reads_claims_once(spark, small_dir):
     assert plan.count("claims.parquet") == 1
 
 
+def test_stored_claims_are_exchanged_once(spark, small_dir):
+    """Whole claims rows are dealt out once to make the table that a stream updates, and once in a merge."""
+    first = updates.first_version(load(spark, small_dir, "claims"))
+    assert plan_of(first).count("Exchange") == 1
+    stored = spark.createDataFrame([], first.schema)
+    merged = updates.merged_rows(stored, load(spark, small_dir, "claim_updates"))
+    assert plan_of(merged).count("Exchange") == 1
+
+
 def test_deciles_avoid_single_partition_row_exchange(spark, small_dir):
     ev = scoring.evaluable_rows(load(spark, small_dir, "claim_scores"), load(spark, small_dir, "claims"))
     out = equal_count_buckets(ev.select("claim_id", "model_name", "prediction"), 10,

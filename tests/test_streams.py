@@ -98,6 +98,18 @@ def test_update_stream_restart(spark, tmp_path, mid_dir):
         assert_same_rows(got, [list(r) for r in con.execute(claims_jobs.CLAIMS_UPSERT_SQL).fetchall()])
 
 
+def test_mass_copies_of_a_claim_make_one_row(spark, small_dir):
+    """A claim delivered very often has its copies combined before they meet in one task."""
+    claims = load(spark, small_dir, "claims")
+    one = claims.select(F.min("claim_id")).first()[0]
+    # made-up re-deliveries of one claim
+    often = claims.where(F.col("claim_id") == one).crossJoin(spark.range(300)).drop("id")
+    reduced = updates._without_mass_copies(claims.unionByName(often).repartition(4), most=100)
+    assert reduced.where(F.col("claim_id") == one).count() == 1
+    got = [list(r) for r in updates.first_version(claims.unionByName(often), copies_per_task=100).select(claims.columns).collect()]
+    assert_same_rows(got, [list(r) for r in claims.distinct().collect()])
+
+
 def test_interrupted_merge_is_repeated(spark, tmp_path, small_dir):
     """A batch that stopped after its rows were logged puts the same rows in place, whatever the table holds."""
     work = str(tmp_path / "work")
